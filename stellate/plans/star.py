@@ -263,3 +263,80 @@ SELECT * FROM employees
 ORDER BY employee_id ASC NULLS LAST, email ASC, salary ASC NULLS LAST
 LIMIT 20
 """
+
+
+# ------------------------------------------------------- approximate reports
+
+# Sketch size for distinct counts: 2^14 registers, about 0.8% standard
+# error, and exact while a group holds only a few hundred ids.
+HLL_LG_CONFIG_K = 14
+# Quantile sketch accuracy: rank error at most 1/10000 of the group size.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_department_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows and estimated distinct employees per department name.
+
+    Distinct ids are kept as mergeable HLL sketches: one sketch per (job,
+    department) on the employee side, replicated through the star joins and
+    unioned per name, so no task ever holds a group's ids.
+    """
+    d = _dims(spark, source_dir)
+    partial = (
+        d["dim_employees"]
+        .where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
+        .groupBy("job_key", "department_key")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.hll_sketch_agg("employee_key", HLL_LG_CONFIG_K).alias("ids"),
+        )
+    )
+    jobs = star.bounded_broadcast(d["dim_jobs"].select("job_key"))
+    places = star.bounded_broadcast(
+        star.department_locations(d["dim_departments"], d["dim_locations"], ["department_name"])
+    )
+    joined = partial.join(jobs, "job_key").join(places, "department_key")
+    return joined.groupBy("department_name").agg(
+        F.sum("rows").cast("bigint").alias("fact_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("ids")).cast("bigint").alias("approx_employees"),
+    )
+
+
+def approx_salary_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salary count, approximate median and 90th percentile per department name."""
+    fact = fact_wide(spark, source_dir).where(F.col("salary").isNotNull())
+    q = F.percentile_approx("salary", [0.5, 0.9], QUANTILE_ACCURACY)
+    return (
+        fact.groupBy("department_name")
+        .agg(F.count(F.lit(1)).alias("salaries"), q.alias("q"))
+        .select(
+            "department_name",
+            "salaries",
+            F.col("q")[0].cast("double").alias("salary_p50"),
+            F.col("q")[1].cast("double").alias("salary_p90"),
+        )
+    )
+
+
+APPROX_DEPARTMENT_HEADCOUNT_EXACT_SQL = (
+    _WIDE_CTE
+    + """
+SELECT department_name, count(*) AS fact_rows, count(DISTINCT employee_key) AS approx_employees
+FROM fact GROUP BY department_name
+"""
+)
+
+
+def salary_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated salary per fact row from job, department, location and tenure.
+
+    Tenure runs to the latest hire date in the data, so the result does
+    not depend on the day the job runs.  Rows whose salary is far from the
+    estimate are flagged.
+    """
+    from stellate.operators.salary_model import fit_salary_model
+
+    fact = fact_narrow(spark, source_dir)
+    as_of = fact.agg(F.max("hire_date")).first()[0]
+    scored, _ = fit_salary_model(fact, F.lit(as_of), key="employee_key")
+    return scored
