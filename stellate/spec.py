@@ -64,6 +64,7 @@ def spark_type(sql_name: str) -> T.DataType:
         "DATE": T.DateType(),
         "DOUBLE": T.DoubleType(),
         "TIMESTAMP": T.TimestampType(),
+        "TIMESTAMP_NTZ": T.TimestampNTZType(),
         "BOOLEAN": T.BooleanType(),
     }
     if sql_name in simple:
