@@ -1,8 +1,7 @@
 """Bronze, silver and the quarantine as Structured Streaming queries.
 
-Bronze reads newly landed JSON array files (one task per file, each picked
-up once, tracked by the checkpoint's file log), reads every field as raw
-text, types it by the stored schema's hints and adds lineage: commit time
+Bronze reads newly landed JSON array files (each picked up once, tracked by
+the checkpoint's file log), reads every field as raw text, types it by the stored schema's hints and adds lineage: commit time
 and source file.  The Parquet file sink with a checkpoint gives exactly-once
 appends, so a stop and restart neither loses nor repeats rows.
 
@@ -38,15 +37,26 @@ def landing_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the files landing under ``landing`` as rows of raw text fields."""
+    """Stream the files landing under ``landing`` as rows of raw text fields plus ``source_file``.
+
+    Each new file is read whole and parsed with ``from_json`` into its
+    records (a file holds one JSON array of objects, or one object).  This
+    is the same result as the multi-line JSON reader at a fraction of its
+    per-file cost.
+    """
     reader = (
-        spark.readStream.schema(text_schema(schema))
-        .option("multiLine", True)
+        spark.readStream.format("text")
+        .option("wholetext", True)
         .option("recursiveFileLookup", True)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(landing)
+    files = reader.load(landing)
+    fields = text_schema(schema)
+    records = F.coalesce(F.from_json("value", T.ArrayType(fields)), F.array(F.from_json("value", fields)))
+    return files.select(
+        F.explode(records).alias("__r"), F.col("_metadata.file_path").alias("source_file")
+    ).select("__r.*", "source_file")
 
 
 def landing_path(file_path: Column, landing_root: str) -> Column:
@@ -70,7 +80,7 @@ def typed_bronze(raw: DataFrame, schema: T.StructType, order: Sequence[str] = ()
     return raw.select(
         *[typed_value(F.col(n), types[n]).alias(n) for n in names],
         F.current_timestamp().alias("ingested_at"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.col("source_file"),
     )
 
 

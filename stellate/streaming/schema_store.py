@@ -10,6 +10,7 @@ works on any file system the cluster uses.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Mapping
 
@@ -21,18 +22,56 @@ from pyspark.sql import types as T
 from stellate.spec import spark_type
 
 
-def infer_json_schema(spark: SparkSession, path: str, multi_line: bool = True) -> T.StructType:
-    """Field types the JSON values infer to: whole numbers BIGINT, others DOUBLE, text STRING."""
-    try:
-        df = (
-            spark.read.option("multiLine", multi_line)
-            .option("recursiveFileLookup", True)
-            .option("primitivesAsString", False)
-            .json(path)
+# Files modified this long before the last inference are inferred again, to
+# cover clock skew between the file system and the driver.
+INFERENCE_OVERLAP = dt.timedelta(minutes=5)
+
+
+def _json_type(t: T.DataType) -> T.DataType:
+    """Map a variant schema type to the type JSON inference gives."""
+    if isinstance(t, T.DecimalType):
+        return T.DoubleType() if t.scale > 0 else T.LongType() if t.precision <= 18 else t
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        return T.DoubleType()
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return T.LongType()
+    if isinstance(t, T.VariantType):
+        return T.StringType()
+    return t
+
+
+def infer_json_schema(
+    spark: SparkSession, path: str, multi_line: bool = True, modified_after: dt.datetime | None = None
+) -> T.StructType:
+    """Field types the JSON values infer to: whole numbers BIGINT, others DOUBLE, text STRING.
+
+    Each file is parsed once as a variant and the per-record schemas are
+    merged by the ``schema_of_variant_agg`` aggregate, so inference is one
+    distributed pass with partial merges.  A field whose values disagree in
+    type becomes STRING.  With ``modified_after`` only files changed since
+    then are read, so a restart infers over what has landed since the last
+    inference rather than over the whole landing history.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    if modified_after is not None:
+        reader = reader.option("timeZone", "UTC").option(
+            "modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S")
         )
+    try:
+        texts = reader.text(path, wholetext=multi_line)
     except AnalysisException:
         return T.StructType([])
-    return T.StructType([f for f in df.schema.fields if f.name != "_corrupt_record"])
+    parsed = texts.select(F.expr("try_parse_json(value)").alias("p")).where(F.col("p").isNotNull())
+    records = parsed.select(
+        F.explode(
+            F.coalesce(F.expr("try_variant_get(p, '$', 'array<variant>')"), F.array(F.col("p")))
+        ).alias("r")
+    ).where(F.expr("schema_of_variant(r) LIKE 'OBJECT<%'"))
+    ddl = records.agg(F.expr("schema_of_variant_agg(r)")).first()[0]
+    if not ddl or not ddl.startswith("OBJECT<"):
+        return T.StructType([])
+    merged = T.DataType.fromDDL("STRUCT<" + ddl[len("OBJECT<"):])
+    return T.StructType([T.StructField(f.name, _json_type(f.dataType), True) for f in merged.fields])
 
 
 def overlay_hints(inferred: T.StructType, hints: Mapping[str, str]) -> tuple[T.StructType, dict[str, str]]:
@@ -60,19 +99,36 @@ def _versions(spark: SparkSession, location: str) -> list[str]:
     return names
 
 
-def read_stored_schema(spark: SparkSession, location: str) -> tuple[T.StructType, dict[str, str]] | None:
+def _read_doc(spark: SparkSession, location: str) -> dict | None:
     versions = _versions(spark, location)
     if not versions:
         return None
-    text = "".join(r.value for r in spark.read.text(f"{location}/{versions[-1]}").collect())
-    doc = json.loads(text)
+    return json.loads("".join(r.value for r in spark.read.text(f"{location}/{versions[-1]}").collect()))
+
+
+def read_stored_schema(spark: SparkSession, location: str) -> tuple[T.StructType, dict[str, str]] | None:
+    doc = _read_doc(spark, location)
+    if doc is None:
+        return None
     return T.StructType.fromJson(doc["schema"]), doc["origin"]
 
 
-def write_stored_schema(spark: SparkSession, location: str, schema: T.StructType, origin: Mapping[str, str]) -> None:
+def write_stored_schema(
+    spark: SparkSession,
+    location: str,
+    schema: T.StructType,
+    origin: Mapping[str, str],
+    inferred_through: dt.datetime | None = None,
+) -> None:
     versions = _versions(spark, location)
     nxt = f"v{len(versions) + 1:05d}"
-    doc = json.dumps({"schema": schema.jsonValue(), "origin": dict(origin)})
+    doc = json.dumps(
+        {
+            "schema": schema.jsonValue(),
+            "origin": dict(origin),
+            "inferred_through": inferred_through.isoformat() if inferred_through else None,
+        }
+    )
     spark.createDataFrame([(doc,)], "value STRING").coalesce(1).write.mode("errorifexists").text(f"{location}/{nxt}")
 
 
@@ -88,24 +144,26 @@ def resolve_stream_schema(
     Restart: reuse the stored schema; fields inferred now but not stored
     are appended (hinted or inferred), stored types never change.
     """
-    inferred = infer_json_schema(spark, landing)
-    stored = read_stored_schema(spark, location)
-    if stored is None:
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    doc = _read_doc(spark, location)
+    if doc is None:
+        inferred = infer_json_schema(spark, landing)
         schema, origin = overlay_hints(inferred, hints)
         for name, hint in hints.items():
             if name not in schema.fieldNames():
                 schema = schema.add(name, spark_type(hint), True)
                 origin[name] = "hint"
-        write_stored_schema(spark, location, schema, origin)
+        write_stored_schema(spark, location, schema, origin, started)
         return schema, origin
-    schema, origin = stored
+    schema, origin = T.StructType.fromJson(doc["schema"]), doc["origin"]
+    since = dt.datetime.fromisoformat(doc["inferred_through"]) - INFERENCE_OVERLAP if doc.get("inferred_through") else None
+    inferred = infer_json_schema(spark, landing, modified_after=since)
     new = [f for f in inferred.fields if f.name not in schema.fieldNames()]
-    if new:
-        extra, extra_origin = overlay_hints(T.StructType(new), hints)
-        for f in extra.fields:
-            schema = schema.add(f)
-        origin = {**origin, **extra_origin}
-        write_stored_schema(spark, location, schema, origin)
+    extra, extra_origin = overlay_hints(T.StructType(new), hints)
+    for f in extra.fields:
+        schema = schema.add(f)
+    origin = {**origin, **extra_origin}
+    write_stored_schema(spark, location, schema, origin, started)
     return schema, origin
 
 

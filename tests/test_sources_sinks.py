@@ -28,6 +28,13 @@ def _tmp():
     return tempfile.mkdtemp(prefix="stellate-test-")
 
 
+def _namespace(spark) -> str:
+    folder = _tmp()
+    name = "keyed_" + folder.rsplit("-", 1)[-1].replace("_", "").lower()
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/db'")
+    return name
+
+
 def test_csv_round_trip_keeps_values(spark):
     df = spark.createDataFrame(LOC_ROWS, LOC_DDL)
     path = file_sinks.write_csv(df, f"{_tmp()}/loc")
@@ -75,8 +82,7 @@ def test_document_find_arguments_are_independent(spark):
 
 
 def test_keyed_replace_keeps_target_on_failure(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS keyed_test")
-    target = "keyed_test.target"
+    target = f"{_namespace(spark)}.target"
     good = spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING")
     bad = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k BIGINT, v STRING")
     assert tables.keyed_replace(good, "k", lambda d: tables.replace_table(d, target)).count() == 0
@@ -86,8 +92,7 @@ def test_keyed_replace_keeps_target_on_failure(spark):
 
 
 def test_keyed_append_all_or_nothing(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS keyed_test")
-    target = "keyed_test.append_target"
+    target = f"{_namespace(spark)}.append_target"
     tables.replace_table(spark.createDataFrame([(1, "a")], "k BIGINT, v STRING"), target)
     incoming = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (None, "n"), (3, "w")], "k BIGINT, v STRING")
     clashes = {r.k: r.reason for r in tables.keyed_append(incoming, spark.table(target), "k", lambda d: tables.append_table(d, target)).collect()}
@@ -99,8 +104,7 @@ def test_keyed_append_all_or_nothing(spark):
 
 
 def test_create_table_as_leaves_existing_table(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS keyed_test")
-    t = "keyed_test.ctas"
+    t = f"{_namespace(spark)}.ctas"
     first = spark.createDataFrame([(1,)], "k BIGINT")
     assert tables.create_table_as(spark, t, first, comment="jobs dimension")
     assert not tables.create_table_as(spark, t, first.withColumn("k", F.lit(9)))
