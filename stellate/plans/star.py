@@ -135,17 +135,14 @@ def _partials(spark: SparkSession, source_dir: str, jobs=(), departments=(), loc
 def department_salary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: mean salary per department name over fact x department pairs, highest first.
 
-    The fact's totals per department key are paired with every department
+    The fact's totals per (job, department) are paired with every department
     row of that key (a repeated department row counts the fact twice, as the
     star join does) and then rolled up by name.
     """
     d = _dims(spark, source_dir)
     partials = star.star_partials(d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"])
-    per_department = partials.groupBy("department_key").agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s")
-    )
     names = star.bounded_broadcast(d["dim_departments"].select("department_key", "department_name"))
-    paired = per_department.join(names, "department_key", "inner")
+    paired = partials.join(names, "department_key", "inner")
     out = report.rollup_partials(paired, "department_name", "average_salary_in_department")
     return report.order_by_measure(out, "average_salary_in_department", ["department_name"])
 
@@ -154,15 +151,12 @@ def department_report_nocase(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship with names grouped ignoring case and trailing spaces."""
     d = _dims(spark, source_dir)
     partials = star.star_partials(d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"])
-    per_department = partials.groupBy("department_key").agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s")
-    )
     names = star.bounded_broadcast(
         d["dim_departments"].select(
             "department_key", F.lower(F.rtrim(F.col("department_name"))).alias("department_name")
         )
     )
-    paired = per_department.join(names, "department_key", "inner")
+    paired = partials.join(names, "department_key", "inner")
     out = report.rollup_partials(paired, "department_name", "average_salary_in_department")
     return report.order_by_measure(out, "average_salary_in_department", ["department_name"])
 

@@ -101,6 +101,12 @@ def ingest_json(
     return schema, origin
 
 
+def stream_sql_view(spark: SparkSession, stream: DataFrame, view: str, sql: str) -> DataFrame:
+    """Register a stream as a temporary view and transform it in SQL; the result stays a stream."""
+    stream.createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
 def whole_file_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Stream each landed file as one row holding its whole text."""
     return (

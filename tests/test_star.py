@@ -77,3 +77,29 @@ def test_drop_unknown_column_is_an_error(spark):
     df = spark.createDataFrame([(1, "a")], "employee_id BIGINT, email STRING")
     with pytest.raises(KeyError):
         drop_columns(df, "no_such_column")
+
+
+def test_shuffle_joins_give_the_same_fact_and_report(spark, sf001):
+    from stellate.operators import conform, report, star
+
+    specs = conform.FULL_DIMENSIONS
+    src = {s.source: spark.read.parquet(f"{sf001}/{s.source}.parquet") for s in specs}
+    d = conform.conform_all(src, specs)
+    args = (d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"])
+    broadcast_fact = sorted(star.build_fact(*args, star.NARROW_COLUMNS).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = star.build_fact(*args, star.NARROW_COLUMNS, broadcast_rows=0)
+        assert "BroadcastHashJoin" not in physical_plan(shuffled)
+        assert sorted(shuffled.collect()) == broadcast_fact
+        partials = star.star_partials(*args, carry_departments=["department_name"], broadcast_rows=0)
+        by_name = report.rollup_partials(partials, "department_name", "avg", rows_alias="rows")
+        got = {r.department_name: (r.rows, r.avg) for r in by_name.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    wide = duck_rows(sf001, jobs.FACT_WIDE_SQL)
+    counts = {}
+    for row in wide:
+        counts[row[4]] = counts.get(row[4], 0) + 1
+    assert {k: v[0] for k, v in got.items()} == counts
