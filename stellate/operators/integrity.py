@@ -190,3 +190,41 @@ def assign_surrogate_keys(df: DataFrame, key: str, start: int = 1, supplied_flag
     )
     new_rows = numbered.select(*df.columns).withColumn(supplied_flag, F.lit(False))
     return supplied.unionByName(new_rows)
+
+
+# The cascading references of the staff schema, parents first:
+# (child table, child column, parent table, parent key).
+CASCADE_CHAIN = (
+    ("locations", "country_id", "countries", "country_id"),
+    ("departments", "location_id", "locations", "location_id"),
+    ("employees", "department_id", "departments", "department_id"),
+    ("dependents", "employee_id", "employees", "employee_id"),
+)
+
+
+def cascade_delete(
+    tables: dict[str, DataFrame],
+    removed: Column,
+    root: str = "countries",
+    chain=CASCADE_CHAIN,
+    self_reference: tuple[str, str, str] = ("employees", "employee_id", "manager_id"),
+) -> tuple[dict[str, DataFrame], bool]:
+    """Mark the rows an ``ON DELETE CASCADE`` removal takes, and whether it is refused.
+
+    ``removed`` selects the root rows.  Each child row is removed when its
+    reference equals the key of a removed parent row (NULL never does).
+    Removed keys of each level are checkpointed once, so each level's join
+    reads a small settled set.  The removal is refused when a surviving row
+    still points at a removed row through the non-cascading self-reference.
+    Returns every table with a boolean ``removed`` column, and the refusal.
+    """
+    marked = {root: tables[root].withColumn("removed", F.coalesce(removed, F.lit(False)))}
+    for child, fk, parent, pk in chain:
+        gone = (
+            marked[parent].where(F.col("removed") & F.col(pk).isNotNull()).select(pk).distinct().checkpoint()
+        )
+        marked[child] = mark_removed(tables[child], fk, gone)
+    table, key, ref = self_reference
+    gone_keys = marked[table].where(F.col("removed") & F.col(key).isNotNull()).select(F.col(key).alias(ref)).distinct()
+    blockers = marked[table].where(~F.col("removed")).join(bounded_broadcast(gone_keys), ref, "left_semi")
+    return marked, not blockers.isEmpty()

@@ -77,20 +77,22 @@ def fit_salary_model(
         encoded = _encode(train, encoded, c, global_mean)
     features = [f"{c}_enc" for c in CATEGORIES] + ["tenure_years"]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(encoded)
-    assembled = assembled.checkpoint()
+    # The normal-equation solver reads the training rows once, summing X'X
+    # and X'y in partial aggregates.
     model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0, solver="normal").fit(
         assembled.where(~F.col("held_out"))
     )
     scored = model.transform(assembled).withColumnRenamed("prediction", "estimate")
     scored = scored.withColumn("residual", F.col("y") - F.col("estimate"))
-    err = scored.where("held_out").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
-        F.sqrt(F.avg((F.col("y") - F.lit(global_mean)) ** 2)).alias("base"),
+    test = F.col("held_out")
+    err = scored.agg(
+        F.count(F.when(~test, F.lit(1))).alias("train"),
+        F.count(F.when(test, F.lit(1))).alias("n"),
+        F.sqrt(F.avg(F.when(test, F.col("residual") * F.col("residual")))).alias("rmse"),
+        F.sqrt(F.avg(F.when(test, (F.col("y") - F.lit(global_mean)) ** 2))).alias("base"),
     ).first()
-    train_rows = scored.where(~F.col("held_out")).count()
     rmse = float(err["rmse"] or 0.0)
-    summary = SalaryModelSummary(train_rows, int(err["n"]), rmse, float(err["base"] or 0.0))
+    summary = SalaryModelSummary(int(err["train"]), int(err["n"]), rmse, float(err["base"] or 0.0))
     out = scored.select(
         F.col(key).alias("employee_id"),
         *CATEGORIES,

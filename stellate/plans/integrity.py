@@ -109,43 +109,27 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str, start: int =
     return keyed.select("employee_id", "supplied", "email")
 
 
-def cascade_delete_countries(spark: SparkSession, source_dir: str, region_id: int = 1) -> DataFrame:
+def cascade_delete_countries(
+    spark: SparkSession, source_dir: str, region_id: int = 1, staging: str | None = None
+) -> DataFrame:
     """Remove a region's countries and everything that cascades from them.
 
     Countries -> locations -> departments -> employees -> dependents, each
     removed when its reference holds a removed key (NULL references
     survive).  The manager link does not cascade: if a surviving employee
     reports to a removed one, the whole removal is refused and nothing is
-    written.  Otherwise the surviving tables go to a new staging folder.
+    written.  Otherwise the surviving tables go to ``staging`` (a new folder
+    under the scratch folder by default).
     """
     use_adaptive_execution(spark)
-    t = {n: parquet_table(spark, source_dir, n) for n in ("countries", "locations", "departments", "employees", "dependents")}
-    countries = t["countries"].withColumn("removed", F.coalesce(F.col("region_id") == F.lit(region_id), F.lit(False)))
-    gone_countries = countries.where("removed").select("country_id")
-    locations = integrity.mark_removed(t["locations"], "country_id", gone_countries)
-    gone_locations = locations.where("removed").select("location_id")
-    departments = integrity.mark_removed(t["departments"], "location_id", gone_locations)
-    gone_departments = departments.where("removed").select("department_id")
-    employees = integrity.mark_removed(t["employees"], "department_id", gone_departments).checkpoint()
-    gone_employees = employees.where(F.col("removed") & F.col("employee_id").isNotNull()).select("employee_id")
-    dependents = integrity.mark_removed(t["dependents"], "employee_id", gone_employees)
-
-    blockers = employees.where(~F.col("removed")).join(
-        gone_employees.withColumnRenamed("employee_id", "manager_id").distinct(), "manager_id", "left_semi"
-    )
-    refused = not blockers.isEmpty()
-
-    marked = {
-        "countries": countries,
-        "locations": locations,
-        "departments": departments,
-        "employees": employees,
-        "dependents": dependents,
-    }
+    names = ("countries", "locations", "departments", "employees", "dependents")
+    t = {n: parquet_table(spark, source_dir, n) for n in names}
+    removed = F.coalesce(F.col("region_id") == F.lit(region_id), F.lit(False))
+    marked, refused = integrity.cascade_delete(t, removed)
     if not refused:
-        staging = new_workdir(spark, "cascade-delete")
+        target = staging or new_workdir(spark, "cascade-delete")
         for name, df in marked.items():
-            write_parquet(df.where(~F.col("removed")).select(*t[name].columns), f"{staging}/{name}")
+            write_parquet(df.where(~F.col("removed")).select(*t[name].columns), f"{target}/{name}")
     counts = [
         df.agg(
             F.lit(name).alias("table_name"),

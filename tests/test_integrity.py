@@ -146,3 +146,56 @@ def test_column_rules_on_invented_rows(spark):
     assert (2, "first_name", "too_long") in got and (2, "email", "required") in got
     assert (2, "phone_number", "too_long") not in got
     assert all(r[0] in (1, 2) for r in got)
+
+
+def _cascade_tables(spark, manager_of_survivor):
+    # Invented rows: region 1 holds country AA; its location 10 hosts department 100,
+    # whose employees 1000 and 1001 have one dependent; everything else survives.
+    return {
+        "countries": spark.createDataFrame([("AA", 1), ("BB", 2)], "country_id STRING, region_id BIGINT"),
+        "locations": spark.createDataFrame([(10, "AA"), (11, "BB"), (12, "aa")], "location_id BIGINT, country_id STRING"),
+        "departments": spark.createDataFrame(
+            [(100, 10), (101, 11), (102, None)], "department_id BIGINT, location_id BIGINT"
+        ),
+        "employees": spark.createDataFrame(
+            [(1000, 100, None), (1001, 100, 1000), (2000, 101, manager_of_survivor), (2001, None, None)],
+            "employee_id BIGINT, department_id BIGINT, manager_id BIGINT",
+        ),
+        "dependents": spark.createDataFrame([(1, 1001), (2, 2000)], "dependent_id BIGINT, employee_id BIGINT"),
+    }
+
+
+def test_cascade_delete_marks_descendants(spark):
+    from pyspark.sql import functions as F
+
+    tables = _cascade_tables(spark, manager_of_survivor=2001)
+    marked, refused = integrity.cascade_delete(tables, F.col("region_id") == 1)
+    assert not refused
+    keys = {"countries": "country_id", "locations": "location_id", "departments": "department_id",
+            "employees": "employee_id", "dependents": "dependent_id"}
+    removed = {n: sorted(r[0] for r in df.where("removed").select(keys[n]).collect()) for n, df in marked.items()}
+    assert removed == {
+        "countries": ["AA"],
+        "locations": [10],
+        "departments": [100],
+        "employees": [1000, 1001],
+        "dependents": [1],
+    }
+
+
+def test_cascade_delete_refused_by_surviving_report(spark):
+    from pyspark.sql import functions as F
+
+    tables = _cascade_tables(spark, manager_of_survivor=1000)
+    _, refused = integrity.cascade_delete(tables, F.col("region_id") == 1)
+    assert refused
+
+
+def test_cascade_delete_job_writes_survivors(spark, tmp_path):
+    for name, df in _cascade_tables(spark, manager_of_survivor=2001).items():
+        df.write.parquet(str(tmp_path / "src" / f"{name}.parquet"))
+    staging = str(tmp_path / "staged")
+    out = {r.table_name: (r.removed_rows, r.kept_rows, r.refused) for r in jobs.cascade_delete_countries(spark, str(tmp_path / "src"), staging=staging).collect()}
+    assert out["employees"] == (2, 2, False)
+    assert spark.read.parquet(f"{staging}/employees").count() == 2
+    assert sorted(r.location_id for r in spark.read.parquet(f"{staging}/locations").collect()) == [11, 12]
