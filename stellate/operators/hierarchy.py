@@ -24,6 +24,10 @@ def hierarchy_links(df: DataFrame, child: str, parent: str) -> DataFrame:
     ).distinct()
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -36,7 +40,9 @@ def hierarchy_depth(links: DataFrame, max_levels: int | None = None) -> DataFram
     ``d - 1`` that no earlier level holds.  Output: ``(id, depth)``.
     """
     links = links.checkpoint()
-    edges = links.where(F.col("parent").isNotNull())
+    # Edges are hash-partitioned by parent once and kept: every level then
+    # shuffles only its (small) frontier to meet them.
+    edges = links.where(F.col("parent").isNotNull()).repartition(_partitions(links), "parent").checkpoint()
     ids = links.select(F.col("child").alias("id")).distinct()
     frontier = links.where(F.col("parent").isNull()).select(F.col("child").alias("id")).distinct().checkpoint()
     levels = [frontier.withColumn("depth", F.lit(0))]
@@ -63,7 +69,13 @@ def reachability(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("parent").isNotNull()).select(
         F.col("child").alias("report"), F.col("parent").alias("manager")
     ).distinct().checkpoint()
-    step = edges.select(F.col("report").alias("via"), F.col("manager").alias("next"))
+    # One link up, partitioned by its lower end and kept, so each round
+    # shuffles only the newly found pairs.
+    step = (
+        edges.select(F.col("report").alias("via"), F.col("manager").alias("next"))
+        .repartition(_partitions(edges), "via")
+        .checkpoint()
+    )
     found = [edges]
     delta = edges
     while True:
