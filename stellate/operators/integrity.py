@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.operators.star import bounded_broadcast
+from stellate.operators.star import bounded_broadcast, join_dimension
 from stellate.spec import TableSpec
 
 
@@ -138,7 +138,7 @@ def removal_blockers(df: DataFrame, removed: Column, key: str, ref: str) -> Data
 def mark_removed(df: DataFrame, column: str, removed_values: DataFrame, flag: str = "removed") -> DataFrame:
     """Add boolean ``flag``: the row's ``column`` is among ``removed_values`` (NULL is never removed)."""
     marks = removed_values.select(F.col(removed_values.columns[0]).alias(column)).distinct().withColumn(flag, F.lit(True))
-    return df.join(bounded_broadcast(marks), column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return join_dimension(df, marks, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def rekey(df: DataFrame, column: str, mapping: DataFrame, new_column: str | None = None) -> DataFrame:
@@ -147,8 +147,8 @@ def rekey(df: DataFrame, column: str, mapping: DataFrame, new_column: str | None
     Unmapped values (orphans) and NULLs stay as they are.  With
     ``new_column`` the old column is kept and the result added beside it.
     """
-    m = mapping.select(F.col("old_key").alias("__old"), F.col("new_key").alias("__new")).distinct()
-    joined = df.join(bounded_broadcast(m), F.col(column) == F.col("__old"), "left")
+    m = mapping.select(F.col("old_key").alias(column), F.col("new_key").alias("__new"), F.lit(True).alias("__old"))
+    joined = join_dimension(df, m.distinct(), column, "left")
     target = new_column or column
     replaced = F.when(F.col("__old").isNotNull(), F.col("__new")).otherwise(F.col(column))
     out = [F.col(c) for c in df.columns if new_column or c != column]

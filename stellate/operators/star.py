@@ -8,9 +8,9 @@ serves batch and streaming, so it never triggers an action on the fact side.
 Join strategy: dimensions are pruned to the columns the fact carries and
 snowflaked first (department -> location), so the large employee side passes
 through one chain of hash joins.  A dimension is broadcast only after a
-bounded count proves it small; otherwise Spark shuffles both sides and
-adaptive execution splits skewed key partitions (one department may hold a
-large share of all employees).
+bounded count proves it small; otherwise the join shuffles both sides and
+keys holding more than ``HOT_KEY_ROWS`` rows (one department may hold a third
+of all employees) are salted over ``SALT_BUCKETS`` tasks.
 """
 
 from __future__ import annotations
@@ -39,6 +39,69 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT)
     return df
 
 
+# A key with more rows than this on the large side of a shuffle join is
+# salted: its rows are spread over SALT_BUCKETS tasks.
+HOT_KEY_ROWS = 5_000_000
+SALT_BUCKETS = 64
+
+
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Shuffle join that spreads hot keys of ``big`` over ``buckets`` tasks.
+
+    Hot keys are found with a partial aggregate of ``big`` by ``key``
+    (one partial row per key per task).  Their rows on the big side get a
+    random bucket; the matching rows on the small side are replicated once
+    per bucket; other keys use bucket 0.  The join on (key, bucket) gives
+    exactly the rows of the plain join.  ``how`` is 'inner', 'left',
+    'left_semi' or 'left_anti' (the big side is the left side).
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    buckets = SALT_BUCKETS if buckets is None else buckets
+    hot = (
+        big.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where((F.col("__rows") > hot_rows) & F.col(key).isNotNull())
+        .select(key, F.lit(True).alias("__hot"))
+    )
+    hot = bounded_broadcast(hot)
+    salted_big = (
+        big.join(hot, key, "left")
+        .withColumn("__bucket", F.when(F.col("__hot"), (F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)))
+        .drop("__hot")
+    )
+    salted_small = (
+        small.join(hot, key, "left")
+        .withColumn(
+            "__bucket",
+            F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("__hot")
+    )
+    return salted_big.join(salted_small, [key, "__bucket"], how).drop("__bucket")
+
+
+def join_dimension(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join."""
+    if broadcast_rows is None or big.isStreaming:
+        return big.join(bounded_broadcast(dim, broadcast_rows), key, how)
+    if dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return big.join(F.broadcast(dim), key, how)
+    return skew_join(big, dim, key, how)
+
+
 def join_using(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on shared column names; the key appears once and NULLs match nothing.
 
@@ -127,12 +190,10 @@ def build_fact(
     ]
 
     employees = dim_employees.select(*emp_cols)
-    jobs = bounded_broadcast(dim_jobs.select("job_key", *job_carry), broadcast_rows)
-    places = bounded_broadcast(
-        department_locations(dim_departments, dim_locations, dep_carry, loc_carry, broadcast_rows),
-        broadcast_rows,
-    )
-    joined = employees.join(jobs, "job_key", "inner").join(places, "department_key", "inner")
+    jobs = dim_jobs.select("job_key", *job_carry)
+    places = department_locations(dim_departments, dim_locations, dep_carry, loc_carry, broadcast_rows)
+    with_jobs = join_dimension(employees, jobs, "job_key", "inner", broadcast_rows)
+    joined = join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)
     out = []
     for c in columns:
         if c == "fact_key":

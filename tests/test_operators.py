@@ -92,3 +92,38 @@ def test_jdbc_view_scan_reads_whole_table(spark, derby_url):
     relational.write_jdbc(df, derby_url, "jobs", options=DERBY)
     view = relational.jdbc_view_scan(spark, "jobs_view_test", derby_url, "jobs", DERBY)
     assert sorted((r.job_id, r.job_title) for r in view.collect()) == [(1, "Analyst "), (2, None)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_skew_join_equals_plain_join(spark, how):
+    # Invented rows: key 1 holds most of the big side; key 9 has no dimension row.
+    big = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(2, 1), (2, 2), (9, 3), (None, 4)], "k BIGINT, v BIGINT"
+    )
+    dim = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two"), (3, "three")], "k BIGINT, name STRING")
+    plain = sorted((tuple(r) for r in big.join(dim, "k", how).collect()), key=repr)
+    salted = star.skew_join(big, dim, "k", how, hot_rows=50, buckets=8)
+    assert sorted((tuple(r) for r in salted.collect()), key=repr) == plain
+
+
+def test_fact_with_salted_joins_matches(spark, sf001):
+    from conftest import duck_rows
+
+    from stellate.plans import star as jobs
+
+    specs = conform.FULL_DIMENSIONS
+    src = {s.source: spark.read.parquet(f"{sf001}/{s.source}.parquet") for s in specs}
+    d = conform.conform_all(src, specs)
+    previous = (star.HOT_KEY_ROWS, star.BROADCAST_ROW_LIMIT)
+    star.HOT_KEY_ROWS = 20
+    try:
+        fact = star.build_fact(
+            d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"], star.NARROW_COLUMNS,
+            broadcast_rows=10,
+        )
+        got = sorted(tuple(r) for r in fact.collect())
+    finally:
+        star.HOT_KEY_ROWS = previous[0]
+    want = sorted(duck_rows(sf001, jobs.FACT_NARROW_SQL))
+    assert len(got) == len(want)
+    assert [r[:5] for r in got] == [r[:5] for r in want]

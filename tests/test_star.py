@@ -91,7 +91,7 @@ def test_shuffle_joins_give_the_same_fact_and_report(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = star.build_fact(*args, star.NARROW_COLUMNS, broadcast_rows=0)
-        assert "BroadcastHashJoin" not in physical_plan(shuffled)
+        assert "SortMergeJoin [department_key" in physical_plan(shuffled)
         assert sorted(shuffled.collect()) == broadcast_fact
         partials = star.star_partials(*args, carry_departments=["department_name"], broadcast_rows=0)
         by_name = report.rollup_partials(partials, "department_name", "avg", rows_alias="rows")
