@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.operators.star import bounded_broadcast
+from stellate.operators.star import join_dimension
 
 CATEGORIES = ("job_key", "department_key", "location_key")
 # Pseudo-count pulling small groups toward the global mean.
@@ -42,13 +42,14 @@ def holdout_flag(key: str, test_percent: int = 20) -> Column:
 
 def _encode(train: DataFrame, rows: DataFrame, column: str, global_mean: float) -> DataFrame:
     stats = train.groupBy(column).agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("c"))
+    # One row per key: kept, so fitting and scoring do not aggregate again.
     enc = stats.select(
         column,
         ((F.col("s") + F.lit(SMOOTHING_ROWS * global_mean)) / (F.col("c") + F.lit(SMOOTHING_ROWS))).alias(
             f"{column}_enc"
         ),
-    )
-    out = rows.join(bounded_broadcast(enc), column, "left")
+    ).checkpoint()
+    out = join_dimension(rows, enc, column, "left")
     return out.withColumn(f"{column}_enc", F.coalesce(F.col(f"{column}_enc"), F.lit(global_mean)))
 
 
