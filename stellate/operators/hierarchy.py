@@ -2,20 +2,25 @@
 
 A hierarchy is a set of links ``child -> parent`` (an id may have several
 parents; cycles and self-links occur in raw data).  Both traversals are
-iterative joins over DataFrames, one join per level, so the work is spread
-over the cluster and the number of iterations is the depth of the
-hierarchy, not its size.  Every level is checkpointed to the shared
-checkpoint folder, which keeps lineage short and lets a lost executor be
-recovered from the last level rather than from the start.
+iterative joins, one round per level, so the number of rounds is the depth
+of the hierarchy, not its size.
+
+The static side of every round (the links) and the growing side (what has
+been reached so far) are written once as bucketed tables in a scratch
+namespace under the shared checkpoint folder.  Spark then knows how they
+are partitioned, and each round shuffles only its new frontier; the
+written tables also keep lineage short, so a lost executor costs one round.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.session import new_workdir
+
 
 def hierarchy_links(df: DataFrame, child: str, parent: str) -> DataFrame:
     """Distinct ``(child, parent)`` links of rows with a non-NULL child id; parent may be NULL."""
@@ -24,12 +29,24 @@ def hierarchy_links(df: DataFrame, child: str, parent: str) -> DataFrame:
     ).distinct()
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
+def _scratch_namespace(spark: SparkSession, label: str) -> str:
+    name = f"{label}_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_workdir(spark, label)}'")
+    return name
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+
+def _save_bucketed(
+    df: DataFrame, table: str, keys: list[str], buckets: int, mode: str = "overwrite", partition_by: str | None = None
+) -> DataFrame:
+    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *keys)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
 
 
 def hierarchy_depth(links: DataFrame, max_levels: int | None = None) -> DataFrame:
@@ -39,23 +56,25 @@ def hierarchy_depth(links: DataFrame, max_levels: int | None = None) -> DataFram
     ids first reached at level ``d`` are those with a parent in level
     ``d - 1`` that no earlier level holds.  Output: ``(id, depth)``.
     """
-    links = links.checkpoint()
-    # Edges are hash-partitioned by parent once and kept: every level then
-    # shuffles only its (small) frontier to meet them.
-    edges = links.where(F.col("parent").isNotNull()).repartition(_partitions(links), "parent").checkpoint()
-    ids = links.select(F.col("child").alias("id")).distinct()
-    frontier = links.where(F.col("parent").isNull()).select(F.col("child").alias("id")).distinct().checkpoint()
-    levels = [frontier.withColumn("depth", F.lit(0))]
+    spark = links.sparkSession
+    ns = _scratch_namespace(spark, "hierarchy_depth")
+    n = _partitions(spark)
+    links = _save_bucketed(links, f"{ns}.links", ["parent"], n)
+    edges = links.where(F.col("parent").isNotNull())
+    visited = f"{ns}.visited"
+    roots = links.where(F.col("parent").isNull()).select(F.col("child").alias("id")).distinct()
+    _save_bucketed(roots.withColumn("depth", F.lit(0)), visited, ["id"], n, partition_by="depth")
     depth = 0
-    while not frontier.isEmpty() and (max_levels is None or depth < max_levels):
+    while max_levels is None or depth < max_levels:
+        frontier = spark.table(visited).where(F.col("depth") == depth).select(F.col("id").alias("parent"))
+        if frontier.isEmpty():
+            break
+        reached = edges.join(frontier, "parent", "left_semi").select(F.col("child").alias("id")).distinct()
+        new = reached.join(spark.table(visited).select("id"), "id", "left_anti").withColumn("depth", F.lit(depth + 1))
+        _save_bucketed(new, visited, ["id"], n, mode="append", partition_by="depth")
         depth += 1
-        reached = edges.join(frontier.withColumnRenamed("id", "parent"), "parent", "left_semi")
-        candidates = reached.select(F.col("child").alias("id")).distinct()
-        seen = _union_all([lvl.select("id") for lvl in levels])
-        frontier = candidates.join(seen, "id", "left_anti").checkpoint()
-        levels.append(frontier.withColumn("depth", F.lit(depth)))
-    depths = _union_all(levels)
-    return ids.join(depths, "id", "left").select("id", F.col("depth").cast("int"))
+    ids = links.select(F.col("child").alias("id")).distinct()
+    return ids.join(spark.table(visited), "id", "left").select("id", F.col("depth").cast("int"))
 
 
 def reachability(links: DataFrame) -> DataFrame:
@@ -66,30 +85,27 @@ def reachability(links: DataFrame) -> DataFrame:
     it ends after as many rounds as the longest shortest path, cycles
     included.
     """
+    spark = links.sparkSession
+    ns = _scratch_namespace(spark, "hierarchy_reach")
+    n = _partitions(spark)
     edges = links.where(F.col("parent").isNotNull()).select(
         F.col("child").alias("report"), F.col("parent").alias("manager")
-    ).distinct().checkpoint()
-    # One link up, partitioned by its lower end and kept, so each round
-    # shuffles only the newly found pairs.
-    step = (
-        edges.select(F.col("report").alias("via"), F.col("manager").alias("next"))
-        .repartition(_partitions(edges), "via")
-        .checkpoint()
+    ).distinct()
+    step = _save_bucketed(
+        edges.select(F.col("report").alias("via"), F.col("manager").alias("next")), f"{ns}.step", ["via"], n
     )
-    found = [edges]
-    delta = edges
+    found = f"{ns}.found"
+    _save_bucketed(edges.withColumn("round", F.lit(0)), found, ["report", "manager"], n, partition_by="round")
+    rnd = 0
     while True:
-        extended = (
-            delta.join(step, delta["manager"] == step["via"], "inner")
-            .select("report", F.col("next").alias("manager"))
-            .distinct()
-        )
-        seen = _union_all(found)
-        delta = extended.join(seen, ["report", "manager"], "left_anti").checkpoint()
+        delta = spark.table(found).where(F.col("round") == rnd).select("report", F.col("manager").alias("via"))
         if delta.isEmpty():
             break
-        found.append(delta)
-    return _union_all(found)
+        extended = delta.join(step, "via").select("report", F.col("next").alias("manager")).distinct()
+        new = extended.join(spark.table(found).select("report", "manager"), ["report", "manager"], "left_anti")
+        _save_bucketed(new.withColumn("round", F.lit(rnd + 1)), found, ["report", "manager"], n, "append", "round")
+        rnd += 1
+    return spark.table(found).select("report", "manager")
 
 
 def span_of_control(links: DataFrame) -> DataFrame:
