@@ -22,7 +22,13 @@ ADAPTIVE_SETTINGS = {
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, created locally if unset."""
+    """The shared checkpoint folder of this session.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a new local folder; on a
+    cluster a missing setting is an error, since executors could not reach a
+    machine-local folder.
+    """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -32,6 +38,11 @@ def scratch_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on storage every executor can reach; "
+            "intermediate tables, checkpoints and stream state are kept there"
+        )
     local = tempfile.mkdtemp(prefix="stellate-checkpoints-")
     sc.setCheckpointDir(local)
     return local
