@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.star import bounded_broadcast, join_dimension
+from stellate.session import scratch_root
 from stellate.spec import TableSpec
 
 
@@ -167,6 +168,7 @@ def assign_surrogate_keys(df: DataFrame, key: str, start: int = 1, supplied_flag
     or single-task sort is needed, and which keys are handed out does not
     depend on how the data is partitioned.
     """
+    scratch_root(df.sparkSession)
     highest = df.agg(F.max(key)).first()[0]
     base = max(start, (highest + 1) if highest is not None else start)
     supplied = df.where(F.col(key).isNotNull()).withColumn(supplied_flag, F.lit(True))
@@ -218,6 +220,7 @@ def cascade_delete(
     still points at a removed row through the non-cascading self-reference.
     Returns every table with a boolean ``removed`` column, and the refusal.
     """
+    scratch_root(tables[root].sparkSession)
     marked = {root: tables[root].withColumn("removed", F.coalesce(removed, F.lit(False)))}
     for child, fk, parent, pk in chain:
         gone = (

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.operators.star import join_dimension
+from stellate.session import scratch_root
 
 CATEGORIES = ("job_key", "department_key", "location_key")
 # Pseudo-count pulling small groups toward the global mean.
@@ -65,6 +66,7 @@ def fit_salary_model(
     ``fact`` needs ``key``, the three category keys, ``hire_date`` and
     ``salary``; ``as_of`` is the date tenure is measured to.
     """
+    scratch_root(fact.sparkSession)
     rows = (
         fact.where(F.col("salary").isNotNull())
         .withColumn("y", F.col("salary").cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions import dates
 from stellate.operators import conform, report, star
-from stellate.session import new_workdir, use_adaptive_execution
+from stellate.session import new_workdir, scratch_root, use_adaptive_execution
 from stellate.sinks.files import write_parquet
 from stellate.sources.tables import parquet_table
 
@@ -43,6 +43,7 @@ def fiscal_year_salary_report(spark: SparkSession, source_dir: str) -> DataFrame
     on ``date_key`` (its size is bounded by the number of days, so it is
     broadcast).
     """
+    scratch_root(spark)
     use_adaptive_execution(spark)
     specs = conform.FULL_DIMENSIONS
     d = conform.conform_all({s.source: parquet_table(spark, source_dir, s.source) for s in specs}, specs)
