@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stellate.session import scratch_root
+
 # Largest dimension, in rows, that we ship whole to every executor.  A few
 # pruned columns per row keep this well under the broadcast size limit.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -156,10 +158,21 @@ def department_locations(
     carry_locations: Sequence[str] = (),
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """The department -> location hop of the snowflake, joined once up front."""
+    """The department -> location hop of the snowflake, joined once up front.
+
+    With locations small enough to broadcast the hop is a map-side join and
+    later size checks stop early.  Otherwise it is a shuffle join, which is
+    checkpointed once so that checking its size and joining it to the fact
+    do not each run it again.
+    """
     deps = dim_departments.select("department_key", "location_key", *carry_departments)
     locs = dim_locations.select("location_key", *carry_locations)
-    return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
+    if broadcast_rows is None or deps.isStreaming or locs.isStreaming:
+        return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
+    if locs.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return deps.join(F.broadcast(locs), "location_key", "inner")
+    scratch_root(deps.sparkSession)
+    return deps.join(locs, "location_key", "inner").checkpoint()
 
 
 def build_fact(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators import report, star
 from stellate.sources.tables import parquet_table
-from stellate.session import use_adaptive_execution
+from stellate.session import scratch_root, use_adaptive_execution
 
 
 def job_digit(priority: str = "o_orderpriority"):
@@ -35,10 +35,14 @@ def order_role_dimensions(spark: SparkSession, source_dir: str) -> dict[str, Dat
         F.when(F.col("o_orderkey") != 0, F.expr("o_orderkey div 10")).alias("manager_key"),
         F.col("o_custkey").alias("department_key"),
     )
+    # Jobs are derived by an aggregate over all orders: computed once and
+    # kept, so the broadcast size check and the joins reuse the small result.
+    scratch_root(spark)
     jobs = (
         orders.select("o_orderpriority")
         .distinct()
         .select(job_digit().alias("job_key"), F.col("o_orderpriority").alias("job_title"))
+        .checkpoint()
     )
     departments = customer.select(
         F.col("c_custkey").alias("department_key"),
