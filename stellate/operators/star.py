@@ -226,28 +226,44 @@ def star_partials(
     carry_locations: Sequence[str] = (),
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Fact totals at (job, department) grain, joined to the dimensions.
-
-    Employees are summed per (job_key, department_key) before any join
-    (``rows``, non-NULL salary count ``n``, exact decimal salary total
-    ``s``), so the big side is reduced by a map-side partial aggregate and
-    no hot department can overload one task.  The joins then replicate each
-    total once per matching dimension row, which is exactly how the
-    row-level fact multiplies, so grouping these totals by any dimension
-    attribute gives the same counts and means as grouping the fact itself.
+    """Fact totals ``rows``, ``n`` (non-NULL salaries) and ``s`` (exact salary sum),
+    joined to the dimension attributes a report groups by.
+
+    Grouping these totals by any carried attribute gives the same counts and
+    means as grouping the row-level fact.  Two plans give the same totals:
+
+    - dimensions small enough to broadcast: every employee row is joined
+      map-side and carries its own totals (1, 0 or 1, salary), so the
+      report's aggregate combines them inside each task before its one
+      small shuffle;
+    - otherwise employees are first summed per (job_key, department_key), a
+      map-side partial aggregate, so no hot department overloads a task and
+      the shuffle joins move totals instead of employees.  The joins then
+      replicate each total once per matching dimension row, exactly as the
+      row-level fact multiplies.
     """
-    partial = (
-        dim_employees.where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
-        .groupBy("job_key", "department_key")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("salary").alias("n"),
-            F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),
-        )
+    employees = dim_employees.where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
+    jobs = dim_jobs.select("job_key", *carry_jobs)
+    places = department_locations(dim_departments, dim_locations, carry_departments, carry_locations, broadcast_rows)
+    small = (
+        broadcast_rows is not None
+        and not employees.isStreaming
+        and jobs.limit(broadcast_rows + 1).count() <= broadcast_rows
+        and places.limit(broadcast_rows + 1).count() <= broadcast_rows
     )
-    jobs = bounded_broadcast(dim_jobs.select("job_key", *carry_jobs), broadcast_rows)
-    places = bounded_broadcast(
-        department_locations(dim_departments, dim_locations, carry_departments, carry_locations, broadcast_rows),
-        broadcast_rows,
+    if small:
+        rows = employees.select(
+            "job_key",
+            "department_key",
+            F.lit(1).cast("bigint").alias("rows"),
+            F.col("salary").isNotNull().cast("bigint").alias("n"),
+            F.col("salary").cast("decimal(38,2)").alias("s"),
+        )
+        return rows.join(F.broadcast(jobs), "job_key", "inner").join(F.broadcast(places), "department_key", "inner")
+    partial = employees.groupBy("job_key", "department_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("salary").alias("n"),
+        F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),
     )
-    return partial.join(jobs, "job_key", "inner").join(places, "department_key", "inner")
+    with_jobs = join_dimension(partial, jobs, "job_key", "inner", broadcast_rows)
+    return join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)
