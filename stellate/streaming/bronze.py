@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stellate.operators import conform, report, star
 from stellate.streaming.feed import misfit, typed_value
+from stellate.streaming.schema_store import resolve_stream_schema
 
 LINEAGE_COLUMNS = ("ingested_at", "source_file")
 
@@ -44,14 +45,7 @@ def landing_stream(
     is the same result as the multi-line JSON reader at a fraction of its
     per-file cost.
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
+    files = whole_file_stream(spark, landing, max_files_per_trigger)
     fields = text_schema(schema)
     records = F.coalesce(F.from_json("value", T.ArrayType(fields)), F.array(F.from_json("value", fields)))
     return files.select(
@@ -93,8 +87,6 @@ def ingest_json(
     schema_location: str | None = None,
 ) -> tuple[T.StructType, dict[str, str]]:
     """One bronze run: resolve the stored schema, stream new files, append typed rows with lineage."""
-    from stellate.streaming.schema_store import resolve_stream_schema
-
     schema, origin = resolve_stream_schema(spark, landing, schema_location or f"{checkpoint}/_schema", hints)
     typed = typed_bronze(landing_stream(spark, landing, schema), schema, order=list(hints))
     run_available(typed, table_path, checkpoint)
@@ -107,14 +99,12 @@ def stream_sql_view(spark: SparkSession, stream: DataFrame, view: str, sql: str)
     return spark.sql(sql)
 
 
-def whole_file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream each landed file as one row holding its whole text."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .load(landing)
-    )
+def whole_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream each newly landed file as one row holding its whole text."""
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing)
 
 
 # A flat JSON object whose string values may hold braces or escaped quotes.
