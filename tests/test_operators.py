@@ -127,3 +127,12 @@ def test_fact_with_salted_joins_matches(spark, sf001):
     want = sorted(duck_rows(sf001, jobs.FACT_NARROW_SQL))
     assert len(got) == len(want)
     assert [r[:5] for r in got] == [r[:5] for r in want]
+
+
+def test_workdirs_live_under_the_configured_checkpoint_folder(spark):
+    from stellate.session import new_workdir, scratch_root
+
+    root = scratch_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = new_workdir(spark, "x"), new_workdir(spark, "x")
+    assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
