@@ -225,10 +225,14 @@ def star_partials(
     carry_departments: Sequence[str] = (),
     carry_locations: Sequence[str] = (),
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    employee_groups: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Fact totals ``rows``, ``n`` (non-NULL salaries) and ``s`` (exact salary sum),
     joined to the dimension attributes a report groups by.
 
+    ``employee_groups`` adds employee-side grouping columns (names or
+    aliased expressions, e.g. the hire year) that the totals keep.
+
     Grouping these totals by any carried attribute gives the same counts and
     means as grouping the row-level fact.  Two plans give the same totals:
 
@@ -251,16 +255,18 @@ def star_partials(
         and jobs.limit(broadcast_rows + 1).count() <= broadcast_rows
         and places.limit(broadcast_rows + 1).count() <= broadcast_rows
     )
+    groups = [F.col(g) if isinstance(g, str) else g for g in employee_groups]
     if small:
         rows = employees.select(
             "job_key",
             "department_key",
+            *groups,
             F.lit(1).cast("bigint").alias("rows"),
             F.col("salary").isNotNull().cast("bigint").alias("n"),
             F.col("salary").cast("decimal(38,2)").alias("s"),
         )
         return rows.join(F.broadcast(jobs), "job_key", "inner").join(F.broadcast(places), "department_key", "inner")
-    partial = employees.groupBy("job_key", "department_key").agg(
+    partial = employees.groupBy("job_key", "department_key", *groups).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("salary").alias("n"),
         F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),

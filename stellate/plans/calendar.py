@@ -37,25 +37,24 @@ def hire_date_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 def fiscal_year_salary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hires and mean salary per fiscal year, through the date dimension.
 
-    The fact is summed per (job, department, hire date) before the star
-    joins; a date dimension spanning the earliest to the latest hire date of
-    the fact is generated, written to the shared scratch folder and joined
-    on ``date_key`` (its size is bounded by the number of days, so it is
+    The fact's totals per hire date come from the star (map-side joins when
+    the dimensions are small, pre-aggregated totals otherwise); a date
+    dimension spanning the earliest to the latest hire date of the fact is
+    generated, written to the shared scratch folder and joined on
+    ``date_key`` (its size is bounded by the number of days, so it is
     broadcast).
     """
     scratch_root(spark)
     use_adaptive_execution(spark)
     specs = conform.FULL_DIMENSIONS
     d = conform.conform_all({s.source: parquet_table(spark, source_dir, s.source) for s in specs}, specs)
-    employees = d["dim_employees"].where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
-    partial = employees.groupBy("job_key", "department_key", "hire_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("salary").alias("n"),
-        F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),
+    totals = star.star_partials(
+        d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"], employee_groups=["hire_date"]
     )
-    jobs = star.bounded_broadcast(d["dim_jobs"].select("job_key"))
-    places = star.bounded_broadcast(star.department_locations(d["dim_departments"], d["dim_locations"]))
-    fact = partial.join(jobs, "job_key").join(places, "department_key").checkpoint()
+    # Totals per hire date are small next to the fact; kept, they serve both
+    # the span query and the report.
+    fact = totals.groupBy("hire_date").agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    fact = fact.checkpoint()
 
     span = fact.agg(F.min("hire_date"), F.max("hire_date")).first()
     calendar = dates.date_dimension(spark, span[0], span[1]) if span[0] is not None else dates.date_dimension(

@@ -72,27 +72,20 @@ def dependents_per_department(spark: SparkSession, source_dir: str) -> DataFrame
 def hires_by_department_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows and mean salary per (department name, calendar year of hire).
 
-    Employees are summed per (job, department, year) before the star joins,
+    Totals come from the star with the hire year kept on the employee side,
     so the rollup shuffles totals, not employees.
     """
     use_adaptive_execution(spark)
     specs = conform.FULL_DIMENSIONS
     d = conform.conform_all({s.source: parquet_table(spark, source_dir, s.source) for s in specs}, specs)
-    partial = (
-        d["dim_employees"]
-        .where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
-        .groupBy("job_key", "department_key", F.year("hire_date").alias("hire_year"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("salary").alias("n"),
-            report.exact_sum("salary").alias("s"),
-        )
+    joined = star.star_partials(
+        d["dim_employees"],
+        d["dim_jobs"],
+        d["dim_departments"],
+        d["dim_locations"],
+        carry_departments=["department_name"],
+        employee_groups=[F.year("hire_date").alias("hire_year")],
     )
-    jobs = star.bounded_broadcast(d["dim_jobs"].select("job_key"))
-    places = star.bounded_broadcast(
-        star.department_locations(d["dim_departments"], d["dim_locations"], ["department_name"])
-    )
-    joined = partial.join(jobs, "job_key").join(places, "department_key")
     out = joined.groupBy("department_name", "hire_year").agg(
         F.sum("rows").cast("bigint").alias("hires"),
         report.mean_from_totals(F.sum("s"), F.sum("n")).alias("average_salary"),

@@ -103,3 +103,21 @@ def test_shuffle_joins_give_the_same_fact_and_report(spark, sf001):
     for row in wide:
         counts[row[4]] = counts.get(row[4], 0) + 1
     assert {k: v[0] for k, v in got.items()} == counts
+
+
+def test_partials_keep_employee_groups_on_both_plans(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from stellate.operators import conform, star
+
+    specs = conform.FULL_DIMENSIONS
+    src = {s.source: spark.read.parquet(f"{sf001}/{s.source}.parquet") for s in specs}
+    d = conform.conform_all(src, specs)
+    args = (d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"])
+    year = [F.year("hire_date").alias("hire_year")]
+    results = []
+    for rows in (star.BROADCAST_ROW_LIMIT, 0):
+        totals = star.star_partials(*args, broadcast_rows=rows, employee_groups=year)
+        results.append({r.hire_year: r.rows for r in totals.groupBy("hire_year").agg(F.sum("rows").alias("rows")).collect()})
+    want = {r[0]: r[1] for r in duck_rows(sf001, "SELECT year(e.hire_date), count(*)" + jobs._FACT_FROM + "GROUP BY 1")}
+    assert results[0] == want and results[1] == want
