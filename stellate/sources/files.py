@@ -13,18 +13,21 @@ def csv_scan(
     path: str,
     schema: str | T.StructType | None = None,
     null_value: str = "NULL",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header; bare ``null_value`` is NULL, quoted commas stay in values.
 
     Pass a schema for real work: inference turns digit-only codes into
-    numbers (losing leading zeros) and reads every file twice.
+    numbers (losing leading zeros) and reads every file twice.  Files are
+    split across tasks unless ``multi_line`` is set for quoted values that
+    hold line breaks, which makes each file one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("nullValue", null_value)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
     )
     if schema is not None:
