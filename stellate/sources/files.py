@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellate.functions.schema import cast_to_schema, split_ddl
+from stellate.functions.schema import split_ddl
 
 
 def csv_scan(
@@ -44,14 +45,21 @@ def json_array_scan(
 ) -> DataFrame:
     """Read files that each hold one JSON array of flat objects; one row per element.
 
-    A multi-line file is one task, so parallelism comes from the number of
-    files.  Values are read as text and cast to ``schema`` (a DDL string), so
-    decimals and dates keep their exact written values; without a schema,
-    types are inferred (whole numbers BIGINT, fractions DECIMAL).
+    Each file is read whole and parsed with ``from_json`` into its records,
+    every value as text; the text is then cast to ``schema`` (a DDL string),
+    so decimals and dates keep their exact written values.  Without a
+    schema, types are inferred over all files in one distributed pass: whole
+    numbers BIGINT, fractions DECIMAL (exact), text STRING.
     """
-    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", True)
+    from stellate.streaming.schema_store import infer_json_schema
+
     if schema is None:
-        return reader.option("prefersDecimal", True).json(path)
-    names = [name for name, _ in split_ddl(schema)]
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return cast_to_schema(reader.schema(text_schema).json(path), schema)
+        inferred = infer_json_schema(spark, path, exact_decimals=True)
+        fields = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
+    else:
+        fields = split_ddl(schema)
+    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    record = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in fields])
+    records = F.coalesce(F.from_json("value", T.ArrayType(record)), F.array(F.from_json("value", record)))
+    raw = texts.select(F.explode(records).alias("r")).select("r.*")
+    return raw.select(*[F.col(n).cast(t).alias(n) for n, t in fields])

@@ -27,10 +27,16 @@ from stellate.spec import spark_type
 INFERENCE_OVERLAP = dt.timedelta(minutes=5)
 
 
-def _json_type(t: T.DataType) -> T.DataType:
-    """Map a variant schema type to the type JSON inference gives."""
+def _json_type(t: T.DataType, exact_decimals: bool = False) -> T.DataType:
+    """Map a variant schema type to the type JSON inference gives.
+
+    A variant keeps numbers written without a decimal point as integers and
+    numbers written with one (``16961.00`` included, with its trailing zeros
+    dropped) as DECIMAL; the latter become DOUBLE, or stay DECIMAL with
+    ``exact_decimals``.
+    """
     if isinstance(t, T.DecimalType):
-        return T.DoubleType() if t.scale > 0 else T.LongType() if t.precision <= 18 else t
+        return t if exact_decimals else T.DoubleType()
     if isinstance(t, (T.FloatType, T.DoubleType)):
         return T.DoubleType()
     if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -41,7 +47,11 @@ def _json_type(t: T.DataType) -> T.DataType:
 
 
 def infer_json_schema(
-    spark: SparkSession, path: str, multi_line: bool = True, modified_after: dt.datetime | None = None
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    modified_after: dt.datetime | None = None,
+    exact_decimals: bool = False,
 ) -> T.StructType:
     """Field types the JSON values infer to: whole numbers BIGINT, others DOUBLE, text STRING.
 
@@ -71,7 +81,7 @@ def infer_json_schema(
     if not ddl or not ddl.startswith("OBJECT<"):
         return T.StructType([])
     merged = T.DataType.fromDDL("STRUCT<" + ddl[len("OBJECT<"):])
-    return T.StructType([T.StructField(f.name, _json_type(f.dataType), True) for f in merged.fields])
+    return T.StructType([T.StructField(f.name, _json_type(f.dataType, exact_decimals), True) for f in merged.fields])
 
 
 def overlay_hints(inferred: T.StructType, hints: Mapping[str, str]) -> tuple[T.StructType, dict[str, str]]:
