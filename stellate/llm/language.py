@@ -123,7 +123,7 @@ def fit(
     docs: DataFrame,
     trainable: Column,
     docs_per_language: int = 1000,
-    tokens_per_language: int = 60_000,
+    tokens_per_language: int = 40_000,
     id_col: str = "doc_id",
 ) -> LanguageModel:
     """Learn from the ``trainable`` rows with a language and a text.
