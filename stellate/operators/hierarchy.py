@@ -1,22 +1,19 @@
 """Management hierarchy: depth below the top and span of control.
 
 A hierarchy is a set of links ``child -> parent`` (an id may have several
-parents; cycles and self-links occur in raw data).  Both traversals are
-iterative joins, one round per level, so the number of rounds is the depth
-of the hierarchy, not its size.
-
-The static side of every round (the links) and the growing side (what has
-been reached so far) are written once as bucketed tables in a scratch
-namespace under the shared checkpoint folder.  Spark then knows how they
-are partitioned, and each round shuffles only its new frontier; the
-written tables also keep lineage short, so a lost executor costs one round.
+parents; cycles and self-links occur in raw data).  Paths are followed by
+doubling: after round k every id knows where 2^k links lead, so a hierarchy
+twenty levels deep takes five rounds, not twenty.
+
+Every round is one written table in the shared scratch folder, which keeps
+lineage short: a lost executor costs one round.  Both sides of each join are
+read from storage, so adaptive execution can split the rows of a manager with
+very many reports; totals per manager are summed in every task first.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate.session import new_workdir
@@ -29,100 +26,112 @@ def hierarchy_links(df: DataFrame, child: str, parent: str) -> DataFrame:
     ).distinct()
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _scratch_namespace(spark: SparkSession, label: str) -> str:
-    name = f"{label}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_workdir(spark, label)}'")
-    return name
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = new_workdir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _save_bucketed(
-    df: DataFrame, table: str, keys: list[str], buckets: int, mode: str = "overwrite", partition_by: str | None = None
-) -> DataFrame:
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *keys)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
-
-
-def hierarchy_depth(links: DataFrame, max_levels: int | None = None) -> DataFrame:
+def hierarchy_depth(links: DataFrame) -> DataFrame:
     """Shortest number of links from every id to a root; NULL if no root is reachable.
 
-    Roots are ids with a NULL parent.  Breadth-first from the roots: the
-    ids first reached at level ``d`` are those with a parent in level
-    ``d - 1`` that no earlier level holds.  Output: ``(id, depth)``.
+    Roots are ids with a NULL parent.  Output: ``(id, depth)``.
     """
-    spark = links.sparkSession
-    ns = _scratch_namespace(spark, "hierarchy_depth")
-    n = _partitions(spark)
-    links = _save_bucketed(links, f"{ns}.links", ["parent"], n)
-    edges = links.where(F.col("parent").isNotNull())
-    visited = f"{ns}.visited"
-    roots = links.where(F.col("parent").isNull()).select(F.col("child").alias("id")).distinct()
-    _save_bucketed(roots.withColumn("depth", F.lit(0)), visited, ["id"], n, partition_by="depth")
-    depth = 0
-    while max_levels is None or depth < max_levels:
-        frontier = spark.table(visited).where(F.col("depth") == depth).select(F.col("id").alias("parent"))
-        if frontier.isEmpty():
+    links = _stored(links, "hierarchy-links")
+    depth = F.when(F.max(F.col("parent").isNull()), F.lit(0))
+    ups = F.collect_set("parent")
+    state = links.groupBy(F.col("child").alias("id")).agg(depth.alias("depth"), ups.alias("ups"))
+    state = _stored(state, "hierarchy-depth")
+    known, reach = 0, 1
+    while True:
+        resolved = state.where("depth IS NOT NULL").count()
+        if resolved == known:
             break
-        reached = edges.join(frontier, "parent", "left_semi").select(F.col("child").alias("id")).distinct()
-        new = reached.join(spark.table(visited).select("id"), "id", "left_anti").withColumn("depth", F.lit(depth + 1))
-        _save_bucketed(new, visited, ["id"], n, mode="append", partition_by="depth")
-        depth += 1
+        known = resolved
+        # An open id has no path shorter than ``reach``; its ``ups`` are that many links away.
+        above = state.select(F.col("id").alias("up"), F.col("depth").alias("up_depth"), F.col("ups").alias("up_ups"))
+        opened = state.where("depth IS NULL").select("id", F.explode("ups").alias("up")).join(above, "up")
+        moved = opened.groupBy("id").agg(
+            (F.min("up_depth") + reach).alias("depth"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(F.col("up_depth").isNull(), F.col("up_ups"))))).alias("ups"),
+        )
+        state = _stored(state.where("depth IS NOT NULL").unionByName(moved), "hierarchy-depth")
+        reach *= 2
     ids = links.select(F.col("child").alias("id")).distinct()
-    return ids.join(spark.table(visited), "id", "left").select("id", F.col("depth").cast("int"))
+    return ids.join(state.where("depth IS NOT NULL"), "id", "left").select("id", F.col("depth").cast("int"))
 
 
-def reachability(links: DataFrame) -> DataFrame:
-    """All ``(report, manager)`` pairs where ``manager`` is reached by one or more links.
+def _chain_sizes(edges: DataFrame) -> DataFrame:
+    """Team sizes where every id has one chain of managers: ``(id, size, done)``.
 
-    Semi-naive transitive closure: each round extends only the pairs found
-    in the previous round by one link and keeps those not seen before, so
-    it ends after as many rounds as the longest shortest path, cycles
-    included.
+    ``size`` counts the id and all below it.  ``done`` holds for ids whose chain
+    ends at the top without passing an id of several managers or a cycle; only
+    their sizes are meant to be used.
     """
-    spark = links.sparkSession
-    ns = _scratch_namespace(spark, "hierarchy_reach")
-    n = _partitions(spark)
-    edges = links.where(F.col("parent").isNotNull()).select(
-        F.col("child").alias("report"), F.col("parent").alias("manager")
-    ).distinct()
-    step = _save_bucketed(
-        edges.select(F.col("report").alias("via"), F.col("manager").alias("next")), f"{ns}.step", ["via"], n
-    )
-    found = f"{ns}.found"
-    _save_bucketed(edges.withColumn("round", F.lit(0)), found, ["report", "manager"], n, partition_by="round")
-    rnd = 0
+    parents = edges.groupBy(F.col("child").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("parent").alias("up"))
+    tops = edges.select(F.col("parent").alias("id")).distinct().join(parents, "id", "left_anti")
+    state = parents.where("n = 1").select("id", "up").unionByName(tops.withColumn("up", F.lit(None).cast("long")))
+    state = _stored(state.select("id", "up", F.lit(1).cast("long").alias("size"), F.col("up").isNull().alias("done")), "team-sizes")
+    known = -1
     while True:
-        delta = spark.table(found).where(F.col("round") == rnd).select("report", F.col("manager").alias("via"))
-        if delta.isEmpty():
-            break
-        extended = delta.join(step, "via").select("report", F.col("next").alias("manager")).distinct()
-        new = extended.join(spark.table(found).select("report", "manager"), ["report", "manager"], "left_anti")
-        _save_bucketed(new.withColumn("round", F.lit(rnd + 1)), found, ["report", "manager"], n, "append", "round")
-        rnd += 1
-    return spark.table(found).select("report", "manager")
+        resolved = state.where("done").count()
+        if resolved == known:
+            return state.select("id", "size", "done")
+        known = resolved
+        # Teams whose head is as many links below as all have been followed so far.
+        joining = state.where("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more"))
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("done").alias("up_done"))
+        moved = state.join(above, "up", "left").join(joining, "id", "left")
+        state = _stored(
+            moved.select(
+                "id",
+                F.col("next").alias("up"),
+                (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+                (F.col("done") | F.coalesce("up_done", F.lit(False))).alias("done"),
+            ),
+            "team-sizes",
+        )
+
+
+def reachability(edges: DataFrame) -> DataFrame:
+    """All distinct ``(child, parent)`` pairs joined by one or more of the links ``edges``, cycles included."""
+    pairs, known = _stored(edges.select("child", "parent").distinct(), "reachable"), -1
+    while (found := pairs.count()) != known:
+        known = found
+        onward = pairs.select(F.col("child").alias("via"), F.col("parent").alias("next"))
+        longer = pairs.join(onward, pairs["parent"] == onward["via"]).select("child", F.col("next").alias("parent"))
+        pairs = _stored(pairs.unionByName(longer).distinct(), "reachable")
+    return pairs
 
 
 def span_of_control(links: DataFrame) -> DataFrame:
     """Per manager: distinct direct reports and distinct direct-or-indirect reports.
 
     A manager is never its own report, even inside a cycle; ids without
-    reports do not appear.
+    reports do not appear.  Team sizes add up along single chains of managers.
+    Pairs of report and manager are listed only for ids below a cycle or below
+    an id of several managers, where sums could count someone twice.
     """
-    pairs = reachability(links).where(F.col("report") != F.col("manager"))
-    direct = (
-        links.where(F.col("parent").isNotNull() & (F.col("child") != F.col("parent")))
-        .groupBy(F.col("parent").alias("manager_id"))
-        .agg(F.countDistinct("child").alias("direct_reports"))
+    edges = _stored(links.where("parent IS NOT NULL AND child != parent").select("child", "parent"), "manager-links")
+    sizes = _chain_sizes(edges)
+    plain = sizes.where("done").select("id", (F.col("size") - 1).alias("counted"))
+    tangled = _stored(edges.join(plain.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
+    # Their plain managers further up belong to the same paths.
+    needed = tangled
+    frontier = tangled.select(F.col("parent").alias("child")).distinct().join(tangled.select("child"), "child", "left_anti")
+    while True:
+        step = _stored(edges.join(frontier, "child", "left_semi").join(needed, ["child", "parent"], "left_anti"), "links-above")
+        if step.isEmpty():
+            break
+        needed = needed.unionByName(step)
+        frontier = step.select(F.col("parent").alias("child")).distinct()
+    starts = tangled.select("child").distinct()
+    listed = (
+        reachability(needed).where("child != parent").join(starts, "child", "left_semi")
+        .groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("listed"))
     )
-    everyone = pairs.groupBy(F.col("manager").alias("manager_id")).agg(F.count(F.lit(1)).alias("all_reports"))
-    return everyone.join(direct, "manager_id", "left").select(
-        "manager_id",
-        F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
-        F.col("all_reports").cast("bigint"),
+    direct = edges.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    everyone = F.coalesce("counted", F.lit(0)) + F.coalesce("listed", F.lit(0))
+    return direct.join(plain, "id", "left").join(listed, "id", "left").select(
+        F.col("id").alias("manager_id"), F.col("direct_reports").cast("bigint"), everyone.cast("bigint").alias("all_reports")
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.operators.star import bounded_broadcast, join_dimension
+from stellate.operators.star import join_dimension
 from stellate.session import scratch_root
 from stellate.spec import TableSpec
 
@@ -105,7 +105,7 @@ def check_foreign_key(
 ) -> DataFrame:
     """Non-NULL child references with no parent, with the number of child rows holding each."""
     per_value = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias(count_alias))
-    parents = bounded_broadcast(parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk)).distinct())
+    parents = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk)).distinct()
     return per_value.join(parents, fk, "left_anti")
 
 
@@ -116,7 +116,7 @@ def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
     picked with a semi-join against that (usually small) set.
     """
     values = check_foreign_key(child, fk, parent, pk).select(fk)
-    return child.join(bounded_broadcast(values), fk, "left_semi")
+    return child.join(values, fk, "left_semi")
 
 
 def self_reference_orphans(df: DataFrame, key: str, ref: str) -> DataFrame:
@@ -133,7 +133,7 @@ def removal_blockers(df: DataFrame, removed: Column, key: str, ref: str) -> Data
     """
     removed_keys = df.where(removed & F.col(key).isNotNull()).select(F.col(key).alias(ref)).distinct()
     remaining = df.where(~F.coalesce(removed, F.lit(False)))
-    return remaining.join(bounded_broadcast(removed_keys), ref, "left_semi")
+    return remaining.join(removed_keys, ref, "left_semi")
 
 
 def mark_removed(df: DataFrame, column: str, removed_values: DataFrame, flag: str = "removed") -> DataFrame:
@@ -229,5 +229,5 @@ def cascade_delete(
         marked[child] = mark_removed(tables[child], fk, gone)
     table, key, ref = self_reference
     gone_keys = marked[table].where(F.col("removed") & F.col(key).isNotNull()).select(F.col(key).alias(ref)).distinct()
-    blockers = marked[table].where(~F.col("removed")).join(bounded_broadcast(gone_keys), ref, "left_semi")
+    blockers = marked[table].where(~F.col("removed")).join(gone_keys, ref, "left_semi")
     return marked, not blockers.isEmpty()

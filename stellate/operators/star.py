@@ -7,8 +7,8 @@ serves batch and streaming, so it never triggers an action on the fact side.
 
 Join strategy: dimensions are pruned to the columns the fact carries and
 snowflaked first (department -> location), so the large employee side passes
-through one chain of hash joins.  A dimension is broadcast only after a
-bounded count proves it small; otherwise the join shuffles both sides and
+through one chain of hash joins.  A dimension is broadcast only after its
+measured rows and bytes prove it small; otherwise the join shuffles both sides and
 keys holding more than ``HOT_KEY_ROWS`` rows (one department may hold a third
 of all employees) are salted over ``SALT_BUCKETS`` tasks.
 """
@@ -20,25 +20,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.session import scratch_root
-
-# Largest dimension, in rows, that we ship whole to every executor.  A few
-# pruned columns per row keep this well under the broadcast size limit.
+# Largest dimension that we ship whole to every executor, in rows and in bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
+FIXED_BYTES = 16  # of a number, date or flag and its share of the row's frame
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and ``BROADCAST_BYTE_LIMIT`` bytes.
+
+    One aggregate: every task sends a single row.  Meant for stored tables
+    and projections of them, which cost no more to read than to count.
+    """
+    texts = [c for c, kind in df.dtypes if kind in ("string", "binary")]
+    length = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(length.cast("bigint"))).first()
+    return rows <= max_rows and rows * FIXED_BYTES * len(df.columns) + (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only if it provably fits; see ``fits_broadcast``.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the frame turns out to be large.  ``None`` disables the check
-    and leaves the choice to the planner.
+    ``None`` disables the check and leaves the choice to the planner, which
+    suits frames that are costly to compute.
     """
     if max_rows is None or df.isStreaming:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 # A key with more rows than this on the large side of a shuffle join is
@@ -59,7 +67,8 @@ def skew_join(
 
     Hot keys are found with a partial aggregate of ``big`` by ``key``
     (one partial row per key per task).  Their rows on the big side get a
-    random bucket; the matching rows on the small side are replicated once
+    bucket by a hash of the whole row, which a repeated task gives again;
+    the matching rows on the small side are replicated once
     per bucket; other keys use bucket 0.  The join on (key, bucket) gives
     exactly the rows of the plain join.  ``how`` is 'inner', 'left',
     'left_semi' or 'left_anti' (the big side is the left side).
@@ -72,10 +81,10 @@ def skew_join(
         .where((F.col("__rows") > hot_rows) & F.col(key).isNotNull())
         .select(key, F.lit(True).alias("__hot"))
     )
-    hot = bounded_broadcast(hot)
+    by_row = F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int")
     salted_big = (
         big.join(hot, key, "left")
-        .withColumn("__bucket", F.when(F.col("__hot"), (F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)))
+        .withColumn("__bucket", F.when(F.col("__hot"), by_row).otherwise(F.lit(0)))
         .drop("__hot")
     )
     salted_small = (
@@ -95,11 +104,17 @@ def join_dimension(
     key: str,
     how: str = "inner",
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join."""
+    """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join.
+
+    ``sized_by`` is a stored frame at least as large as a computed ``dim``;
+    it is measured instead, so ``dim`` is computed once.
+    """
+    sized = dim if sized_by is None else sized_by
     if broadcast_rows is None or big.isStreaming:
         return big.join(bounded_broadcast(dim, broadcast_rows), key, how)
-    if dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if fits_broadcast(sized, broadcast_rows):
         return big.join(F.broadcast(dim), key, how)
     return skew_join(big, dim, key, how)
 
@@ -160,19 +175,15 @@ def department_locations(
 ) -> DataFrame:
     """The department -> location hop of the snowflake, joined once up front.
 
-    With locations small enough to broadcast the hop is a map-side join and
-    later size checks stop early.  Otherwise it is a shuffle join, which is
-    checkpointed once so that checking its size and joining it to the fact
-    do not each run it again.
+    With locations small enough to broadcast the hop is a map-side join.
+    Location keys are unique, so the result has no more rows than
+    ``dim_departments``, whose size stands for it in later checks.
     """
     deps = dim_departments.select("department_key", "location_key", *carry_departments)
     locs = dim_locations.select("location_key", *carry_locations)
     if broadcast_rows is None or deps.isStreaming or locs.isStreaming:
         return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
-    if locs.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return deps.join(F.broadcast(locs), "location_key", "inner")
-    scratch_root(deps.sparkSession)
-    return deps.join(locs, "location_key", "inner").checkpoint()
+    return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
 
 
 def build_fact(
@@ -206,7 +217,7 @@ def build_fact(
     jobs = dim_jobs.select("job_key", *job_carry)
     places = department_locations(dim_departments, dim_locations, dep_carry, loc_carry, broadcast_rows)
     with_jobs = join_dimension(employees, jobs, "job_key", "inner", broadcast_rows)
-    joined = join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)
+    joined = join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows, dim_departments)
     out = []
     for c in columns:
         if c == "fact_key":
@@ -252,8 +263,8 @@ def star_partials(
     small = (
         broadcast_rows is not None
         and not employees.isStreaming
-        and jobs.limit(broadcast_rows + 1).count() <= broadcast_rows
-        and places.limit(broadcast_rows + 1).count() <= broadcast_rows
+        and fits_broadcast(jobs, broadcast_rows)
+        and fits_broadcast(dim_departments, broadcast_rows)
     )
     groups = [F.col(g) if isinstance(g, str) else g for g in employee_groups]
     if small:
@@ -272,4 +283,4 @@ def star_partials(
         F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),
     )
     with_jobs = join_dimension(partial, jobs, "job_key", "inner", broadcast_rows)
-    return join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)
+    return join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows, dim_departments)

@@ -6,6 +6,8 @@ the needed span, one projection of built-in date expressions per day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,42 @@ def hire_date_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     return employees.select("employee_id", "hire_date", *[cols[c].alias(c) for c in HIRE_DATE_ATTRIBUTES])
 
 
+def hire_date_span(spark: SparkSession, source_dir: str) -> tuple[dt.date, dt.date]:
+    """Earliest and latest hire date; a span that ends before it begins if there is none."""
+    first, last = parquet_table(spark, source_dir, "employees").agg(F.min("hire_date"), F.max("hire_date")).first()
+    return (first, last) if first else (dt.date(2000, 1, 2), dt.date(2000, 1, 1))
+
+
+def date_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar of every day from the earliest to the latest hire date."""
+    return dates.date_dimension(spark, *hire_date_span(spark, source_dir))
+
+
+def append_days(spark: SparkSession, calendar: str, begin: dt.date, end: dt.date) -> DataFrame:
+    """Append the days of a range that the calendar table at path ``calendar`` lacks.
+
+    Days already there are refused and stay as they are.  One row per day
+    asked for: ``date_key``, ``full_date`` and whether it was ``added``.
+    """
+    new, clashes = dates.extend_date_dimension(spark, spark.read.parquet(calendar), begin, end)
+    refused = clashes.select("date_key", F.lit(False).alias("added"))
+    asked = new.select("date_key", "full_date").join(refused, "date_key", "left")
+    decided = write_parquet(
+        asked.withColumn("added", F.coalesce("added", F.lit(True))), f"{new_workdir(spark, 'calendar-days')}/decided"
+    )
+    days = spark.read.parquet(decided)
+    write_parquet(new.join(days.where("added"), "date_key", "left_semi"), calendar, mode="append")
+    return days
+
+
+def date_dimension_extend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extend the calendar of 2000 to 2010 to cover every hire date; which days were added."""
+    calendar = write_parquet(
+        dates.date_dimension(spark, "2000-01-01", "2010-12-31"), f"{new_workdir(spark, 'calendar')}/dim_date"
+    )
+    return append_days(spark, calendar, *hire_date_span(spark, source_dir))
+
+
 def fiscal_year_salary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hires and mean salary per fiscal year, through the date dimension.
 
@@ -95,3 +133,23 @@ JOIN departments d ON e.department_id = d.department_id
 JOIN locations l ON d.location_id = l.location_id
 GROUP BY 1 ORDER BY 1
 """
+
+DATE_DIMENSION_EXTEND_SQL = """
+SELECT CAST(strftime(day, '%Y%m%d') AS INT) AS date_key, CAST(day AS DATE) AS full_date,
+       year(day) NOT BETWEEN 2000 AND 2010 AS added
+FROM (SELECT unnest(generate_series(min(hire_date), max(hire_date), INTERVAL 1 DAY)) AS day FROM employees)
+"""
+DATE_DIMENSION_BUILD_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, d AS full_date,
+       strftime(d, '%Y/%m/%d') AS date_name, strftime(d, '%m/%d/%Y') AS date_name_us, strftime(d, '%d/%m/%Y') AS date_name_eu,
+       dayofweek(d) + 1 AS day_of_week, dayname(d) AS day_name_of_week, day(d) AS day_of_month, dayofyear(d) AS day_of_year,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekday_weekend, week(d) AS week_of_year,
+       monthname(d) AS month_name, month(d) AS month_of_year,
+       CASE WHEN d = last_day(d) THEN 'Y' ELSE 'N' END AS is_last_day_of_month,
+       quarter(d) AS calendar_quarter, year(d) AS calendar_year, strftime(d, '%Y-%m') AS calendar_year_month,
+       year(d) || 'Q' || quarter(d) AS calendar_year_qtr,
+       month(f) AS fiscal_month_of_year, quarter(f) AS fiscal_quarter, year(f) AS fiscal_year,
+       strftime(f, '%Y-%m') AS fiscal_year_month, year(f) || 'Q' || quarter(f) AS fiscal_year_qtr
+FROM (SELECT CAST(day AS DATE) AS d, CAST(day + INTERVAL 6 MONTH AS DATE) AS f
+      FROM (SELECT unnest(generate_series(min(hire_date), max(hire_date), INTERVAL 1 DAY)) AS day FROM employees))
+"""

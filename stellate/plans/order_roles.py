@@ -3,7 +3,8 @@
 Orders play employees, customers play departments and nations play
 locations: id = ``o_orderkey``, hire date = order date, salary = order total
 as DECIMAL(18,2), department = customer, job = first digit of the order
-priority (jobs are the distinct priorities), manager = ``o_orderkey div 10``
+priority (jobs are the digits 1 to 5; a priority that starts with anything
+else has none), manager = ``o_orderkey div 10``
 (NULL for key 0).  Customers are named by market segment, which repeats, so
 reports exercise grouping by a shared name.
 """
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from stellate.operators import report, star
 from stellate.sources.tables import parquet_table
-from stellate.session import scratch_root, use_adaptive_execution
+from stellate.session import use_adaptive_execution
 
 
 def job_digit(priority: str = "o_orderpriority"):
-    return F.substring(F.col(priority), 1, 1).cast("bigint")
+    return F.substring(F.col(priority), 1, 1).try_cast("bigint")
 
 
 def order_role_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -35,15 +36,7 @@ def order_role_dimensions(spark: SparkSession, source_dir: str) -> dict[str, Dat
         F.when(F.col("o_orderkey") != 0, F.expr("o_orderkey div 10")).alias("manager_key"),
         F.col("o_custkey").alias("department_key"),
     )
-    # Jobs are derived by an aggregate over all orders: computed once and
-    # kept, so the broadcast size check and the joins reuse the small result.
-    scratch_root(spark)
-    jobs = (
-        orders.select("o_orderpriority")
-        .distinct()
-        .select(job_digit().alias("job_key"), F.col("o_orderpriority").alias("job_title"))
-        .checkpoint()
-    )
+    jobs = spark.range(1, 6).select(F.col("id").alias("job_key"), F.col("id").cast("string").alias("job_title"))
     departments = customer.select(
         F.col("c_custkey").alias("department_key"),
         F.col("c_mktsegment").alias("department_name"),
@@ -68,7 +61,7 @@ def driver_flagship_report(spark: SparkSession, source_dir: str) -> DataFrame:
     d = order_role_dimensions(spark, source_dir)
     partials = star.star_partials(
         d["dim_employees"],
-        d["dim_jobs"].where(F.col("job_key").between(1, 5)),
+        d["dim_jobs"],
         d["dim_departments"],
         d["dim_locations"],
         carry_departments=("department_name",),
@@ -78,16 +71,12 @@ def driver_flagship_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 DRIVER_FLAGSHIP_REPORT_SQL = """
-WITH jobs AS (
-  SELECT DISTINCT CAST(substr(o_orderpriority, 1, 1) AS BIGINT) AS job_key FROM orders
-)
 SELECT c.c_mktsegment AS department_name,
        CAST(round(avg(CAST(o.o_totalprice AS DECIMAL(18,2))), 6) AS DOUBLE) AS average_salary_in_department
 FROM orders o
-JOIN jobs j ON CAST(substr(o.o_orderpriority, 1, 1) AS BIGINT) = j.job_key
 JOIN customer c ON o.o_custkey = c.c_custkey
 JOIN nation n ON c.c_nationkey = n.n_nationkey
-WHERE j.job_key BETWEEN 1 AND 5
+WHERE substr(o.o_orderpriority, 1, 1) BETWEEN '1' AND '5'
 GROUP BY c.c_mktsegment
 ORDER BY average_salary_in_department DESC
 """

@@ -43,9 +43,8 @@ def dependents_per_department(spark: SparkSession, source_dir: str) -> DataFrame
     """Per department name: staff with dependents and their dependents.
 
     Dependents are counted per employee id before any join (a partial
-    aggregate), employees contribute distinct (id, department) pairs, and
-    department names come from distinct (id, name) pairs, so repeated source
-    rows never double a count.
+    aggregate).  An employee counts once for a department name, also with
+    repeated source rows or two departments of that name.
     """
     use_adaptive_execution(spark)
     per_employee = (
@@ -62,9 +61,9 @@ def dependents_per_department(spark: SparkSession, source_dir: str) -> DataFrame
     names = star.bounded_broadcast(
         parquet_table(spark, source_dir, "departments").select("department_id", "department_name").distinct()
     )
-    joined = per_employee.join(placement, "employee_id", "inner").join(names, "department_id", "inner")
-    return joined.groupBy("department_name").agg(
-        F.countDistinct("employee_id").alias("employees_with_dependents"),
+    named = placement.join(names, "department_id", "inner").select("employee_id", "department_name").distinct()
+    return per_employee.join(named, "employee_id", "inner").groupBy("department_name").agg(
+        F.count(F.lit(1)).alias("employees_with_dependents"),
         F.sum("dependents").cast("bigint").alias("dependents"),
     )
 
@@ -103,11 +102,9 @@ DEPENDENTS_PER_DEPARTMENT_SQL = """
 WITH per_employee AS (SELECT employee_id, count(*) AS dependents FROM dependents GROUP BY employee_id),
 placement AS (SELECT DISTINCT employee_id, department_id FROM employees
               WHERE employee_id IS NOT NULL AND department_id IS NOT NULL),
-names AS (SELECT DISTINCT department_id, department_name FROM departments)
-SELECT n.department_name, count(DISTINCT p.employee_id) AS employees_with_dependents,
-       CAST(sum(d.dependents) AS BIGINT) AS dependents
-FROM per_employee d JOIN placement p ON d.employee_id = p.employee_id
-JOIN names n ON p.department_id = n.department_id
+named AS (SELECT DISTINCT employee_id, department_name FROM placement JOIN departments USING (department_id))
+SELECT n.department_name, count(*) AS employees_with_dependents, CAST(sum(d.dependents) AS BIGINT) AS dependents
+FROM per_employee d JOIN named n ON d.employee_id = n.employee_id
 GROUP BY n.department_name
 """
 HIRES_BY_DEPARTMENT_YEAR_SQL = """

@@ -271,11 +271,20 @@ QUANTILE_ACCURACY = 10_000
 def approx_department_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows and estimated distinct employees per department name.
 
-    Distinct ids are kept as mergeable HLL sketches: one sketch per (job,
-    department) on the employee side, replicated through the star joins and
-    unioned per name, so no task ever holds a group's ids.
+    Distinct ids are kept as mergeable HLL sketches, so no task ever holds a
+    group's ids.  With small dimensions employees are joined map-side and
+    each task builds one sketch per name; otherwise one per (job, department)
+    is replicated through the star joins and unioned per name.
     """
     d = _dims(spark, source_dir)
+    if star.fits_broadcast(d["dim_jobs"]) and star.fits_broadcast(d["dim_departments"]):
+        fact = star.build_fact(
+            d["dim_employees"], d["dim_jobs"], d["dim_departments"], d["dim_locations"], ["employee_key", "department_name"]
+        )
+        return fact.groupBy("department_name").agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("employee_key", HLL_LG_CONFIG_K)).cast("bigint").alias("approx_employees"),
+        )
     partial = (
         d["dim_employees"]
         .where(F.col("job_key").isNotNull() & F.col("department_key").isNotNull())
@@ -285,10 +294,8 @@ def approx_department_headcount(spark: SparkSession, source_dir: str) -> DataFra
             F.hll_sketch_agg("employee_key", HLL_LG_CONFIG_K).alias("ids"),
         )
     )
-    jobs = star.bounded_broadcast(d["dim_jobs"].select("job_key"))
-    places = star.bounded_broadcast(
-        star.department_locations(d["dim_departments"], d["dim_locations"], ["department_name"])
-    )
+    jobs = d["dim_jobs"].select("job_key")
+    places = star.department_locations(d["dim_departments"], d["dim_locations"], ["department_name"])
     joined = partial.join(jobs, "job_key").join(places, "department_key")
     return joined.groupBy("department_name").agg(
         F.sum("rows").cast("bigint").alias("fact_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,12 @@ def csv_scan(
     return reader.csv(path)
 
 
+def json_records(text: Column, record: T.DataType) -> Column:
+    """The records of a JSON array of objects, or of one object; NULL for a broken text."""
+    whole = F.when(F.ltrim(text).startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    return F.from_json(whole, T.ArrayType(record))
+
+
 def json_array_scan(
     spark: SparkSession,
     path: str,
@@ -49,17 +55,20 @@ def json_array_scan(
     every value as text; the text is then cast to ``schema`` (a DDL string),
     so decimals and dates keep their exact written values.  Without a
     schema, types are inferred over all files in one distributed pass: whole
-    numbers BIGINT, fractions DECIMAL (exact), text STRING.
+    numbers BIGINT, fractions DECIMAL (exact), text STRING, and STRING for a
+    field that is null throughout.  A file that is no whole JSON text, such as
+    one cut off while written, is an error.
     """
     from stellate.streaming.schema_store import infer_json_schema
 
+    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     if schema is None:
-        inferred = infer_json_schema(spark, path, exact_decimals=True)
-        fields = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
+        inferred = infer_json_schema(texts, exact_decimals=True)
+        fields = [(f.name, f.dataType.simpleString().replace("void", "string")) for f in inferred.fields]
     else:
         fields = split_ddl(schema)
-    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     record = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in fields])
-    records = F.coalesce(F.from_json("value", T.ArrayType(record)), F.array(F.from_json("value", record)))
-    raw = texts.select(F.explode(records).alias("r")).select("r.*")
+    records = json_records(F.col("value"), record)
+    broken = F.raise_error(F.concat(F.lit("not a whole JSON text: "), F.col("_metadata.file_path")))
+    raw = texts.select(F.explode(F.coalesce(records, broken.cast(T.ArrayType(record)))).alias("r")).select("r.*")
     return raw.select(*[F.col(n).cast(t).alias(n) for n, t in fields])

@@ -1,8 +1,9 @@
 """Bronze, silver and the quarantine as Structured Streaming queries.
 
-Bronze reads newly landed JSON array files (each picked up once, tracked by
-the checkpoint's file log), reads every field as raw text, types it by the stored schema's hints and adds lineage: commit time
-and source file.  The Parquet file sink with a checkpoint gives exactly-once
+Newly landed JSON array files are first stored as whole texts (each picked up
+once, tracked by the checkpoint's file log).  Bronze streams these texts, reads
+every field as raw text, types it by the stored schema's hints and adds lineage:
+commit time and source file.  The Parquet file sink with a checkpoint gives exactly-once
 appends, so a stop and restart neither loses nor repeats rows.
 
 Silver reads the bronze table as a stream and joins it to static dimensions
@@ -21,9 +22,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stellate.operators import conform, report, star
+from stellate.sources.files import json_records
 from stellate.streaming.feed import misfit, typed_value
-from stellate.streaming.schema_store import resolve_stream_schema
+from stellate.streaming.schema_store import next_run, resolve_stream_schema
 
+# File streams skip files much older than the newest unless told otherwise.
+NO_FILE_TOO_OLD = "36500d"
 LINEAGE_COLUMNS = ("ingested_at", "source_file")
 
 
@@ -32,25 +36,47 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def landing_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the files landing under ``landing`` as rows of raw text fields plus ``source_file``.
+def table_stream(spark: SparkSession, schema: str | T.StructType, path: str) -> DataFrame:
+    """Stream the rows appended to the Parquet table at ``path``, however old its files are."""
+    return spark.readStream.schema(schema).option("maxFileAge", NO_FILE_TOO_OLD).parquet(path)
+
+
+def whole_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream each newly landed file as one row holding its whole text."""
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("maxFileAge", NO_FILE_TOO_OLD)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing)
+
+
+TEXT_COLUMNS = "source_file STRING, value STRING, run INT"
+
+
+def store_texts(spark: SparkSession, landing: str, texts: str, checkpoint: str, run: int) -> None:
+    """Append every newly landed file to the table ``texts``: its location, whole text and the run that took it.
 
-    Each new file is read whole and parsed with ``from_json`` into its
-    records (a file holds one JSON array of objects, or one object).  This
-    is the same result as the multi-line JSON reader at a fraction of its
-    per-file cost.
+    All later steps read this table, so schema inference, bronze and the
+    quarantine see exactly the same files, whatever their modification times.
     """
-    files = whole_file_stream(spark, landing, max_files_per_trigger)
-    fields = text_schema(schema)
-    records = F.coalesce(F.from_json("value", T.ArrayType(fields)), F.array(F.from_json("value", fields)))
-    return files.select(
-        F.explode(records).alias("__r"), F.col("_metadata.file_path").alias("source_file")
-    ).select("__r.*", "source_file")
+    files = whole_file_stream(spark, landing).select(
+        F.col("_metadata.file_path").alias("source_file"), "value", F.lit(run).alias("run")
+    )
+    run_available(files, texts, checkpoint)
+
+
+def record_stream(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """Records of stored files as rows of raw text fields plus ``source_file``.
+
+    A file holds one JSON array of objects, or one object.  A broken file gives
+    no record; the quarantine keeps its text.
+    """
+    records = json_records(F.col("value"), text_schema(schema))
+    return texts.select(F.explode(records).alias("__r"), "source_file").select("__r.*", "source_file")
 
 
 def landing_path(file_path: Column, landing_root: str) -> Column:
@@ -85,11 +111,15 @@ def ingest_json(
     checkpoint: str,
     hints: Mapping[str, str],
     schema_location: str | None = None,
+    texts_path: str | None = None,
 ) -> tuple[T.StructType, dict[str, str]]:
-    """One bronze run: resolve the stored schema, stream new files, append typed rows with lineage."""
-    schema, origin = resolve_stream_schema(spark, landing, schema_location or f"{checkpoint}/_schema", hints)
-    typed = typed_bronze(landing_stream(spark, landing, schema), schema, order=list(hints))
-    run_available(typed, table_path, checkpoint)
+    """One bronze run: store new files' texts, bring the schema up to date, append typed rows with lineage."""
+    location = schema_location or f"{checkpoint}/_schema"
+    texts = texts_path or f"{table_path}_texts"
+    store_texts(spark, landing, texts, f"{checkpoint}_texts", next_run(spark, location))
+    schema, origin = resolve_stream_schema(spark, spark.read.schema(TEXT_COLUMNS).parquet(texts), location, hints)
+    records = record_stream(table_stream(spark, TEXT_COLUMNS, texts), schema)
+    run_available(typed_bronze(records, schema, order=list(hints)), table_path, checkpoint)
     return schema, origin
 
 
@@ -99,16 +129,9 @@ def stream_sql_view(spark: SparkSession, stream: DataFrame, view: str, sql: str)
     return spark.sql(sql)
 
 
-def whole_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream each newly landed file as one row holding its whole text."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing)
-
-
-# A flat JSON object whose string values may hold braces or escaped quotes.
-JSON_OBJECT = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}'
+# A flat JSON object whose string values may hold braces or escaped quotes. The
+# possessive quantifiers never step back, so values of any length match.
+JSON_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
 def raw_json_value(obj: Column, field: str, parsed: Column) -> Column:
@@ -122,16 +145,22 @@ def raw_json_value(obj: Column, field: str, parsed: Column) -> Column:
     return F.when(number != "", number).otherwise(parsed[field])
 
 
-def quarantine_rows(files: DataFrame, hints: Mapping[str, str], landing_root: str) -> DataFrame:
+def quarantine_rows(texts: DataFrame, hints: Mapping[str, str], landing_root: str) -> DataFrame:
     """One row per value that does not fit its hint: file, position in the file, field, original text.
 
-    Each file's array is split into its objects' text, so every value keeps
-    the text it was written with and its record's position is known.
+    Each stored file's array is split into its objects' text, so every value
+    keeps the text it was written with and its record's position is known.  A
+    broken file is one row with its whole text and neither position nor field.
     """
-    records = files.select(
-        landing_path(F.col("_metadata.file_path"), landing_root).alias("source_file"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(JSON_OBJECT), 0)).alias("record_no", "obj"),
-    ).withColumn("fields", F.from_json("obj", "map<string,string>"))
+    broken = json_records(F.col("value"), T.MapType(T.StringType(), T.StringType())).isNull()
+    objects = F.when(F.col("broken"), F.array("value")).otherwise(
+        F.regexp_extract_all("value", F.lit(JSON_OBJECT), 0)
+    )
+    records = (
+        texts.select(landing_path(F.col("source_file"), landing_root).alias("source_file"), "value", broken.alias("broken"))
+        .select("source_file", "broken", F.posexplode(objects).alias("record_no", "obj"))
+        .withColumn("fields", F.from_json("obj", "map<string,string>"))
+    )
     checks = []
     for c, t in hints.items():
         if t.upper() == "STRING":
@@ -140,8 +169,10 @@ def quarantine_rows(files: DataFrame, hints: Mapping[str, str], landing_root: st
         checks.append(
             F.when(misfit(raw, t), F.struct(F.lit(c).alias("column_name"), raw.alias("raw_value")))
         )
-    bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return records.select("source_file", F.col("record_no").cast("int"), F.explode(bad).alias("b")).select(
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.col("obj").alias("raw_value")))
+    bad = F.when(F.col("broken"), whole).otherwise(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    place = F.when(~F.col("broken"), F.col("record_no")).cast("int").alias("record_no")
+    return records.select("source_file", place, F.explode(bad).alias("b")).select(
         "source_file", "record_no", F.col("b.column_name").alias("column_name"), F.col("b.raw_value").alias("raw_value")
     )
 

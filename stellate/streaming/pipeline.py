@@ -2,6 +2,7 @@
 
 Folder layout under one warehouse root (normally a namespace's folder):
 
+    <root>/texts             landed files as whole texts, read by all that follows
     <root>/bronze            Parquet table written by the bronze stream
     <root>/silver            Parquet table written by the silver stream
     <root>/quarantine        values that did not fit their hints
@@ -36,10 +37,18 @@ class FeedPaths:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def texts(self) -> str:
+        return f"{self.root}/texts"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def named_silver(self) -> str:
+        return f"{self.root}/silver_named"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -55,7 +64,7 @@ class FeedPaths:
 def run_bronze(spark: SparkSession, paths: FeedPaths, hints: Mapping[str, str] = FEED_HINTS):
     """Ingest newly landed files into bronze; returns the stream schema and field origins."""
     return b.ingest_json(
-        spark, paths.landing, paths.bronze, paths.checkpoint("bronze"), hints, paths.schema_location
+        spark, paths.landing, paths.bronze, paths.checkpoint("bronze"), hints, paths.schema_location, paths.texts
     )
 
 
@@ -99,11 +108,35 @@ def run_silver(
             T.StructField("salary", T.DecimalType(8, 2)),
         ]
     )
-    stream = spark.readStream.schema(bronze_schema).parquet(paths.bronze)
+    stream = b.table_stream(spark, bronze_schema, paths.bronze)
     silver = b.silver_stream(stream, dim_jobs, dim_departments, dim_locations)
     b.run_available(silver, paths.silver, paths.checkpoint("silver"))
 
 
+NAMED_SILVER_SQL = """
+SELECT b.employee_id AS employee_key, j.job_key, j.job_title, d.department_key, d.department_name,
+       l.location_key, b.hire_date, b.salary
+FROM bronze_feed b
+JOIN static_jobs j ON b.job_id = j.job_key
+JOIN static_departments d ON b.department_id = d.department_key
+JOIN static_locations l ON d.location_key = l.location_key
+"""
+
+
+def run_named_silver(spark: SparkSession, paths: FeedPaths, dims: Mapping[str, DataFrame]) -> None:
+    """Shape new bronze rows with ``NAMED_SILVER_SQL`` into a silver table that carries names.
+
+    ``dims`` are the static ``dim_jobs``, ``dim_departments`` and
+    ``dim_locations``, loaded before the stream starts.
+    """
+    for name in ("jobs", "departments", "locations"):
+        dims[f"dim_{name}"].createOrReplaceTempView(f"static_{name}")
+    schema = "employee_id BIGINT, job_id BIGINT, department_id BIGINT, hire_date DATE, salary DECIMAL(8,2)"
+    bronze = b.table_stream(spark, schema, paths.bronze)
+    named = b.stream_sql_view(spark, bronze, "bronze_feed", NAMED_SILVER_SQL)
+    b.run_available(named, paths.named_silver, paths.checkpoint("named_silver"))
+
+
 def read_silver(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     try:
         return spark.read.parquet(paths.silver)
@@ -116,8 +149,8 @@ def read_silver(spark: SparkSession, paths: FeedPaths) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, paths: FeedPaths, hints: Mapping[str, str] = FEED_HINTS) -> None:
-    """Stream every newly landed value that does not fit its hint into the quarantine table."""
-    rows = b.quarantine_rows(b.whole_file_stream(spark, paths.landing), hints, paths.landing)
+    """Stream every value that does not fit its hint, of the files bronze has taken, into the quarantine table."""
+    rows = b.quarantine_rows(b.table_stream(spark, b.TEXT_COLUMNS, paths.texts), hints, paths.landing)
     b.run_available(rows, paths.quarantine, paths.checkpoint("quarantine"))
 
 

@@ -3,14 +3,14 @@
 A file stream needs a fixed schema.  The first start infers field types from
 the landed files, overlays the type hints and stores the result; a restart
 reuses the stored schema and only appends fields that have appeared since,
-so a stored type never changes under a running table.  Versions are kept as
+so a stored type never changes under a running table.  Fields are inferred from
+the stored texts that the stream itself has taken, so none depends on a file's age.  Versions are kept as
 small Spark-written text files (``v00001``, ``v00002``, ...) so the store
 works on any file system the cluster uses.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from collections.abc import Mapping
 
@@ -22,11 +22,6 @@ from pyspark.sql import types as T
 from stellate.spec import spark_type
 
 
-# Files modified this long before the last inference are inferred again, to
-# cover clock skew between the file system and the driver.
-INFERENCE_OVERLAP = dt.timedelta(minutes=5)
-
-
 def _json_type(t: T.DataType, exact_decimals: bool = False) -> T.DataType:
     """Map a variant schema type to the type JSON inference gives.
 
@@ -46,31 +41,15 @@ def _json_type(t: T.DataType, exact_decimals: bool = False) -> T.DataType:
     return t
 
 
-def infer_json_schema(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = True,
-    modified_after: dt.datetime | None = None,
-    exact_decimals: bool = False,
-) -> T.StructType:
-    """Field types the JSON values infer to: whole numbers BIGINT, others DOUBLE, text STRING.
-
-    Each file is parsed once as a variant and the per-record schemas are
-    merged by the ``schema_of_variant_agg`` aggregate, so inference is one
-    distributed pass with partial merges.  A field whose values disagree in
-    type becomes STRING.  With ``modified_after`` only files changed since
-    then are read, so a restart infers over what has landed since the last
-    inference rather than over the whole landing history.
+def infer_json_schema(texts: DataFrame, exact_decimals: bool = False) -> T.StructType:
+    """Field types the JSON texts in column ``value`` infer to.
+
+    Whole numbers are BIGINT, others DOUBLE, text STRING.  Each text is parsed
+    once as a variant and the per-record schemas are merged by the
+    ``schema_of_variant_agg`` aggregate, so inference is one distributed pass
+    with partial merges.  A field whose values disagree in type becomes STRING;
+    one that is null in every record has type VOID.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if modified_after is not None:
-        reader = reader.option("timeZone", "UTC").option(
-            "modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S")
-        )
-    try:
-        texts = reader.text(path, wholetext=multi_line)
-    except AnalysisException:
-        return T.StructType([])
     parsed = texts.select(F.expr("try_parse_json(value)").alias("p")).where(F.col("p").isNotNull())
     records = parsed.select(
         F.explode(
@@ -87,14 +66,15 @@ def infer_json_schema(
 def overlay_hints(inferred: T.StructType, hints: Mapping[str, str]) -> tuple[T.StructType, dict[str, str]]:
     """Hinted fields take their hint's type; others keep the inferred type.
 
-    Returns the schema and each field's origin ('hint' or 'inferred').
+    Returns the schema and each field's origin ('hint' or 'inferred').  A
+    field without a hint or any value yet is left out until it has one.
     """
     fields, origin = [], {}
     for f in inferred.fields:
         if f.name in hints:
             fields.append(T.StructField(f.name, spark_type(hints[f.name]), True))
             origin[f.name] = "hint"
-        else:
+        elif not isinstance(f.dataType, T.NullType):
             fields.append(T.StructField(f.name, f.dataType, True))
             origin[f.name] = "inferred"
     return T.StructType(fields), origin
@@ -128,7 +108,7 @@ def write_stored_schema(
     location: str,
     schema: T.StructType,
     origin: Mapping[str, str],
-    inferred_through: dt.datetime | None = None,
+    run: int = 0,
 ) -> None:
     versions = _versions(spark, location)
     nxt = f"v{len(versions) + 1:05d}"
@@ -136,44 +116,49 @@ def write_stored_schema(
         {
             "schema": schema.jsonValue(),
             "origin": dict(origin),
-            "inferred_through": inferred_through.isoformat() if inferred_through else None,
+            "run": run,
         }
     )
     spark.createDataFrame([(doc,)], "value STRING").coalesce(1).write.mode("errorifexists").text(f"{location}/{nxt}")
 
 
+def next_run(spark: SparkSession, location: str) -> int:
+    """Number of the run that will store the next schema version."""
+    return len(_versions(spark, location)) + 1
+
+
 def resolve_stream_schema(
     spark: SparkSession,
-    landing: str,
+    texts: DataFrame,
     location: str,
     hints: Mapping[str, str],
 ) -> tuple[T.StructType, dict[str, str]]:
     """The schema a (re)started stream reads with.
 
-    First start: infer over the landed files, overlay hints, store.
-    Restart: reuse the stored schema; fields inferred now but not stored
-    are appended (hinted or inferred), stored types never change.
+    ``texts`` holds the stored files (``value``) and the run that took each.
+    First start: infer over all of them, overlay hints, store.  Restart:
+    reuse the stored schema; fields found in the texts taken since, but not
+    stored, are appended (hinted or inferred), stored types never change.
     """
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = next_run(spark, location)
     doc = _read_doc(spark, location)
     if doc is None:
-        inferred = infer_json_schema(spark, landing)
+        inferred = infer_json_schema(texts)
         schema, origin = overlay_hints(inferred, hints)
         for name, hint in hints.items():
             if name not in schema.fieldNames():
                 schema = schema.add(name, spark_type(hint), True)
                 origin[name] = "hint"
-        write_stored_schema(spark, location, schema, origin, started)
+        write_stored_schema(spark, location, schema, origin, run)
         return schema, origin
     schema, origin = T.StructType.fromJson(doc["schema"]), doc["origin"]
-    since = dt.datetime.fromisoformat(doc["inferred_through"]) - INFERENCE_OVERLAP if doc.get("inferred_through") else None
-    inferred = infer_json_schema(spark, landing, modified_after=since)
+    inferred = infer_json_schema(texts.where(F.col("run") > doc["run"]))
     new = [f for f in inferred.fields if f.name not in schema.fieldNames()]
     extra, extra_origin = overlay_hints(T.StructType(new), hints)
     for f in extra.fields:
         schema = schema.add(f)
     origin = {**origin, **extra_origin}
-    write_stored_schema(spark, location, schema, origin, started)
+    write_stored_schema(spark, location, schema, origin, run)
     return schema, origin
 
 

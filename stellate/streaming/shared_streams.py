@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.operators.star import bounded_broadcast
-from stellate.streaming.bronze import ingest_json, run_available
+from stellate.streaming.bronze import ingest_json, run_available, table_stream
 
 # Type hints for the order and event files.
 ORDER_HINTS = {
@@ -53,7 +53,7 @@ def order_fact_stream(bronze: DataFrame, customer: DataFrame, nation: DataFrame)
     return joined.select(
         F.col("o_orderkey").alias("fact_key"),
         F.col("o_orderkey").alias("employee_key"),
-        F.substring("o_orderpriority", 1, 1).cast("bigint").alias("job_key"),
+        F.substring("o_orderpriority", 1, 1).try_cast("bigint").alias("job_key"),
         F.col("o_custkey").alias("department_key"),
         "location_key",
         F.to_date("o_orderdate").alias("hire_date"),
@@ -65,7 +65,7 @@ def run_order_silver(
     spark: SparkSession, bronze: str, silver: str, checkpoint: str, customer: DataFrame, nation: DataFrame
 ) -> None:
     schema = "o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
-    stream = spark.readStream.schema(schema).parquet(bronze)
+    stream = table_stream(spark, schema, bronze)
     run_available(order_fact_stream(stream, customer, nation), silver, checkpoint)
 
 
@@ -77,5 +77,5 @@ def event_enrich_stream(bronze: DataFrame, customer: DataFrame) -> DataFrame:
 
 def run_event_enrich(spark: SparkSession, bronze: str, enriched: str, checkpoint: str, customer: DataFrame) -> None:
     schema = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE"
-    stream = spark.readStream.schema(schema).parquet(bronze)
+    stream = table_stream(spark, schema, bronze)
     run_available(event_enrich_stream(stream, customer), enriched, checkpoint)

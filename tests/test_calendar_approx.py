@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from conftest import assert_same_rows, duck_rows
+from sql_rows import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
 from stellate.functions import dates

@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 
 import pandas as pd
 import pytest
-from conftest import assert_same_rows, duck_rows
+from sql_rows import assert_same_rows, duck_rows
 
 from stellate.operators import hierarchy, integrity
 from stellate.plans import integrity as jobs

@@ -60,7 +60,7 @@ def test_bounded_broadcast_respects_the_bound(spark):
 
 
 def _plan(df) -> str:
-    from conftest import physical_plan
+    from sql_rows import physical_plan
 
     return physical_plan(df)
 
@@ -107,7 +107,7 @@ def test_skew_join_equals_plain_join(spark, how):
 
 
 def test_fact_with_salted_joins_matches(spark, sf001):
-    from conftest import duck_rows
+    from sql_rows import duck_rows
 
     from stellate.plans import star as jobs
 

@@ -118,9 +118,10 @@ def test_inference_keeps_written_number_kinds(spark):
     # Invented documents: money written with and without cents, a whole count.
     with open(f"{folder}/a.json", "w") as fh:
         fh.write('[{"money": 16961.00, "count": 3, "name": "x"}, {"money": 10.0, "count": 4, "name": null}]')
-    types = {f.name: f.dataType.simpleString() for f in infer_json_schema(spark, folder).fields}
+    texts = spark.read.text(folder, wholetext=True)
+    types = {f.name: f.dataType.simpleString() for f in infer_json_schema(texts).fields}
     assert types == {"money": "double", "count": "bigint", "name": "string"}
-    exact = {f.name: f.dataType.simpleString() for f in infer_json_schema(spark, folder, exact_decimals=True).fields}
+    exact = {f.name: f.dataType.simpleString() for f in infer_json_schema(texts, exact_decimals=True).fields}
     assert exact["money"].startswith("decimal") and exact["count"] == "bigint"
     rows = sorted(files.json_array_scan(spark, folder).collect(), key=lambda r: r["count"])
     assert [float(r["money"]) for r in rows] == [16961.0, 10.0]

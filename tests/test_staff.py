@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from sql_rows import assert_same_rows, duck_rows
 
 from stellate.plans import staff
 

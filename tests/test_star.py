@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows, physical_plan
+from sql_rows import assert_same_rows, duck_rows, physical_plan
 
 from stellate.plans import order_roles
 from stellate.plans import star as jobs
