@@ -9,6 +9,7 @@ penalties for cut documents add up to the least.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -26,10 +27,14 @@ END_ID = 2  # closes every document
 SENTENCE_PENALTY = 32  # padding tokens that a cut between sentences is worth
 INSIDE_PENALTY = 256  # the same for a cut inside a sentence
 BLOCK_TOKENS = 1 << 22  # tokens whose cuts are chosen together
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000  # in each of two generations
 _SENTENCE_END = re.compile(r"[.!?]+[\"')\]]*</w>")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens(dict):
     """Little-endian 32-bit ids of each word, as the tokenizer encodes it.
 
@@ -37,10 +42,14 @@ class WordTokens(dict):
     with punctuation, so a text's ids are those of its words in turn and a
     word's ids are those of its letters and of the marks behind them. Texts that
     could spell a special token go through the tokenizer whole.
+
+    Words live in two generations: once the younger is full it becomes the
+    older, and words met again move up, so frequent words stay.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -57,6 +66,9 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.translate(LOWER_ASCII).split()))
 
     def __missing__(self, word: bytes) -> bytes:
+        if known := self.older.get(word):
+            self[word] = known
+            return known
         letters = word.rstrip(b".,;:!?")
         if len(letters) < len(word) and letters.decode("utf-8", "replace")[-1:].isalnum():
             ids = self[letters] + self[word[len(letters) :]]
@@ -64,19 +76,19 @@ class WordTokens(dict):
             text = word.decode("utf-8", "replace")
             if text.isalpha() and max(text) <= "\xff":
                 encoded = text.lower().encode().decode("latin-1").translate(self.byte_chars)
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(encoded)], "<u4").tobytes()
+                ids = _packed([t.id for t in self.tokenizer.model.tokenize(encoded)])
             else:
                 ids = self._whole(word)
         self[word] = ids
         return ids
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
     def trim(self) -> None:
-        """Forget all words once there are too many."""
+        """Start a new generation once this one is full."""
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
 
 
