@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stellate.operators import report
+from stellate.operators import conform, report, star
 from stellate.session import new_workdir, use_adaptive_execution
 from stellate.sinks.files import write_parquet
 from stellate.sources.tables import parquet_table
@@ -39,6 +39,37 @@ def employee_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fact_incremental_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carry the feed into the written employee fact; the fact rows that this added and removed.
+
+    Only employees in the feed are built anew and compared, so the work grows
+    with the feed, not with the fact.
+    """
+    use_adaptive_execution(spark)
+    folder = new_workdir(spark, "fact-update")
+    saved = lambda df, name: spark.read.schema(df.schema).parquet(write_parquet(df, f"{folder}/{name}"))
+    dims = conform.conform_all(
+        {n: parquet_table(spark, source_dir, n) for n in ("jobs", "departments", "locations")},
+        (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL),
+    )
+
+    def fact(employees: DataFrame) -> DataFrame:
+        keys = [F.col(f"{c}_id").alias(f"{c}_key") for c in ("employee", "job", "department")]
+        rows = employees.select(*keys, "hire_date", "salary")
+        return star.build_fact(rows, dims["dim_jobs"], dims["dim_departments"], dims["dim_locations"])
+
+    before = saved(fact(parquet_table(spark, source_dir, "employees")), "before")
+    latest = saved(last_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id"), "latest")
+    fresh = saved(fact(latest), "fresh")
+    updated = latest.select(F.col("employee_id").alias("employee_key"))
+    stale = before.join(updated, "employee_key", "left_semi").select(*before.columns)
+    added = fresh.exceptAll(stale).select(F.lit("added").alias("change"), "*")
+    changes = saved(added.unionByName(stale.exceptAll(fresh).select(F.lit("removed").alias("change"), "*")), "changes")
+    untouched = before.join(updated, "employee_key", "left_anti").select(*before.columns)
+    write_parquet(untouched.unionByName(fresh), f"{folder}/after")
+    return changes
+
+
 def employee_history_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of an employee that the feed delivered, with the period in which it held."""
     use_adaptive_execution(spark)
@@ -119,6 +150,19 @@ UNION ALL
 SELECT * FROM employees e WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.employee_id = e.employee_id)
 """
 )
+_FACT = """
+  SELECT e.employee_id AS fact_key, e.employee_id AS employee_key, e.job_id AS job_key, e.department_id AS department_key,
+         d.location_id AS location_key, e.hire_date, e.salary
+  FROM {employees} e JOIN jobs j ON e.job_id = j.job_id JOIN departments d ON e.department_id = d.department_id
+  JOIN locations l ON d.location_id = l.location_id
+"""
+FACT_INCREMENTAL_UPDATE_SQL = f"""
+WITH merged AS ({EMPLOYEE_FEED_MERGE_SQL}),
+old_fact AS ({_FACT.format(employees="employees")}),
+new_fact AS ({_FACT.format(employees="merged")})
+SELECT 'added' AS change, * FROM (SELECT * FROM new_fact EXCEPT ALL SELECT * FROM old_fact)
+UNION ALL SELECT 'removed', * FROM (SELECT * FROM old_fact EXCEPT ALL SELECT * FROM new_fact)
+"""
 _HISTORY = (
     _TYPED_RECORDS
     + """, counting AS (

@@ -14,6 +14,7 @@ from stellate.sources import documents, files
 
 CASES = [
     (history.employee_feed_merge, history.EMPLOYEE_FEED_MERGE_SQL),
+    (history.fact_incremental_update, history.FACT_INCREMENTAL_UPDATE_SQL),
     (history.employee_history_dimension, history.EMPLOYEE_HISTORY_DIMENSION_SQL),
     (history.monthly_department_snapshot, history.MONTHLY_DEPARTMENT_SNAPSHOT_SQL),
     (calendar.date_dimension_build, calendar.DATE_DIMENSION_BUILD_SQL),
