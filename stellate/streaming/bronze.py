@@ -214,6 +214,20 @@ def silver_stream(
     return star.build_fact(employees, dim_jobs, dim_departments, dim_locations, star.NARROW_COLUMNS)
 
 
+def missing_facts(expected: DataFrame, silver: DataFrame) -> DataFrame:
+    """Fact rows of ``expected`` that ``silver`` lacks, counting repeats.
+
+    Counts per department, combined before the shuffle, show which departments
+    are short of rows; only theirs are compared row by row.
+    """
+    held = silver.groupBy("department_key").agg(F.count(F.lit(1)).alias("held"))
+    due = expected.groupBy("department_key").agg(F.count(F.lit(1)).alias("due"))
+    short = due.join(held, "department_key", "left").where(F.col("due") > F.coalesce("held", F.lit(0)))
+    short = short.select("department_key").checkpoint()
+    of_short = lambda facts: facts.join(short, "department_key", "left_semi").select(*star.NARROW_COLUMNS)
+    return of_short(expected).exceptAll(of_short(silver))
+
+
 def static_dimensions(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Full job, department and location dimensions from their source frames."""
     specs = (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL)

@@ -5,6 +5,8 @@ Folder layout under one warehouse root (normally a namespace's folder):
     <root>/texts             landed files as whole texts, read by all that follows
     <root>/bronze            Parquet table written by the bronze stream
     <root>/silver            Parquet table written by the silver stream
+    <root>/silver_late       fact rows found missing in silver, which the
+                             silver stream takes in with its next run
     <root>/quarantine        values that did not fit their hints
     <root>/_checkpoints/...  one checkpoint per stream; the stored schema
                              lives beside the bronze checkpoint
@@ -22,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stellate.streaming import bronze as b
 from stellate.streaming.feed import FEED_FIELDS, FEED_HINTS
@@ -45,6 +46,10 @@ class FeedPaths:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def late_silver(self) -> str:
+        return f"{self.root}/silver_late"
+
     @property
     def named_silver(self) -> str:
         return f"{self.root}/silver_named"
@@ -91,6 +96,13 @@ def read_bronze(
     return df.select(*cols, source.alias("source_file"))
 
 
+BRONZE_FACT_FIELDS = "employee_id BIGINT, job_id BIGINT, department_id BIGINT, hire_date DATE, salary DECIMAL(8,2)"
+SILVER_FIELDS = (
+    "fact_key BIGINT, employee_key BIGINT, job_key BIGINT, department_key BIGINT, "
+    "location_key BIGINT, hire_date DATE, salary DECIMAL(8,2)"
+)
+
+
 def run_silver(
     spark: SparkSession,
     paths: FeedPaths,
@@ -98,21 +110,35 @@ def run_silver(
     dim_departments: DataFrame,
     dim_locations: DataFrame,
 ) -> None:
-    """Stream new bronze rows through the static dimensions into silver."""
-    bronze_schema = T.StructType(
-        [
-            T.StructField("employee_id", T.LongType()),
-            T.StructField("job_id", T.LongType()),
-            T.StructField("department_id", T.LongType()),
-            T.StructField("hire_date", T.DateType()),
-            T.StructField("salary", T.DecimalType(8, 2)),
-        ]
-    )
-    stream = b.table_stream(spark, bronze_schema, paths.bronze)
-    silver = b.silver_stream(stream, dim_jobs, dim_departments, dim_locations)
+    """Stream new bronze rows through the static dimensions into silver, and late rows as they are."""
+    spark.createDataFrame([], SILVER_FIELDS).write.mode("ignore").parquet(paths.late_silver)
+    bronze = b.table_stream(spark, BRONZE_FACT_FIELDS, paths.bronze)
+    on_time = b.silver_stream(bronze, dim_jobs, dim_departments, dim_locations)
+    late = b.table_stream(spark, SILVER_FIELDS, paths.late_silver)
+    silver = on_time.withColumn("backfilled", F.lit(False)).unionByName(late.withColumn("backfilled", F.lit(True)))
     b.run_available(silver, paths.silver, paths.checkpoint("silver"))
 
 
+def backfill_silver(
+    spark: SparkSession,
+    paths: FeedPaths,
+    dim_jobs: DataFrame,
+    dim_departments: DataFrame,
+    dim_locations: DataFrame,
+) -> None:
+    """Add the fact rows that silver lacks because their department arrived after them.
+
+    Silver first takes in all that waits for it. What bronze and today's
+    dimensions give beyond that goes through the same stream, so rows already in
+    silver stay as they are, and a repeated or interrupted backfill repeats none.
+    """
+    dims = (dim_jobs, dim_departments, dim_locations)
+    run_silver(spark, paths, *dims)
+    expected = b.silver_stream(spark.read.schema(BRONZE_FACT_FIELDS).parquet(paths.bronze), *dims)
+    b.missing_facts(expected, read_silver(spark, paths)).write.mode("append").parquet(paths.late_silver)
+    run_silver(spark, paths, *dims)
+
+
 NAMED_SILVER_SQL = """
 SELECT b.employee_id AS employee_key, j.job_key, j.job_title, d.department_key, d.department_name,
        l.location_key, b.hire_date, b.salary
@@ -131,21 +157,18 @@ def run_named_silver(spark: SparkSession, paths: FeedPaths, dims: Mapping[str, D
     """
     for name in ("jobs", "departments", "locations"):
         dims[f"dim_{name}"].createOrReplaceTempView(f"static_{name}")
-    schema = "employee_id BIGINT, job_id BIGINT, department_id BIGINT, hire_date DATE, salary DECIMAL(8,2)"
-    bronze = b.table_stream(spark, schema, paths.bronze)
+    bronze = b.table_stream(spark, BRONZE_FACT_FIELDS, paths.bronze)
     named = b.stream_sql_view(spark, bronze, "bronze_feed", NAMED_SILVER_SQL)
     b.run_available(named, paths.named_silver, paths.checkpoint("named_silver"))
 
 
-def read_silver(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+def read_silver(spark: SparkSession, paths: FeedPaths, backfilled: bool = False) -> DataFrame:
+    """The silver fact in batch; ``backfilled`` adds the column that marks rows added late."""
     try:
-        return spark.read.parquet(paths.silver)
+        silver = spark.read.parquet(paths.silver)
     except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "fact_key BIGINT, employee_key BIGINT, job_key BIGINT, department_key BIGINT, "
-            "location_key BIGINT, hire_date DATE, salary DECIMAL(8,2)",
-        )
+        silver = spark.createDataFrame([], f"{SILVER_FIELDS}, backfilled BOOLEAN")
+    return silver if backfilled else silver.drop("backfilled")
 
 
 def run_quarantine(spark: SparkSession, paths: FeedPaths, hints: Mapping[str, str] = FEED_HINTS) -> None:

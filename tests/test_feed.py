@@ -63,3 +63,23 @@ def test_a_very_long_value_passes_the_quarantine(feed):
     _, rows, bad = feed({"a.json": (json.dumps([{"first_name": name, "hire_date": "soon", "employee_id": 1}]), 0)})
     assert rows[0].first_name == name and rows[0].hire_date is None
     assert [(r.record_no, r.column_name, r.raw_value) for r in bad] == [(0, "hire_date", "soon")]
+
+
+def test_late_departments_are_backfilled_once(spark, tmp_path):
+    paths = pipeline.FeedPaths(landing=f"{tmp_path}/landing", root=f"{tmp_path}/warehouse")
+    os.makedirs(paths.landing)
+    # Made-up records: a repeated one, one without an id, one whose department never comes.
+    people = [(1, 7), (2, 8), (2, 8), (None, 8), (3, 9), (4, None)]
+    with open(f"{paths.landing}/a.json", "w") as out:
+        json.dump([{"employee_id": e, "job_id": 1, "department_id": d, "salary": 10} for e, d in people], out)
+    jobs = spark.createDataFrame([(1,)], "job_key long")
+    departments = spark.createDataFrame([(7, 5), (8, 5), (8, 5)], "department_key long, location_key long")
+    locations = spark.createDataFrame([(5,)], "location_key long")
+    pipeline.run_bronze(spark, paths)
+    pipeline.run_silver(spark, paths, jobs, departments.where("department_key = 7"), locations)
+    assert [r.employee_key for r in pipeline.read_silver(spark, paths).collect()] == [1]
+    for _ in range(2):
+        pipeline.backfill_silver(spark, paths, jobs, departments, locations)
+        rows = pipeline.read_silver(spark, paths, backfilled=True).collect()
+        found = sorted((r.department_key, r.employee_key or 0, r.backfilled) for r in rows)
+        assert found == [(7, 1, False), *[(8, 0, True)] * 2, *[(8, 2, True)] * 4]
