@@ -120,44 +120,47 @@ def find_passages(
     A benchmark of more than ``block_bytes`` is searched in several passes, so
     what is broadcast stays bounded.
     """
-    selected = docs.select(F.col(id_col).alias("_id"), "text")
+    selected = docs.select(F.col(id_col).alias("_id"), F.xxhash64("text").alias("_mark"), "text")
     kind = selected.schema["_id"].dataType.simpleString()
-    columns = f"_id {kind}, n_words long, spans array<struct<first: long, last: long>>, items array<string>"
+    columns = f"_id {kind}, _mark long, n_words long, spans array<struct<first: long, last: long>>, items array<string>"
     passes = []
     for phrases in phrase_blocks(benchmark, window, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = shared.value.search(utf8(batch.column(1)))
+                found = shared.value.search(utf8(batch.column(2)))
                 spans = [[{"first": a, "last": b} for a, b in spans] for _, spans, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
+                        batch.column(1),
                         pa.array([n for n, _, _ in found], pa.int64()),
                         pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                         pa.array([items for _, _, items in found], pa.list_(pa.string())),
                     ],
-                    ["_id", "n_words", "spans", "items"],
+                    ["_id", "_mark", "n_words", "spans", "items"],
                 )
 
         passes.append(selected.mapInArrow(search, columns))
-    if len(passes) == 1:
-        return passes[0].withColumnRenamed("_id", id_col)
-    return _merged(passes).withColumnRenamed("_id", id_col)
+    found = passes[0] if len(passes) == 1 else _merged(passes)
+    return found.select(F.col("_id").alias(id_col), "n_words", "spans", "items")
 
 
 def _merged(passes: list[DataFrame]) -> DataFrame:
     """One row per document from the rows of several passes over the same documents.
 
-    Only rows with a hit, and the first pass's row of each document, are brought together.
+    Only rows with a hit, and the first pass's row of each document, are brought
+    together. Rows that repeat an id and a text have equal results, so they are
+    merged once and then repeated.
     """
-    together = passes[0]
+    together = passes[0].withColumn("copies", F.lit(1))
     for found in passes[1:]:
-        together = together.unionByName(found.where(F.size("items") > 0))
-    rows = together.groupBy("_id", "n_words").agg(
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        together = together.unionByName(found.where(F.size("items") > 0).withColumn("copies", F.lit(0)))
+    rows = together.groupBy("_id", "_mark", "n_words").agg(
+        F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.sum("copies").alias("copies"),
     )
     # Sorted spans merge from left to right.
     joined = F.aggregate(
@@ -171,7 +174,7 @@ def _merged(passes: list[DataFrame]) -> DataFrame:
             ),
         ).otherwise(F.concat(done, F.array(s))),
     )
-    return rows.withColumn("spans", joined)
+    return rows.withColumn("spans", joined).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> str:
@@ -190,7 +193,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
     A cut can bring new words together, so a text is searched again until no
     phrase is left. A document of which no word remains is dropped; documents
-    without a hit, null and empty texts included, pass unchanged.
+    without a hit, null and empty texts included, pass unchanged. A benchmark of
+    more than ``BLOCK_BYTES`` is cut block by block; words that a later block's
+    cut brings together are not searched for an earlier block's phrases.
     """
     place = docs.columns.index("text")
     for phrases in phrase_blocks(benchmark, window):

@@ -55,9 +55,11 @@ def test_passages_match_brute_force(spark, block_bytes):
     items = [(1, "A b! c1 dé"), (2, "b"), (10, "c1 a a b dé e a"), (3, None), (4, "!!"), (5, "A b c1 dé")][: 6 if block_bytes > 40 else 5]
     items = [i for i in items if i[0] != 2] + [(12, draw(6)), (11, draw(5))]
     texts = [(i, draw(rng.randint(0, 60))) for i in range(60)] + [(90, None), (91, " ?! ")]
+    texts += texts[:5] + texts[-2:]  # repeated rows
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_passages(documents(spark, texts), benchmark, window=4, block_bytes=block_bytes).collect()
     assert len(found) == len(texts)
+    assert sorted(r["doc_id"] for r in found) == sorted(i for i, _ in texts)
     by_id = dict(texts)
     for r in found:
         n, hit, ids = brute(by_id[r["doc_id"]], items, 4)
@@ -88,3 +90,11 @@ def test_empty_tables(spark):
     assert decontaminate.find_passages(documents(spark, []), benchmark).collect() == []
     rows = decontaminate.find_passages(documents(spark, ODD_TEXTS), benchmark).collect()
     assert len(rows) == len(ODD_TEXTS) and not any(r["spans"] or r["items"] for r in rows)
+
+
+def test_texts_that_share_an_id_keep_their_own_results(spark):
+    benchmark = spark.createDataFrame([(i, f"alpha beta {w}") for i, w in enumerate("abcdef")], "item_id long, text string")
+    texts = [(1, "alpha beta a x"), (1, "x alpha beta f"), (1, "no leak at all"), (None, "alpha beta c alpha beta d")]
+    found = decontaminate.find_passages(documents(spark, texts), benchmark, window=3, block_bytes=12).collect()
+    results = sorted((r["doc_id"] or 0, [tuple(s) for s in r["spans"]], r["items"]) for r in found)
+    assert results == [(0, [(0, 6)], ["2", "3"]), (1, [], []), (1, [(0, 3)], ["0"]), (1, [(1, 4)], ["5"])]
