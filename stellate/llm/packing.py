@@ -70,7 +70,8 @@ class WordTokens(dict):
             self[word] = known
             return known
         letters = word.rstrip(b".,;:!?")
-        if len(letters) < len(word) and letters.decode("utf-8", "replace")[-1:].isalnum():
+        # Lower-casing can put an accent last, which belongs to the marks behind it.
+        if len(letters) < len(word) and letters.decode("utf-8", "replace").lower()[-1:].isalnum():
             ids = self[letters] + self[word[len(letters) :]]
         else:
             text = word.decode("utf-8", "replace")
