@@ -22,6 +22,8 @@ from stellate.llm.text import LOWER_ASCII, utf8, written
 BITS = 64
 SEED = 42
 PAIRS_AT_ONCE = 1 << 20  # node pairs expanded together
+GROUP_PRINTS = 200_000  # fingerprints joined in one task before their group is split
+AGREEING = (2, 4, 8)  # blocks of bits that a group agrees on, for ever denser fingerprints
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -147,32 +149,53 @@ def spanning_links(prints: np.ndarray, groups: np.ndarray, distance: int) -> tup
     return prints[linked], prints[root[linked]]
 
 
-def _bands(distance: int) -> list[int]:
+def _bands(distance: int, agreeing: int) -> list[int]:
     """Bit masks such that fingerprints within ``distance`` agree on all bits of at least one.
 
-    The bits form ``distance + 2`` blocks. Differing bits touch ``distance`` of
-    them at most, so two blocks agree; there is one mask for each two blocks.
+    The bits form ``distance + agreeing`` blocks. Differing bits touch
+    ``distance`` of them at most, so the others agree; there is one mask for
+    each choice of ``agreeing`` blocks.
     """
-    edges = np.linspace(0, BITS, distance + 3).astype(int).tolist()
+    edges = np.linspace(0, BITS, distance + agreeing + 1).astype(int).tolist()
     blocks = [((1 << (end - start)) - 1) << start for start, end in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
+def near_fingerprints(
+    prints: DataFrame, distance: int, group_prints: int = GROUP_PRINTS, agreeing: tuple[int, ...] = AGREEING
+) -> DataFrame:
     """Links (a, b) that connect all fingerprints of column ``fp`` within ``distance`` bits.
 
     ``fp`` holds distinct values. Tries are joined within groups that agree on a
     band, some 21 bits at distance 4, so the work spreads over as many tasks as
     there are groups and a link is found in every band it agrees on.
+
+    Texts with much in common can crowd into one group. The fingerprints of
+    groups of more than ``group_prints`` are grouped again by bands of more bits,
+    which finds the same links in smaller groups.
     """
-    band = F.explode(F.array(*(F.struct(F.lit(i).alias("band"), F.lit(_signed(m)).alias("mask")) for i, m in enumerate(_bands(distance)))))
+    masks = enumerate(_bands(distance, agreeing[0]))
+    band = F.explode(F.array(*(F.struct(F.lit(i).alias("band"), F.lit(_signed(m)).alias("mask")) for i, m in masks)))
     rows = prints.select("fp", band.alias("b")).select(
         F.xxhash64(F.col("fp").bitwiseAND(F.col("b.mask")), "b.band").alias("grp"), "fp"
     )
+    if len(agreeing) == 1:
+        return _links_in_groups(rows, distance)
+    crowded = written(rows.groupBy("grp").count().where(F.col("count") > group_prints).select("grp"), "crowded-groups")
+    if crowded.isEmpty():
+        return _links_in_groups(rows, distance)
+    dense = written(rows.join(crowded, "grp", "left_semi").select("fp").distinct(), "crowded-fingerprints")
+    return _links_in_groups(rows.join(crowded, "grp", "left_anti"), distance).unionByName(
+        near_fingerprints(dense, distance, group_prints, agreeing[1:])
+    )
+
+
+def _links_in_groups(rows: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect what is near within each group ``grp`` of fingerprints ``fp``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = (np.empty(0, np.int64), np.empty(0, np.uint64))

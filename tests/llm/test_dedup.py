@@ -93,7 +93,8 @@ def test_odd_rows_keep_their_near_duplicate_rows(spark):
     assert {r["fingerprint"] for r in rows if r["doc_id"] in (2, 3, 4)} == {"0" * 16}
 
 
-def test_trie_join_finds_every_link(spark):
+@pytest.mark.parametrize("group_prints", [simhash.GROUP_PRINTS, 20])
+def test_trie_join_finds_every_link(spark, group_prints):
     """Dense clusters: each centre with many fingerprints a few bits away, chained ones too."""
     rng = random.Random(11)
     prints = set()
@@ -107,7 +108,7 @@ def test_trie_join_finds_every_link(spark):
             at = near if rng.random() < 0.2 else at
     prints = sorted(prints)
     frame = spark.createDataFrame([(int(np.uint64(p).astype(np.int64)),) for p in prints], "fp long")
-    links = simhash.near_fingerprints(frame, 4).collect()
+    links = simhash.near_fingerprints(frame, 4, group_prints).collect()
     place = {int(np.uint64(p).astype(np.int64)): i for i, p in enumerate(prints)}
     root = list(range(len(prints)))
 
