@@ -22,16 +22,34 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.where(score("text") >= LEAST_QUALITY)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key ``_row`` of its own for every row.
+
+    Keys are ordered by document id, missing ids last, then by ``place``, which
+    tells apart rows that share an id or have none.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("place")
+    )
+    return written(docs.withColumn("_row", key), "keyed-rows")
+
+
+def keep_firsts(rows: DataFrame, groups: DataFrame, first: str) -> DataFrame:
+    """``rows`` without those whose group in ``groups`` names another row as its ``first``."""
+    dropped = groups.where(F.col(f"{first}.place") != F.col("_row.place")).select(F.col("_row.place").alias("_place"))
+    return rows.join(dropped, F.col("_row.place") == F.col("_place"), "left_anti").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text; rows that repeat an id share its fate."""
-    groups = exact_dedup.group_duplicates(docs)
-    return docs.join(groups.where("keep_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each text: the one with the smallest id."""
+    rows = with_row_keys(docs)
+    return keep_firsts(rows, exact_dedup.group_duplicates(rows, "_row"), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each near-duplicate component: the one with the smallest id."""
+    rows = with_row_keys(docs)
+    return keep_firsts(rows, simhash.near_duplicates(rows, id_col="_row"), "component_id")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from stellate.llm import jobs
@@ -27,3 +28,21 @@ def test_stages_keep_clean_documents_and_columns(spark, sf01):
 def test_exact_copies_stage_keeps_one_of_each_text(spark):
     docs = spark.createDataFrame([(3, "a b"), (1, "a  b"), (2, "c"), (4, "")], "doc_id long, text string")
     assert {r["doc_id"] for r in corpus_pipeline.drop_exact_copies(spark, docs, "").collect()} == {1, 2, 4}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_copies_are_dropped_row_by_row(spark, stage):
+    rows = [
+        (1, "red green blue"),
+        (1, "red green blue"),  # a repeated row
+        (2, "red green blue"),
+        (2, "a text that no other row has"),  # shares its id with a copy
+        (None, "red green blue"),
+        (None, "only rows without an id say this"),
+        (None, "only rows without an id say this"),
+        (3, None),
+        (None, None),
+    ]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    expected = [rows[0], rows[3], rows[5], rows[7]]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
