@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stellate.llm.fm_index import FMIndex
-from stellate.llm.text import WORD_BYTES, utf8
+from stellate.llm.text import WORD_BYTES, utf8, written
 
 WINDOW = 10  # words of a phrase
 SHARD_WORDS = 1 << 20  # indexed words of one shard, unless a single run is longer
@@ -94,14 +95,19 @@ class Phrases:
         return [(n, sorted(spans), sorted(items)) for n, spans, items in found]
 
 
+def block_count(benchmark: DataFrame, block_bytes: int) -> int:
+    """Blocks of about ``block_bytes`` that the benchmark's texts fill, one at least."""
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return -(-size // block_bytes) or 1
+
+
 def phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> Iterator[Phrases]:
     """The benchmark's phrases in blocks of about ``block_bytes`` of text.
 
     A null id is listed as an empty string; null texts hold no words.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
+    blocks = block_count(items, block_bytes)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         yield Phrases([(r["item"], (r["text"] or "").encode()) for r in part.collect()], window)
@@ -188,33 +194,63 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> str:
     return "\n".join(part.decode("utf-8", "replace").strip() for part in kept).strip()
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``docs`` with benchmark passages cut out of column ``text``; all columns stay.
 
     A cut can bring new words together, so a text is searched again until no
     phrase is left. A document of which no word remains is dropped; documents
-    without a hit, null and empty texts included, pass unchanged. A benchmark of
-    more than ``BLOCK_BYTES`` is cut block by block; words that a later block's
-    cut brings together are not searched for an earlier block's phrases.
+    without a hit, null and empty texts included, pass unchanged. The result is
+    the same whether or not the benchmark is larger than ``block_bytes``.
     """
+    if block_count(benchmark, block_bytes) > 1:
+        return _cut_in_rounds(docs, benchmark, window, block_bytes)
     place = docs.columns.index("text")
-    for phrases in phrase_blocks(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    shared = docs.sparkSession.sparkContext.broadcast(next(phrase_blocks(benchmark, window, block_bytes)))
 
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(place).to_pylist()
-                hit, keep = list(range(len(texts))), np.ones(len(texts), bool)
-                while hit:
-                    found = shared.value.search([(texts[i] or "").encode() for i in hit])
-                    again = [(i, spans) for i, (_, spans, _) in zip(hit, found) if spans]
-                    for i, spans in again:
-                        texts[i] = cut_words(texts[i].encode(), spans)
-                        keep[i] = bool(texts[i].encode().translate(WORD_BYTES).split())
-                    hit = [i for i, _ in again if keep[i]]
-                columns = list(batch.columns)
-                columns[place] = pa.array(texts, batch.column(place).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
-
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            hit, keep = list(range(len(texts))), np.ones(len(texts), bool)
+            while hit:
+                found = shared.value.search([(texts[i] or "").encode() for i in hit])
+                again = [(i, spans) for i, (_, spans, _) in zip(hit, found) if spans]
+                for i, spans in again:
+                    texts[i] = cut_words(texts[i].encode(), spans)
+                    keep[i] = bool(texts[i].encode().translate(WORD_BYTES).split())
+                hit = [i for i, _ in again if keep[i]]
+            columns = list(batch.columns)
+            columns[place] = pa.array(texts, batch.column(place).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
+
+    return docs.mapInArrow(cut, docs.schema)
+
+
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans; null if no word remains."""
+    cut = [cut_words(t, [(s["first"], s["last"]) for s in found]) for t, found in zip(utf8(texts), spans.to_pylist())]
+    return pa.array([t if t.encode().translate(WORD_BYTES).split() else None for t in cut], pa.string())
+
+
+def _cut_in_rounds(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """``remove_passages`` for a benchmark of several blocks.
+
+    Each round finds the spans of all blocks in the same texts and cuts them
+    together. Only texts that were cut go into the next round.
+    """
+    cut_texts = F.arrow_udf(_cut_texts, "string")
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    texts, rounds = rows.select("_row", "text"), []
+    while True:
+        found = find_passages(texts, benchmark, window, "_row", block_bytes).where(F.size("spans") > 0)
+        cut = texts.join(found.select("_row", "spans"), "_row").select("_row", cut_texts("text", "spans").alias("text"))
+        texts = written(cut, "cut-texts")
+        if texts.isEmpty():
+            break
+        rounds.append(texts.select("_row", F.col("text").alias("_text"), F.lit(len(rounds)).alias("_round")))
+    if not rounds:
+        return rows.drop("_row")
+    latest = reduce(DataFrame.unionByName, rounds).groupBy("_row").agg(F.max_by("_text", "_round").alias("_text"), F.max("_round").alias("_round"))
+    joined = rows.join(latest, "_row", "left").where(F.col("_round").isNull() | F.col("_text").isNotNull())
+    return joined.withColumn("text", F.coalesce("_text", "text")).select(docs.columns)

@@ -85,6 +85,21 @@ def test_cut_texts_hold_no_phrase_and_clean_ones_stay(spark):
     assert sorted((r for r in rows if r[0] != 10), key=str) == sorted(ODD_TEXTS, key=str)
 
 
+def test_a_benchmark_of_many_blocks_cuts_like_one_of_a_single_block(spark):
+    rng = random.Random(9)
+    draw = lambda n: " ".join(rng.choices("abcde", k=n))
+    items = [(1, "alpha beta gamma delta"), (2, "gamma delta epsilon zeta"), (3, "delta epsilon zeta eta")]
+    items += [(i, draw(4)) for i in range(10, 50)]
+    texts = [(100, "before alpha beta gamma delta epsilon zeta eta after"), (101, "alpha beta gamma delta")]
+    texts += [(i, draw(rng.randint(0, 60))) for i in range(200, 240)] * 2 + ODD_TEXTS
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    whole, blocks = (decontaminate.remove_passages(docs, benchmark, 4, size) for size in (1 << 20, 100))
+    assert blocks.columns == docs.columns
+    rows = sorted(map(tuple, blocks.collect()), key=str)
+    assert rows == sorted(map(tuple, whole.collect()), key=str)
+    assert {r[0]: r[1] for r in rows}[100] == "before\nafter" and 101 not in {r[0] for r in rows}
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_passages(documents(spark, []), benchmark).collect() == []
