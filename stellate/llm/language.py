@@ -123,14 +123,15 @@ def fit(
     docs: DataFrame,
     trainable: Column,
     docs_per_language: int = 1000,
-    tokens_per_language: int = 40_000,
+    tokens_per_language: int = 60_000,
     id_col: str = "doc_id",
 ) -> LanguageModel:
     """Learn from the ``trainable`` rows with a language and a text.
 
     About ``docs_per_language`` documents a language are read, drawn by a hash
-    of their id, and the ``tokens_per_language`` most frequent words and
-    n-grams of each are kept, which bounds the model at any corpus size.
+    of their id. A word or n-gram is kept if it is among the
+    ``tokens_per_language`` most frequent ones of any language, which bounds the
+    model at any corpus size, and then counts in full in every language.
     """
     usable = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -151,7 +152,8 @@ def fit(
 
     def most_frequent(counts: DataFrame) -> Counts:
         placed = counts.withColumn("place", F.row_number().over(by_count))
-        return [tuple(r) for r in placed.where(F.col("place") <= tokens_per_language).drop("place").collect()]
+        placed = placed.withColumn("best", F.min("place").over(Window.partitionBy("token")))
+        return [tuple(r) for r in placed.where(F.col("best") <= tokens_per_language).drop("place", "best").collect()]
 
     return LanguageModel(most_frequent(words), most_frequent(count_grams(words)))
 

@@ -49,6 +49,13 @@ def test_toxicity_of_unseen_documents(spark, corpus):
     assert (predicted[labels == 0] == 0).mean() > 0.98
 
 
+def test_kept_words_count_in_full_in_every_language(spark):
+    learned = documents(spark, [(1, "sol sol sol mar", "aa"), (2, "mar mar sol", "bb")])
+    model = language.fit(learned, F.lit(True), tokens_per_language=1)
+    shares = {word: np.exp(model.scores[row]).tolist() for word, row in model.words.items()}
+    assert shares == {b"sol": pytest.approx([3.1 / 4.2, 1.1 / 3.2]), b"mar": pytest.approx([1.1 / 4.2, 2.1 / 3.2])}
+
+
 def test_languages_of_odd_rows(spark):
     learned = documents(spark, [(i, "the cat and the dog", "en") for i in range(5)] + [(i + 9, "der hund und die katze", "de") for i in range(5)] + [(30, None, "en"), (31, "x", None)])
     model = language.fit(learned, F.lit(True))
