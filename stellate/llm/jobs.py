@@ -11,19 +11,34 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stellate.llm import decontaminate, exact_dedup, language, packing, quality, secret_scan, sharding, simhash, toxicity
+from stellate.llm import (
+    decontaminate,
+    exact_dedup,
+    filter_audit,
+    jaccard_join,
+    language,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_alignment,
+    toxicity,
+)
 from stellate.llm.text import id_remainder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out(modulus: int, remainder: int) -> Column:
@@ -106,3 +121,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 4,096 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_path())
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, per language."""
+    masks = filter_audit.failure_masks(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_audit.audit_filters(masks)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer align in every document."""
+    paths = tokenizer_path(name=BYTE_TOKENIZER), tokenizer_path(name=PIECE_TOKENIZER)
+    return token_alignment.align_tokenizers(read(spark, folder, "documents"), *paths)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(read(spark, folder, "documents"))
