@@ -10,13 +10,16 @@ again and looks the counts up.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -25,53 +28,83 @@ from stellate.llm.perfect_hash import PerfectHash
 from stellate.llm.text import written
 
 BLOCK_PAIRS = 8_000_000  # distinct pairs whose counts are looked up in one pass, some 100 MB
-CACHED_UNITS = 400_000  # aligned stretches of text that a task remembers
+CACHED_UNITS = 500_000  # aligned stretches of text that a task remembers
 CACHED_CHARACTERS = 1 << 25
+LONG_UNIT = 10_000  # characters
 # A space behind a visible character, unless it ends the text. Neither tokenizer
 # joins such a space to what stands before it, so both cut each unit on its own.
 _UNIT_EDGE = re.compile(r" (?<=\S )(?!\Z)")
+# How byte-level vocabularies cut a text before they merge bytes.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for their own byte, the other bytes for
-    the characters from U+0100 on, in order.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    found = [b""] * tokenizer.get_vocab_size(with_added_tokens=True)
-    for token, i in vocabulary.items():
-        found[i] = bytes(map(byte_of.__getitem__, token)) if all(c in byte_of for c in token) else token.encode()
-    return found
-
-
 def piece_tokens(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes of every id of a piece vocabulary with byte fallback."""
     names = map(pieces.id_to_piece, range(pieces.get_piece_size()))
     return [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
 
 
+class ByteTokens:
+    """A byte-level vocabulary file, encoded by the faster of two libraries."""
+
+    def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
+        # Printable Latin-1 characters stand for their own byte, the characters
+        # from U+0100 on for the other bytes, in order.
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        rest = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        in_order = [*byte_of, *merged]  # single bytes, then tokens in the order of their merges
+        self.bytes = [b""] * self.whole.get_vocab_size(with_added_tokens=True)
+        for token in in_order:
+            self.bytes[model["vocab"][token]] = bytes(map(byte_of.__getitem__, token))
+        ranks = {self.bytes[model["vocab"][token]]: rank for rank, token in enumerate(in_order)}
+        self.id_of = np.array([model["vocab"][token] for token in in_order], np.int64)
+        self.short = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, units: list[str]) -> np.ndarray:
+        """Ids of all units in turn, each behind a space."""
+        found = [np.empty(0, np.int64)]
+        for long, run in groupby(units, lambda u: len(u) > LONG_UNIT):
+            if long:  # very long runs of white space exhaust the faster library's stack
+                found += [np.array(self.whole.encode(f" {u}", add_special_tokens=False).ids, np.int64) for u in run]
+            else:
+                found.append(self.id_of[self.short.encode_ordinary(" " + " ".join(run))])
+        return np.concatenate(found)
+
+
+class Places(dict):
+    """The place of each unit, in the order in which they are first asked for."""
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = place = len(self)
+        self.new.append(unit)
+        return place
+
+
 class Aligner:
-    """Aligned units of text, each with its totals, its groups as text and its pairs of ids.
+    """Aligned units of text, each with its sizes, its pairs of ids and its groups as text.
 
     A pair (a, b) is the number ``b * size_a + a``.
     """
 
     def __init__(self, path_a: str, path_b: str):
-        self.tokenizer = Tokenizer.from_file(path_a)
-        self.tokenizer.encode_special_tokens = True
+        self.tokens_a = ByteTokens(path_a)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        self.bytes_a, self.bytes_b = byte_level_tokens(self.tokenizer), piece_tokens(self.pieces)
-        self.lengths_a = np.array([len(t) for t in self.bytes_a])
+        self.bytes_b = piece_tokens(self.pieces)
+        self.lengths_a = np.array([len(t) for t in self.tokens_a.bytes])
         self.lengths_b = np.array([len(t) for t in self.bytes_b])
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = Places()
+        self.place.new = []
         self.groups: list[str] = []
         self.characters = 0
         self.intact = np.empty(0, bool)  # whether both tokenizers keep the unit's bytes
@@ -80,61 +113,68 @@ class Aligner:
 
     @property
     def full(self) -> bool:
-        return len(self.groups) > CACHED_UNITS or self.characters > CACHED_CHARACTERS
+        return len(self.place) > CACHED_UNITS or self.characters > CACHED_CHARACTERS
 
-    def units(self, texts: list[str]) -> list[np.ndarray]:
+    def units(self, texts: list[str], with_groups: bool = True) -> list[np.ndarray]:
         """Each text's units, as places in this table, which takes up new ones."""
         cut = [_UNIT_EDGE.split(t) for t in texts]
-        new = list({u for units in cut for u in units if u not in self.place})
-        if new:
-            self._add(new)
-        return [np.fromiter(map(self.place.__getitem__, units), np.int64, len(units)) for units in cut]
+        found = [np.fromiter(map(self.place.__getitem__, units), np.int64, len(units)) for units in cut]
+        if self.place.new:
+            self._add(self.place.new, with_groups)
+            self.place.new = []
+        return found
 
-    def _add(self, units: list[str]) -> None:
-        self.place.update(zip(units, range(len(self.groups), len(self.groups) + len(units))))
+    def _add(self, units: list[str], with_groups: bool) -> None:
         self.characters += sum(map(len, units))
-        ids_a = [e.ids for e in self.tokenizer.encode_batch([f" {u}" for u in units], add_special_tokens=False)]
-        ids_b = self.pieces.encode(units, num_threads=1)
-        intact = np.zeros(len(units), bool)
-        for i, (unit, a, b) in enumerate(zip(units, ids_a, ids_b)):
-            text = f" {unit}".encode()
-            intact[i] = text == b"".join([self.bytes_a[t] for t in a]) == b"".join([self.bytes_b[t] for t in b])
-            if not intact[i]:
-                a.clear(), b.clear()
-        sizes = np.zeros((len(units), 4), np.int64)
-        sizes[:, 0], sizes[:, 1] = list(map(len, ids_a)), list(map(len, ids_b))
-        a, b = (np.array([t for ids in x for t in ids], np.int64) for x in (ids_a, ids_b))
-        # Intact units are equally long in both, so their tokens form two streams over the same bytes.
+        texts = [f" {u}".encode() for u in units]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        of_byte = np.repeat(np.arange(len(units)), lengths)
+        a, pieces = self.tokens_a.encode(units), self.pieces.encode(units, num_threads=1)
+        b = np.fromiter(chain.from_iterable(pieces), np.int64)
+        unit_a = of_byte[np.cumsum(self.lengths_a[a]) - 1]
+        unit_b = np.repeat(np.arange(len(units)), np.fromiter(map(len, pieces), np.int64, len(units)))
+        # Byte-level tokens keep every byte. Pieces do if they spell the same bytes.
+        intact = np.bincount(unit_b, self.lengths_b[b], len(units)) == lengths
+        spelled = b"".join(map(self.bytes_b.__getitem__, b[intact[unit_b]].tolist()))
+        comparable = intact[of_byte]
+        given = np.frombuffer(b"".join(texts), np.uint8)[comparable]
+        intact[of_byte[comparable][given != np.frombuffer(spelled, np.uint8)]] = False
+        a, unit_a, b = a[intact[unit_a]], unit_a[intact[unit_a]], b[intact[unit_b]]
+        # What is left are two streams of tokens over the same bytes.
         end_a, end_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         first = np.searchsorted(end_b, end_a - self.lengths_a[a], "right")
         links = np.searchsorted(end_b, end_a, "left") + 1 - first
-        unit_a = np.repeat(np.arange(len(units)), sizes[:, 0])
-        closes_a, closes_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
-        sizes[:, 2] = np.bincount(unit_a, closes_a, len(units))
-        sizes[:, 3] = np.bincount(unit_a, links, len(units))
+        closes_a = np.isin(end_a, end_b)
+        sizes = [np.bincount(unit_a, w, len(units)) for w in (None, closes_a, links)]
+        sizes.insert(1, np.bincount(unit_b[intact[unit_b]], minlength=len(units)))
         within = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
-        pairs = b[np.repeat(first, links) + within] * len(self.bytes_a) + np.repeat(a, links)
-        listed = [
-            "".join(f"{t}{';' if c else ','}" for t, c in zip(ids.tolist(), closes.tolist())).split(";")
-            for ids, closes in ((a, closes_a), (b, closes_b))
-        ]
-        groups = iter([f"{x}|{y}" for x, y in zip(*listed)])
-        self.groups += [";".join([next(groups) for _ in range(n)]) for n in sizes[:, 2].tolist()]
+        pairs = b[np.repeat(first, links) + within] * len(self.lengths_a) + np.repeat(a, links)
+        if with_groups:
+            listed = [_groups_as_text(a, closes_a), _groups_as_text(b, np.isin(end_b, end_a))]
+            groups = map("|".join, zip(*listed))
+            self.groups += [";".join(islice(groups, n)) for n in sizes[2].astype(int).tolist()]
         self.intact = np.concatenate([self.intact, intact])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.sizes = np.concatenate([self.sizes, np.stack(sizes, axis=1).astype(np.int64)])
         self.pairs = np.concatenate([self.pairs, pairs])
 
     def pair_counts(self, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs and how often they are linked, if each unit is used ``uses`` times."""
-        pairs, where = np.unique(self.pairs, return_inverse=True)
+        each = np.repeat(uses, self.sizes[:, 3])
+        pairs, where = np.unique(self.pairs[each > 0], return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
-        np.add.at(counts, where, np.repeat(uses, self.sizes[:, 3]))
-        return pairs[counts > 0], counts[counts > 0]
+        np.add.at(counts, where, each[each > 0])
+        return pairs, counts
+
+
+def _groups_as_text(ids: np.ndarray, closes: np.ndarray) -> list[str]:
+    """Comma-joined ids of each group; ``closes`` marks its last one."""
+    ends = np.where(closes, ";", ",").tolist()
+    return "".join(map("%d%s".__mod__, zip(ids.tolist(), ends))).split(";")[:-1]
 
 
 @lru_cache(maxsize=1)
-def _aligner(path_a: str, path_b: str) -> Aligner:
-    """One table for all tasks of a worker process."""
+def _aligner(path_a: str, path_b: str, purpose: str) -> Aligner:
+    """One table for all tasks of a worker process, which keeps what it has aligned."""
     return Aligner(path_a, path_b)
 
 
@@ -142,9 +182,8 @@ def linked_pairs(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """(pair, n): links of each pair of ids in column ``text``, summed within tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(path_a, path_b)
-        aligner.clear()
-        uses = np.zeros(0, np.int64)
+        aligner = _aligner(path_a, path_b, "count")
+        uses = np.zeros(len(aligner.place), np.int64)
 
         def summed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(x) for x in aligner.pair_counts(uses)], ["pair", "n"])
@@ -154,11 +193,11 @@ def linked_pairs(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 yield summed()
                 aligner.clear()
                 uses = uses[:0]
-            documents = aligner.units([t for t in part.column("text").to_pylist() if t])
-            uses = np.concatenate([uses, np.zeros(len(aligner.groups) - len(uses), np.int64)])
-            for units in documents:
-                if aligner.intact[units].all():
-                    np.add.at(uses, units, 1)
+            documents = aligner.units([t for t in part.column("text").to_pylist() if t], with_groups=False)
+            kept = [units for units in documents if aligner.intact[units].all()]
+            now = np.bincount(np.concatenate([uses[:0], *kept]), minlength=len(aligner.place))
+            now[: len(uses)] += uses
+            uses = now
         yield summed()
 
     return texts.select("text").mapInArrow(count, "pair long, n long")
@@ -219,17 +258,17 @@ def _alignment_totals(rows: DataFrame, table: PairCounts, path_a: str, path_b: s
     sent = rows.sparkSession.sparkContext.broadcast(table)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(path_a, path_b)
-        aligner.clear()
-        totals = np.zeros((0, len(_TOTALS)), np.int64)
+        aligner = _aligner(path_a, path_b, "measure")
+        totals, links = np.zeros((0, len(_TOTALS)), np.int64), 0
         for part in _parts(batches):
             if aligner.full:
                 aligner.clear()
-                totals = totals[:0]
-            known, links = len(totals), len(aligner.pairs)
+                totals, links = totals[:0], 0
             texts = [t or "" for t in part.column("text").to_pylist()]
             documents = aligner.units(texts)
+            known = len(totals)
             counts, best = sent.value.look_up(aligner.pairs[links:])
+            links = len(aligner.pairs)
             sizes = aligner.sizes[known:]
             unit = np.repeat(np.arange(len(sizes)), sizes[:, 3])
             new = np.zeros((len(sizes), 2), np.int64)
