@@ -82,9 +82,10 @@ def skew_join(
         .select(key, F.lit(True).alias("__hot"))
     )
     by_row = F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int")
+    spread = F.coalesce("__hot", F.col(key).isNull())  # rows without a key match nothing wherever they are
     salted_big = (
         big.join(hot, key, "left")
-        .withColumn("__bucket", F.when(F.col("__hot"), by_row).otherwise(F.lit(0)))
+        .withColumn("__bucket", F.when(spread, by_row).otherwise(F.lit(0)))
         .drop("__hot")
     )
     salted_small = (
@@ -104,17 +105,11 @@ def join_dimension(
     key: str,
     how: str = "inner",
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join.
-
-    ``sized_by`` is a stored frame at least as large as a computed ``dim``;
-    it is measured instead, so ``dim`` is computed once.
-    """
-    sized = dim if sized_by is None else sized_by
+    """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join."""
     if broadcast_rows is None or big.isStreaming:
         return big.join(bounded_broadcast(dim, broadcast_rows), key, how)
-    if fits_broadcast(sized, broadcast_rows):
+    if fits_broadcast(dim, broadcast_rows):
         return big.join(F.broadcast(dim), key, how)
     return skew_join(big, dim, key, how)
 
@@ -176,13 +171,11 @@ def department_locations(
     """The department -> location hop of the snowflake, joined once up front.
 
     With locations small enough to broadcast the hop is a map-side join.
-    Location keys are unique, so the result has no more rows than
-    ``dim_departments``, whose size stands for it in later checks.
+    Repeated departments and locations multiply, so the result can be much
+    larger than either; it is measured itself before it is broadcast.
     """
     deps = dim_departments.select("department_key", "location_key", *carry_departments)
     locs = dim_locations.select("location_key", *carry_locations)
-    if broadcast_rows is None or deps.isStreaming or locs.isStreaming:
-        return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
     return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
 
 
@@ -217,7 +210,7 @@ def build_fact(
     jobs = dim_jobs.select("job_key", *job_carry)
     places = department_locations(dim_departments, dim_locations, dep_carry, loc_carry, broadcast_rows)
     with_jobs = join_dimension(employees, jobs, "job_key", "inner", broadcast_rows)
-    joined = join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows, dim_departments)
+    joined = join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)
     out = []
     for c in columns:
         if c == "fact_key":
@@ -264,7 +257,7 @@ def star_partials(
         broadcast_rows is not None
         and not employees.isStreaming
         and fits_broadcast(jobs, broadcast_rows)
-        and fits_broadcast(dim_departments, broadcast_rows)
+        and fits_broadcast(places, broadcast_rows)
     )
     groups = [F.col(g) if isinstance(g, str) else g for g in employee_groups]
     if small:
@@ -283,4 +276,4 @@ def star_partials(
         F.sum(F.col("salary").cast("decimal(38,2)")).alias("s"),
     )
     with_jobs = join_dimension(partial, jobs, "job_key", "inner", broadcast_rows)
-    return join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows, dim_departments)
+    return join_dimension(with_jobs, places, "department_key", "inner", broadcast_rows)

@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.operators import conform, report, star
 from stellate.session import new_workdir, use_adaptive_execution
 from stellate.sinks.files import write_parquet
+from stellate.sinks.versioned import KeyedTable, VersionedTables
 from stellate.sources.tables import parquet_table
-from stellate.streaming.feed import FEED_FIELDS, FEED_HINTS, typed_value
-
-
-def last_records(feed: DataFrame, *keys: str) -> DataFrame:
-    """The last feed record of each combination of ``keys``, with its fields typed by the feed's hints.
-
-    Later arrivals win, then the greater file name, then the later position.
-    The maximum is taken in every task first, so no key's records are gathered.
-    """
-    typed = F.struct(
-        "arrived_at", *(typed_value(F.col(c).cast("string"), FEED_HINTS[c]).alias(c) for c in FEED_FIELDS)
-    )
-    order = F.struct("arrived_at", "source_file", "record_no")
-    known = feed.where(F.col("employee_id").isNotNull())
-    return known.groupBy(*keys).agg(F.max_by(typed, order).alias("last")).select("last.*")
+from stellate.streaming.feed import FEED_FIELDS, latest_records
 
 
 def employee_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,47 +22,58 @@ def employee_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     use_adaptive_execution(spark)
     employees = parquet_table(spark, source_dir, "employees").select(*FEED_FIELDS)
-    latest = last_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id").select(*FEED_FIELDS)
+    latest = latest_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id").select(*FEED_FIELDS)
     kept = employees.join(latest.select("employee_id"), "employee_id", "left_anti").select(*FEED_FIELDS)
     path = write_parquet(kept.unionByName(latest), f"{new_workdir(spark, 'employee-merge')}/employees")
     return spark.read.parquet(path)
 
 
-def fact_incremental_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Carry the feed into the written employee fact; the fact rows that this added and removed.
+def fact_rows(employees: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The narrow fact of source employee rows."""
+    keys = [F.col(f"{c}_id").alias(f"{c}_key") for c in ("employee", "job", "department")]
+    rows = employees.select(*keys, "hire_date", "salary")
+    return star.build_fact(rows, dims["dim_jobs"], dims["dim_departments"], dims["dim_locations"])
 
-    Only employees in the feed are built anew and compared, so the work grows
-    with the feed, not with the fact.
-    """
-    use_adaptive_execution(spark)
-    folder = new_workdir(spark, "fact-update")
-    saved = lambda df, name: spark.read.schema(df.schema).parquet(write_parquet(df, f"{folder}/{name}"))
-    dims = conform.conform_all(
-        {n: parquet_table(spark, source_dir, n) for n in ("jobs", "departments", "locations")},
-        (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL),
-    )
 
-    def fact(employees: DataFrame) -> DataFrame:
-        keys = [F.col(f"{c}_id").alias(f"{c}_key") for c in ("employee", "job", "department")]
-        rows = employees.select(*keys, "hire_date", "salary")
-        return star.build_fact(rows, dims["dim_jobs"], dims["dim_departments"], dims["dim_locations"])
+def update_fact(fact: KeyedTable, latest: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Carry the employees ``latest`` into the written fact; the fact rows that this added and removed.
 
-    before = saved(fact(parquet_table(spark, source_dir, "employees")), "before")
-    latest = saved(last_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id"), "latest")
-    fresh = saved(fact(latest), "fresh")
+    Only their fact rows are built and compared, and only the parts of the fact
+    that hold changed employees are rewritten. Carrying the same employees in
+    again changes nothing.
+    """
+    tables = fact.tables
+    saved = lambda df, name: df.sparkSession.read.schema(df.schema).parquet(write_parquet(df, tables.new_folder(name)))
+    latest = saved(latest, "latest")
+    fresh = saved(fact_rows(latest, dims), "fresh")
     updated = latest.select(F.col("employee_id").alias("employee_key"))
-    stale = before.join(updated, "employee_key", "left_semi").select(*before.columns)
+    stale = saved(fact.read(updated).join(updated, "employee_key", "left_semi").select(*fresh.columns), "stale")
     added = fresh.exceptAll(stale).select(F.lit("added").alias("change"), "*")
     changes = saved(added.unionByName(stale.exceptAll(fresh).select(F.lit("removed").alias("change"), "*")), "changes")
-    untouched = before.join(updated, "employee_key", "left_anti").select(*before.columns)
-    write_parquet(untouched.unionByName(fresh), f"{folder}/after")
+    changed = changes.select("employee_key").distinct()
+    if not changed.isEmpty():
+        tables.commit(fact.write(fresh.join(changed, "employee_key", "left_semi"), changed))
     return changes
 
 
+def fact_incremental_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the employee fact, carry the feed into it and report what that added and removed."""
+    use_adaptive_execution(spark)
+    dims = conform.conform_all(
+        {n: parquet_table(spark, source_dir, n) for n in ("jobs", "departments", "locations")},
+        (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL),
+    )
+    before = fact_rows(parquet_table(spark, source_dir, "employees"), dims)
+    tables = VersionedTables(spark, new_workdir(spark, "fact-update"))
+    fact = KeyedTable(tables, "fact", "employee_key", before.schema)
+    tables.commit(fact.write(before))
+    return update_fact(fact, latest_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id"), dims)
+
+
 def employee_history_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of an employee that the feed delivered, with the period in which it held."""
     use_adaptive_execution(spark)
-    records = last_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id", "arrived_at")
+    records = latest_records(parquet_table(spark, source_dir, "employee_feed"), "employee_id", "arrived_at")
     in_order = Window.partitionBy("employee_id").orderBy("arrived_at")
     content = F.struct(*FEED_FIELDS[1:])
     opened = records.withColumn("before", F.lag(content).over(in_order)).where(~F.col("before").eqNullSafe(content))

@@ -195,6 +195,34 @@ def region_salary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.order_by_measure(out, "average_salary", ["region_name"])
 
 
+ROLLUP_LEVELS = ("department", "country", "region", "total")
+
+
+def salary_rollup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows and mean salary per department name within country and region, with all subtotals.
+
+    Totals per department are summed once and then added up along the levels, so
+    every mean is that of its group's salaries. A country without a name is a
+    group of its own; ``level`` tells it from a subtotal.
+    """
+    partials = _partials(spark, source_dir, departments=("department_name",), locations=("country_key",))
+    totals = partials.groupBy("country_key", "department_name").agg(*(F.sum(c).alias(c) for c in ("rows", "n", "s")))
+    countries = parquet_table(spark, source_dir, "countries").withColumnRenamed("country_id", "country_key")
+    placed = totals.join(countries, "country_key").join(parquet_table(spark, source_dir, "regions"), "region_id")
+    names = ["region_name", "country_name", "department_name"]
+    level = F.element_at(F.array(*map(F.lit, ROLLUP_LEVELS)), F.bit_count(F.grouping_id()) + 1)
+    return (
+        placed.rollup(*names)
+        .agg(
+            level.alias("level"),
+            F.sum("rows").alias("fact_rows"),
+            report.mean_from_totals(F.sum("s"), F.sum("n")).alias("average_salary"),
+        )
+        .where("fact_rows > 0")
+        .select("level", *names, "fact_rows", "average_salary")
+    )
+
+
 def ordered_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """First ``n`` employees by id (NULL last), then email, then salary (NULL last)."""
     employees = parquet_table(spark, source_dir, "employees")
@@ -252,6 +280,19 @@ JOIN regions r ON c.region_id = r.region_id
 GROUP BY r.region_name ORDER BY average_salary DESC NULLS LAST
 """
 )
+SALARY_ROLLUP_REPORT_SQL = (
+    """
+SELECT CASE grouping_id(r.region_name, c.country_name, d.department_name)
+         WHEN 0 THEN 'department' WHEN 1 THEN 'country' WHEN 3 THEN 'region' ELSE 'total' END AS level,
+       r.region_name, c.country_name, d.department_name, count(*) AS fact_rows,
+       CAST(round(avg(e.salary), 6) AS DOUBLE) AS average_salary
+"""
+    + _FACT_FROM
+    + """
+JOIN countries c ON l.country_id = c.country_id JOIN regions r ON c.region_id = r.region_id
+GROUP BY ROLLUP (r.region_name, c.country_name, d.department_name) HAVING count(*) > 0
+"""
+)
 ORDERED_PREVIEW_SQL = """
 SELECT * FROM employees
 ORDER BY employee_id ASC NULLS LAST, email ASC, salary ASC NULLS LAST

@@ -14,7 +14,7 @@ its own checkpoint.  Gold stays a batch query over silver.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from stellate.streaming.schema_store import next_run, resolve_stream_schema
 
 # File streams skip files much older than the newest unless told otherwise.
 NO_FILE_TOO_OLD = "36500d"
+# A backlog is taken in batches of this size, each committed on its own.
+BATCH_FILES = 50_000  # landed files
+BATCH_BYTES = 64 << 30  # of a table's files
 LINEAGE_COLUMNS = ("ingested_at", "source_file")
 
 
@@ -38,32 +41,34 @@ def text_schema(schema: T.StructType) -> T.StructType:
 
 def table_stream(spark: SparkSession, schema: str | T.StructType, path: str) -> DataFrame:
     """Stream the rows appended to the Parquet table at ``path``, however old its files are."""
-    return spark.readStream.schema(schema).option("maxFileAge", NO_FILE_TOO_OLD).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_FILE_TOO_OLD)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
-def whole_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def whole_file_stream(spark: SparkSession, landing: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """Stream each newly landed file as one row holding its whole text."""
-    reader = (
+    return (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", NO_FILE_TOO_OLD)
+        .option("maxFilesPerTrigger", batch_files)
+        .load(landing)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing)
 
 
 TEXT_COLUMNS = "source_file STRING, value STRING, run INT"
 
 
-def store_texts(spark: SparkSession, landing: str, texts: str, checkpoint: str, run: int) -> None:
+def store_texts(
+    spark: SparkSession, landing: str, texts: str, checkpoint: str, run: int, batch_files: int = BATCH_FILES
+) -> None:
     """Append every newly landed file to the table ``texts``: its location, whole text and the run that took it.
 
     All later steps read this table, so schema inference, bronze and the
     quarantine see exactly the same files, whatever their modification times.
     """
-    files = whole_file_stream(spark, landing).select(
+    files = whole_file_stream(spark, landing, batch_files).select(
         F.col("_metadata.file_path").alias("source_file"), "value", F.lit(run).alias("run")
     )
     run_available(files, texts, checkpoint)
@@ -197,6 +202,15 @@ def run_available(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return q
 
 
+def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every batch of what is available now to ``apply`` with its number, then stop.
+
+    After a failure a batch comes again under the same number.
+    """
+    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
 def silver_stream(
     bronze: DataFrame,
     dim_jobs: DataFrame,

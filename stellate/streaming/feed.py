@@ -41,6 +41,9 @@ FEED_HINTS: dict[str, str] = {
     "department_id": "BIGINT",
 }
 
+# Later arrivals win, then the greater file name, then the later position.
+ARRIVAL = {"arrived_at": "TIMESTAMP", "source_file": "STRING", "record_no": "INT"}
+
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -83,3 +86,14 @@ def type_by_hints(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def as_text(df: DataFrame, columns) -> DataFrame:
     """Turn typed columns into the text their JSON form would carry."""
     return df.select(*[F.col(c).cast("string").alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def latest_records(feed: DataFrame, *keys: str) -> DataFrame:
+    """The last feed record of each combination of ``keys``: its typed fields and its place in the feed.
+
+    The maximum is taken in every task first, so no key's records are gathered.
+    Records without an employee id are left out.
+    """
+    typed = F.struct(*(typed_value(F.col(c).cast("string"), FEED_HINTS[c]).alias(c) for c in FEED_FIELDS), *ARRIVAL)
+    known = feed.where(F.col("employee_id").isNotNull())
+    return known.groupBy(*keys).agg(F.max_by(typed, F.struct(*ARRIVAL)).alias("last")).select("last.*")

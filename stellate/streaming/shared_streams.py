@@ -79,3 +79,26 @@ def run_event_enrich(spark: SparkSession, bronze: str, enriched: str, checkpoint
     schema = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE"
     stream = table_stream(spark, schema, bronze)
     run_available(event_enrich_stream(stream, customer), enriched, checkpoint)
+
+
+# How far a stream of events may lag behind the other before its rows count as lost.
+EVENT_LAG = "1 day"
+
+
+def purchase_clicks(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each purchase with every click of the same user in the 24 hours up to it; both sides are streams.
+
+    Both take columns ``event_id``, ``user_id`` and ``ts``. Whichever stream is
+    ahead waits for the other: rows are kept until both have passed the time in
+    which a partner could come.
+    """
+    # Event times as instants, free of any time zone's clock changes.
+    at = F.timestamp_micros(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', ts)"))
+    bought = purchases.select(
+        F.col("event_id").alias("purchase_id"), "user_id", F.col("ts").alias("purchased_at"), at.alias("bought")
+    ).withWatermark("bought", EVENT_LAG)
+    clicked = clicks.select(
+        F.col("event_id").alias("click_id"), F.col("user_id").alias("clicker"), F.col("ts").alias("clicked_at"), at.alias("clicked")
+    ).withWatermark("clicked", EVENT_LAG)
+    day_before = F.expr("clicker = user_id AND clicked <= bought AND clicked >= bought - INTERVAL 24 HOURS")
+    return bought.join(clicked, day_before).select("purchase_id", "click_id", "user_id", "purchased_at", "clicked_at")

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from stellate.streaming import pipeline
+from stellate.streaming import bronze, pipeline
 
 DAY = 86_400
 
@@ -83,3 +83,13 @@ def test_late_departments_are_backfilled_once(spark, tmp_path):
         rows = pipeline.read_silver(spark, paths, backfilled=True).collect()
         found = sorted((r.department_key, r.employee_key or 0, r.backfilled) for r in rows)
         assert found == [(7, 1, False), *[(8, 0, True)] * 2, *[(8, 2, True)] * 4]
+
+
+def test_a_backlog_is_stored_in_batches(spark, tmp_path):
+    os.makedirs(f"{tmp_path}/landing")
+    for i in range(5):
+        with open(f"{tmp_path}/landing/{i}.json", "w") as out:
+            out.write(f'[{{"employee_id": {i}}}]')
+    bronze.store_texts(spark, f"{tmp_path}/landing", f"{tmp_path}/texts", f"{tmp_path}/log", run=1, batch_files=2)
+    assert len(os.listdir(f"{tmp_path}/log/commits")) >= 2 * 3  # each commit with its checksum file
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == 5

@@ -8,9 +8,12 @@ import pytest
 from sql_rows import assert_same_rows, duck_rows
 
 from stellate.functions import dates
+from stellate.operators import conform
 from stellate.plans import calendar, history, order_roles, staff, warehouse
 from stellate.sinks import files as file_sinks
-from stellate.sources import documents, files
+from stellate.sinks import versioned
+from stellate.sources import documents, files, tables
+from stellate.streaming import feed
 
 CASES = [
     (history.employee_feed_merge, history.EMPLOYEE_FEED_MERGE_SQL),
@@ -84,3 +87,21 @@ def test_a_cut_off_array_file_is_an_error(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"k": 1}, {"k"')  # made up for the test
     with pytest.raises(Exception, match="not a whole JSON text"):
         files.json_array_scan(spark, str(tmp_path), "k long").collect()
+
+
+def test_a_written_fact_is_updated_in_place(spark, sf001, tmp_path):
+    source = {n: tables.parquet_table(spark, sf001, n) for n in ("jobs", "departments", "locations", "employees", "employee_feed")}
+    dims = conform.conform_all(source, (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL))
+    before = history.fact_rows(source["employees"], dims)
+    log = versioned.VersionedTables(spark, str(tmp_path))
+    fact = versioned.KeyedTable(log, "fact", "employee_key", before.schema, buckets=8)
+    log.commit(fact.write(before))
+    latest = feed.latest_records(source["employee_feed"], "employee_id").select(*feed.FEED_FIELDS)
+    assert history.update_fact(fact, latest, dims).count() > 0
+    merged = source["employees"].join(latest, "employee_id", "left_anti").select(*latest.columns).unionByName(latest)
+    assert_same_rows(fact.read().collect(), history.fact_rows(merged, dims).collect())
+    folders = log.folders()
+    assert history.update_fact(fact, latest, dims).count() == 0 and log.folders() == folders
+    one = latest.orderBy("employee_id").limit(1)
+    history.update_fact(fact, one.withColumn("salary", one.salary + 1), dims)
+    assert sum(folders[part] != folder for part, folder in log.folders().items()) <= 1

@@ -18,6 +18,7 @@ CASES = [
     (jobs.fact_narrow, jobs.FACT_NARROW_SQL),
     (jobs.fact_wide, jobs.FACT_WIDE_SQL),
     (jobs.department_salary_report, jobs.DEPARTMENT_SALARY_REPORT_SQL),
+    (jobs.salary_rollup_report, jobs.SALARY_ROLLUP_REPORT_SQL),
     (jobs.department_report_nocase, jobs.DEPARTMENT_REPORT_NOCASE_SQL),
     (jobs.job_salary_report, jobs.JOB_SALARY_REPORT_SQL),
     (jobs.location_salary_report, jobs.LOCATION_SALARY_REPORT_SQL),
@@ -121,3 +122,22 @@ def test_partials_keep_employee_groups_on_both_plans(spark, sf001):
         results.append({r.hire_year: r.rows for r in totals.groupBy("hire_year").agg(F.sum("rows").alias("rows")).collect()})
     want = {r[0]: r[1] for r in duck_rows(sf001, "SELECT year(e.hire_date), count(*)" + jobs._FACT_FROM + "GROUP BY 1")}
     assert results[0] == want and results[1] == want
+
+
+def test_repeated_locations_are_not_broadcast_as_if_they_were_few(spark):
+    from stellate.operators import star
+
+    employees = spark.createDataFrame([(1, 1, 7, 10), (2, 1, 8, 20)], "employee_key int, job_key int, department_key int, salary int")
+    dim_jobs = spark.createDataFrame([(1,)], "job_key int")
+    departments = spark.createDataFrame([(7, 5), (8, 5)], "department_key int, location_key int")
+    locations = spark.createDataFrame([(5,)] * 80, "location_key int")
+    columns = ["employee_key", "location_key"]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Departments and locations fit by themselves, the 160 rows of both together don't.
+        fact = star.build_fact(employees, dim_jobs, departments, locations, columns, broadcast_rows=100)
+        assert "SortMergeJoin [department_key" in physical_plan(fact)
+        assert sorted(map(tuple, fact.collect())) == [(1, 5)] * 80 + [(2, 5)] * 80
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
