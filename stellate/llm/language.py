@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stellate.llm.text import LETTER_BYTES, hashed_share, utf8, written
 
@@ -52,29 +53,31 @@ def count_grams(words: DataFrame) -> DataFrame:
     return cut.groupBy("lang", F.substring("w", F.col("start"), F.col("size")).alias("token")).agg(F.sum("n").alias("n"))
 
 
-Counts = list[tuple[str, str, int]]
+class LanguageModel:
+    """Log frequencies per language of known words and character n-grams.
 
+    ``words`` and ``grams`` have a column ``token``, then one of counts for each
+    language. Tokens stay in compact columns until a task looks them up.
+    """
 
-class LanguageModel:
-    """Log frequencies per language of known words and character n-grams."""
-
-    def __init__(self, words: Counts, grams: Counts):
-        self.languages = sorted({c[0] for c in words})
-        self.scores = np.zeros((0, len(self.languages)), np.float32)
-        self.words = {t.encode(): row for t, row in self._add(words).items()}
-        self.grams = self._add(grams)
-
-    def _add(self, counts: Counts) -> dict[str, int]:
-        """Append the log frequencies of these tokens and return their rows."""
-        rows: dict[str, int] = {}
-        for _, token, _ in counts:
-            rows.setdefault(token, len(self.scores) + len(rows))
-        table = np.full((len(rows), len(self.languages)), SMOOTHING)
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        for lang, token, n in counts:
-            table[rows[token] - len(self.scores), column[lang]] += n
-        self.scores = np.vstack([self.scores, np.log(table / table.sum(axis=0))]).astype(np.float32)
-        return rows
+    def __init__(self, languages: list[str], words: pa.Table, grams: pa.Table):
+        self.languages = languages
+        self.tokens = [t["token"].combine_chunks() for t in (words, grams)]
+        self.scores = np.vstack([self._frequencies(t) for t in (words, grams)])
+
+    def _frequencies(self, counts: pa.Table) -> np.ndarray:
+        table = np.full((len(counts), len(self.languages)), SMOOTHING, np.float32)
+        for i in range(len(self.languages)):
+            table[:, i] += counts.column(i + 1).to_numpy()
+        return np.log(table / table.sum(axis=0, dtype=np.float64)).astype(np.float32)
+
+    @cached_property
+    def words(self) -> dict[bytes, int]:
+        return {t: row for row, t in enumerate(self.tokens[0].cast(pa.binary()).to_pylist())}
+
+    @cached_property
+    def grams(self) -> dict[str, int]:
+        return {t: row for row, t in enumerate(self.tokens[1].to_pylist(), len(self.tokens[0]))}
 
     def back_off(self, words: list[bytes]) -> np.ndarray:
         """Scores of words that training never showed; zero if not even a character is known."""
@@ -123,20 +126,20 @@ def fit(
     docs: DataFrame,
     trainable: Column,
     docs_per_language: int = 1000,
-    tokens_per_language: int = 60_000,
     id_col: str = "doc_id",
 ) -> LanguageModel:
     """Learn from the ``trainable`` rows with a language and a text.
 
     About ``docs_per_language`` documents a language are read, drawn by a hash
-    of their id. A word or n-gram is kept if it is among the
-    ``tokens_per_language`` most frequent ones of any language, which bounds the
-    model at any corpus size, and then counts in full in every language.
+    of their id, which bounds the model at any corpus size. All their words and
+    n-grams are kept, with their counts in every language.
     """
     usable = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not found:
-        return LanguageModel([], [])
+    languages = sorted(found)
+    if not languages:
+        nothing = pa.table({"token": pa.array([], pa.string())})
+        return LanguageModel([], nothing, nothing)
     drawn = F.lit(False)
     for lang, n in found.items():
         drawn |= (F.col("lang") == lang) & hashed_share(F.col(id_col), min(1.0, docs_per_language / n))
@@ -148,14 +151,13 @@ def fit(
         .agg(F.sum("n").alias("n"))
     )
     words = written(words, "language-words")
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "token")
 
-    def most_frequent(counts: DataFrame) -> Counts:
-        placed = counts.withColumn("place", F.row_number().over(by_count))
-        placed = placed.withColumn("best", F.min("place").over(Window.partitionBy("token")))
-        return [tuple(r) for r in placed.where(F.col("best") <= tokens_per_language).drop("place", "best").collect()]
+    def by_language(counts: DataFrame) -> pa.Table:
+        """A row per token, so that it reaches the driver once."""
+        columns = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(str(i)) for i, lang in enumerate(languages)]
+        return counts.groupBy("token").agg(*columns).toArrow()
 
-    return LanguageModel(most_frequent(words), most_frequent(count_grams(words)))
+    return LanguageModel(languages, by_language(words), by_language(count_grams(words)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> DataFrame:

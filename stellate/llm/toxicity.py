@@ -23,7 +23,6 @@ from stellate.llm.calibration import fit_isotonic
 from stellate.llm.text import WORD_BYTES, labelled_texts, utf8, written
 
 STEM_BYTES = 6  # a word's stem is its beginning
-LEXICON_STEMS = 300  # most telling stems kept
 LEAST_TEXTS = 4  # toxic texts that must hold a lexicon stem
 LEAST_Z = 4.0  # standard errors by which its log odds exceed zero
 NEAR = 4  # words between a lexicon stem and a pronoun that count as close
@@ -67,8 +66,6 @@ def learn_lexicon(sample: DataFrame) -> dict[bytes, float]:
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("odds", odds)
         .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("odds") >= LEAST_Z * error))
-        .orderBy(F.desc(F.col("odds") / error), "stem")
-        .limit(LEXICON_STEMS)
     )
     return {bytes(r["stem"]): r["odds"] for r in kept.collect()}
 
