@@ -240,10 +240,13 @@ def _in_characters(text: bytes, spans: list[tuple]) -> list[tuple]:
 def scan(text: bytes) -> tuple[list[tuple], list[tuple]]:
     """Base spans, and (start, end, length class, p-value bin) of possible random strings elsewhere."""
     base = base_spans(text)
-    tested = []
+    tested, next_, covered = [], 0, 0
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if any(s < end and start < e for s, e, _ in base):
+        while next_ < len(base) and base[next_][0] < end:  # both lists are in order of their starts
+            covered = max(covered, base[next_][1])
+            next_ += 1
+        if covered > start:
             continue
         p = ordinary_p(m[0])
         if p is not None:
