@@ -240,17 +240,18 @@ def _cut_in_rounds(docs: DataFrame, benchmark: DataFrame, window: int, block_byt
     together. Only texts that were cut go into the next round.
     """
     cut_texts = F.arrow_udf(_cut_texts, "string")
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
-    texts, rounds = rows.select("_row", "text"), []
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-rows")
+    texts, rounds = rows.select("key", "row.text"), []
     while True:
-        found = find_passages(texts, benchmark, window, "_row", block_bytes).where(F.size("spans") > 0)
-        cut = texts.join(found.select("_row", "spans"), "_row").select("_row", cut_texts("text", "spans").alias("text"))
+        found = find_passages(texts, benchmark, window, "key", block_bytes).where(F.size("spans") > 0)
+        cut = texts.join(found.select("key", "spans"), "key").select("key", cut_texts("text", "spans").alias("text"))
         texts = written(cut, "cut-texts")
         if texts.isEmpty():
             break
-        rounds.append(texts.select("_row", F.col("text").alias("_text"), F.lit(len(rounds)).alias("_round")))
+        rounds.append(texts.select("key", "text", F.lit(len(rounds)).alias("round")))
     if not rounds:
-        return rows.drop("_row")
-    latest = reduce(DataFrame.unionByName, rounds).groupBy("_row").agg(F.max_by("_text", "_round").alias("_text"), F.max("_round").alias("_round"))
-    joined = rows.join(latest, "_row", "left").where(F.col("_round").isNull() | F.col("_text").isNotNull())
-    return joined.withColumn("text", F.coalesce("_text", "text")).select(docs.columns)
+        return rows.select("row.*")
+    latest = reduce(DataFrame.unionByName, rounds).groupBy("key").agg(F.max_by("text", "round").alias("text"), F.max("round").alias("round"))
+    joined = rows.join(latest, "key", "left").where(F.col("round").isNull() | F.col("text").isNotNull())
+    text = F.coalesce("text", "row.text").alias("text")
+    return joined.select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
