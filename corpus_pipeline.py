@@ -16,50 +16,57 @@ LEAST_QUALITY = 0.5
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the folder's labels."""
+    """Documents that the quality classifier accepts; it learns from the folder's labels.
+
+    Null and empty texts are scored like any other and usually go.
+    """
     labels = jobs.read(spark, folder, "labels")
     score = quality.quality_score(quality.fit(docs, labels, F.lit(True)))
     return docs.where(score("text") >= LEAST_QUALITY)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a key ``_row`` of its own for every row.
+    """Every document as one column ``row``, stored beside a ``key`` of its own and its text.
 
     Keys are ordered by document id, missing ids last, then by ``place``, which
-    tells apart rows that share an id or have none.
+    tells apart rows that share an id or have none. Within ``row`` the columns of
+    documents can have any names.
     """
     key = F.struct(
         F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("place")
     )
-    return written(docs.withColumn("_row", key), "keyed-rows")
+    return written(docs.select(F.struct("*").alias("row"), key.alias("key")), "keyed-rows")
 
 
 def keep_firsts(rows: DataFrame, groups: DataFrame, first: str) -> DataFrame:
-    """``rows`` without those whose group in ``groups`` names another row as its ``first``."""
-    dropped = groups.where(F.col(f"{first}.place") != F.col("_row.place")).select(F.col("_row.place").alias("_place"))
-    return rows.join(dropped, F.col("_row.place") == F.col("_place"), "left_anti").drop("_row")
+    """The documents of ``rows`` without those whose group in ``groups`` names another row as its ``first``."""
+    dropped = groups.where(F.col(f"{first}.place") != F.col("key.place")).select(F.col("key.place").alias("dropped"))
+    return rows.join(dropped, F.col("key.place") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each text: the one with the smallest id."""
+    """One row of each text: the one with the smallest id. Null texts count as empty."""
     rows = with_row_keys(docs)
-    return keep_firsts(rows, exact_dedup.group_duplicates(rows, "_row"), "keep_id")
+    return keep_firsts(rows, exact_dedup.group_duplicates(rows.select("key", "row.text"), "key"), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each near-duplicate component: the one with the smallest id."""
+    """One row of each near-duplicate component: the one with the smallest id. Null texts count as empty."""
     rows = with_row_keys(docs)
-    return keep_firsts(rows, simhash.near_duplicates(rows, id_col="_row"), "component_id")
+    return keep_firsts(rows, simhash.near_duplicates(rows.select("key", "row.text"), id_col="key"), "component_id")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the benchmark passages they held; ``n_chars`` follows the new text."""
+    """Documents without the benchmark passages they held; ``n_chars`` follows the new text.
+
+    A document of which no word remains goes; null and empty texts stay.
+    """
     clean = decontaminate.remove_passages(docs, jobs.read(spark, folder, "benchmark"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents in sequences of at most 4,096 tokens."""
+    """Pieces of the documents in sequences of at most 4,096 tokens; a null text is empty, one closing token."""
     return packing.pack(docs, jobs.tokenizer_path())
 
 
