@@ -49,9 +49,9 @@ def test_toxicity_of_unseen_documents(spark, corpus):
     assert (predicted[labels == 0] == 0).mean() > 0.98
 
 
-def test_kept_words_count_in_full_in_every_language(spark):
+def test_every_word_counts_in_full_in_every_language(spark):
     learned = documents(spark, [(1, "sol sol sol mar", "aa"), (2, "mar mar sol", "bb")])
-    model = language.fit(learned, F.lit(True), tokens_per_language=1)
+    model = language.fit(learned, F.lit(True))
     shares = {word: np.exp(model.scores[row]).tolist() for word, row in model.words.items()}
     assert shares == {b"sol": pytest.approx([3.1 / 4.2, 1.1 / 3.2]), b"mar": pytest.approx([1.1 / 4.2, 2.1 / 3.2])}
 
@@ -87,3 +87,10 @@ def test_scores_of_odd_rows(spark):
     assert np.mean([(r["found"] >= 0.5) == bool(i % 2) for r, (i, _) in zip(rows, texts)]) > 0.97
     toxic = toxicity.score_toxicity(docs, toxicity.fit(docs, labels, F.lit(True)))
     assert toxic.count() == len(rows) and toxic.where("score between 0 and 1").count() == len(rows)
+
+
+def test_no_learned_word_is_dropped(spark):
+    long = " ".join(f"{a}{b}{c}x" for a in "bcdfghjklm" for b in "aeiou" for c in "npqrstvwxz" * 140)
+    words = [w + s for w in set(long.split()) for s in ("", *(a + b for a in "aeiou" for b in "bcdfghjklmnpqrstvwxz"))]
+    model = language.fit(documents(spark, [(1, " ".join(words), "aa"), (2, "mar", "bb")]), F.lit(True))
+    assert len(model.words) == len(set(words)) + 1 > 50_000

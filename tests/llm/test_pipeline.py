@@ -6,7 +6,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.llm import jobs
+from stellate.llm import decontaminate, jobs
 
 
 def test_stages_keep_clean_documents_and_columns(spark, sf01):
@@ -46,3 +46,42 @@ def test_copies_are_dropped_row_by_row(spark, stage):
     kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     expected = [rows[0], rows[3], rows[5], rows[7]]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
+CLASHING = "doc_id long, text string, n_chars int, `key` int, `row` string, place int, `round` int, dropped boolean, `a.b` string"
+
+
+def clashing_documents(spark, texts):
+    """Documents whose further columns are named like those that stages add for themselves."""
+    return spark.createDataFrame([(i, t, 0, 1, "r", 2, 3, True, "x") for i, t in texts], CLASHING)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_columns_of_any_name_stay(spark, stage):
+    docs = clashing_documents(spark, [(1, "red green"), (2, "red green"), (3, None)])
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.key, r.row, r["a.b"]) for r in kept.collect()) == [(1, 1, "r", "x"), (3, 1, "r", "x")]
+
+
+def test_columns_of_any_name_pass_a_benchmark_of_several_blocks(spark):
+    phrase = " ".join(f"word{i}" for i in range(12))
+    docs = clashing_documents(spark, [(1, f"before {phrase} after"), (2, None), (3, "clean")])
+    items = spark.createDataFrame([("x", phrase), ("y", phrase.upper() + " more")], "item_id string, text string")
+    clean = decontaminate.remove_passages(docs, items, block_bytes=20)
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.row) for r in clean.collect()) == [(1, "before\nafter", "r"), (2, None, "r"), (3, "clean", "r")]
+
+
+def test_whole_run_with_null_texts_and_with_empty_tables(spark, sf001, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = jobs.read(spark, sf001, name)
+        table.limit(0).write.parquet(f"{tmp_path}/empty/{name}.parquet")
+        if name == "documents":
+            nulls = table.limit(3).withColumn("text", F.lit(None).cast("string"))
+            table = table.unionByName(nulls.withColumn("doc_id", -F.col("doc_id") - 1))
+        table.write.parquet(f"{tmp_path}/full/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    documents = jobs.read(spark, sf001, "documents").count()
+    assert 0.5 * documents < pieces.select("doc_id").distinct().count() < documents
