@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stellate.llm import dense_counts
 from stellate.llm.components import component_roots
@@ -23,7 +23,8 @@ from stellate.llm.text import LOWER_ASCII, utf8, written
 
 BUCKET_BITS = 20  # of a shingle's hash, for the table that tells rare from frequent
 GROUP_SHINGLES = 1_000_000  # in a group's members, some 8 MB
-COMPARED_AT_ONCE = 1 << 22  # counters and shared shingles held while a group is open
+BROADCAST_VISITS = 500_000  # some 40 MB; beyond it the texts of sets to compare are shuffled
+COMPARED_AT_ONCE = 1 << 20  # counters and shared shingles held while a group is open
 CACHED_WORDS = 500_000
 _LOW = np.uint64(64 - BUCKET_BITS)
 
@@ -99,10 +100,16 @@ def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
+def _listed_in_common(size: int, percent: int) -> int:
+    """How many of their listed shingles two partners share, if the smaller has ``size``."""
+    return -(-size * (100 - percent) // 200)
+
+
 def _rare_shingles(docs: DataFrame, rank, n_words: int, percent: int) -> DataFrame:
     """``set_id``, ``n`` and the rarest shingles of every document.
 
-    Partners share so much that neither can miss all of the other's listed shingles.
+    A set lists the shingles that it can lack in a partner, and half as many more.
+    So of any two partners' lists at least that surplus is in common.
     """
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,38 +117,64 @@ def _rare_shingles(docs: DataFrame, rank, n_words: int, percent: int) -> DataFra
             names, sizes, rare = [], [], []
             for text in utf8(batch["text"]):
                 found = shingle_set(text, n_words, _word_hashes())
-                if len(found):
+                if size := len(found):
                     names.append(xxhash.xxh3_128_digest(found.tobytes()))
-                    sizes.append(len(found))
-                    first = renamed(found, rank.value)[: len(found) - _least_overlap(len(found), percent) + 1]
-                    rare.append(first.view(np.int64))
-            columns = [pa.array(names, pa.binary()), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
+                    sizes.append(size)
+                    listed = size - _least_overlap(size, percent) + _listed_in_common(size, percent)
+                    rare.append(renamed(found, rank.value)[:listed].view(np.int64))
+            columns = [pa.array(names, pa.binary()), pa.array(sizes, pa.int32()), pa.array(rare, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "rare"])
 
-    return docs.select("text").mapInArrow(list_rare, "set_id binary, n long, rare array<long>")
+    return docs.select("text").mapInArrow(list_rare, "set_id binary, n int, rare array<long>")
+
+
+def _enough_in_common(percent: int) -> Column:
+    """Whether ``common`` listed shingles can belong to a partner of a set of size ``n``."""
+    smallest = F.ceil(F.col("n") * percent / 100)
+    return F.col("common") >= F.ceil(smallest * (100 - percent) / 200)
+
+
+def _promising_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_key, n, shingle, held): listed shingles of sets that have enough in common with others.
+
+    ``held`` adds up the sizes of all sets that list the shingle. A set that goes
+    takes its shingles along, so a second look removes more. Partners keep each other.
+    """
+    listed = sets.select(F.xxhash64("set_id").alias("set_key"), "n", F.explode("rare").alias("shingle"))
+    for _ in range(2):
+        shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("held")).where("sets > 1")
+        listed = written(listed.join(shared.drop("sets"), "shingle").select("set_key", "n", "shingle", "held"), "listed-shingles")
+        enough = listed.groupBy("set_key", "n").agg(F.count(F.lit(1)).alias("common")).where(_enough_in_common(percent))
+        listed = listed.join(enough.select("set_key"), "set_key", "left_semi").drop("held")
+    return written(listed.join(shared.select("shingle", "held"), "shingle"), "promising-sets")
 
 
 def _groups_to_visit(sets: DataFrame, percent: int, group_shingles: int) -> DataFrame:
-    """(set_id, grp, visiting): the home group of each set and the others that may hold a partner.
+    """(set_key, grp, visiting): the home group of each set and the others that may hold a partner.
 
-    A set's home is the rarest shingle that it shares; homes with more than
-    ``group_shingles`` shingles are split. Of two groups that share a listed
-    shingle, the members of one visit the other.
+    A set's home is its listed shingle that most sets list, so sets that are alike
+    meet there; homes with more than ``group_shingles`` shingles are split. The matrix tells how many members of
+    a group list a shingle. A set meets a group only if enough of its listed
+    shingles are listed there too; of two groups one visits the other.
     """
-    listed = sets.select("set_id", "n", F.explode("rare").alias("shingle"))
-    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("held")).where("sets > 1")
-    listed = written(listed.join(written(shared, "shared-shingles"), "shingle"), "listed-shingles")
-    parts = F.ceil(F.col("rarest.held") / group_shingles)
-    home = F.xxhash64("rarest.shingle", F.pmod(F.xxhash64("set_id"), parts)).alias("home")
-    rarest = F.min(F.struct((F.col("shingle").bitwiseXOR(F.lit(-(1 << 63)))).alias("order"), "shingle", "held"))
-    homes = written(listed.groupBy("set_id").agg(rarest.alias("rarest")).select("set_id", home), "home-groups")
-    placed = written(listed.join(homes, "set_id").select("shingle", "set_id", "n", "home"), "placed-shingles")
-    matrix = placed.groupBy("shingle", F.col("home").alias("grp")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    listed = _promising_sets(sets, percent)
+    parts = F.ceil(F.col("most.held") / group_shingles)
+    home = F.xxhash64("most.shingle", F.pmod(F.xxhash64("set_key"), parts)).alias("home")
+    most = F.max(F.struct("held", "shingle")).alias("most")
+    homes = written(listed.groupBy("set_key").agg(most).select("set_key", home), "home-groups")
+    placed = written(listed.join(homes, "set_key").select("shingle", "set_key", "n", "home"), "placed-shingles")
+    matrix = placed.groupBy("shingle", F.col("home").alias("grp")).agg(
+        F.count(F.lit(1)).alias("members"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
     fits = (F.col("n") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("n") * 100)
-    visits = placed.join(matrix, "shingle").where((F.col("grp") > F.col("home")) & fits).select("set_id", "grp").distinct()
-    every = homes.select("set_id", F.col("home").alias("grp"), F.lit(False).alias("visiting"))
-    every = written(every.unionByName(visits.withColumn("visiting", F.lit(True))), "group-visits")
-    return every.join(every.groupBy("grp").count().where("count > 1"), "grp", "left_semi")
+    other = (F.col("grp") > F.col("home")) | ((F.col("grp") == F.col("home")) & (F.col("members") > 1))
+    met = placed.join(matrix, "shingle").where(other & fits)
+    met = met.groupBy("set_key", "n", "grp", (F.col("grp") > F.col("home")).alias("visiting"))
+    met = met.agg(F.count(F.lit(1)).alias("common")).where(_enough_in_common(percent)).select("set_key", "grp", "visiting")
+    met = written(met, "groups-met")
+    # Those who are visited open their home as well.
+    hosts = met.where("visiting").select("grp").distinct().join(homes, F.col("grp") == F.col("home"))
+    return met.unionByName(hosts.select("set_key", "grp", F.lit(False).alias("visiting"))).distinct()
 
 
 class Group:
@@ -276,10 +309,13 @@ def similar_documents(
 
     rare = written(_rare_shingles(docs, rank, n_words, percent).dropDuplicates(["set_id"]), "rare-shingles")
     visits = _groups_to_visit(rare, percent, group_shingles)
-    visits = visits.groupBy("set_id").agg(F.collect_list(F.struct("grp", "visiting")).alias("visits"))
-    visits = written(visits.join(sets, "set_id").select("node", "visits"), "sets-to-compare")
+    visits = visits.groupBy("set_key").agg(F.collect_list(F.struct("grp", "visiting")).alias("visits"))
+    visits = visits.join(sets, F.col("set_key") == F.xxhash64("set_id")).select("node", "visits")
+    visits = written(visits, "sets-to-compare")
     same = (F.xxhash64("text") == F.col("node.mark")) & F.col("id").eqNullSafe(F.col("node.id"))
-    texts = _with_shingles(docs.join(visits, same).select("node", "visits", "text"), n_words)
+    few = visits.agg(F.coalesce(F.sum(F.size("visits")), F.lit(0))).first()[0] <= BROADCAST_VISITS
+    texts = docs.join(F.broadcast(visits) if few else visits, same).select("node", "visits", "text")
+    texts = _with_shingles(texts, n_words)
     opened = texts.select("node", "shingles", F.explode("visits").alias("v")).select("v.*", "node", "shingles")
     roots = written(component_roots(_open_groups(opened, percent)), "set-roots")
 
