@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from stellate.operators.as_of import as_of_join
-from stellate.streaming import bronze, live, pay_changes, redelivery, shared_streams
+from stellate.streaming import bronze, delivery, live, pay_changes, redelivery, shared_streams
 
 RECORD = (
     "source_file string, arrived_at timestamp, record_no int, employee_id long, first_name string, last_name string, "
@@ -114,6 +114,23 @@ def test_copies_are_known_across_batches(spark, feed, tmp_path):
     assert found == [(day(1), 0, 1), (day(1), 2, 2), (day(9), 1, 1)]
 
 
+def test_a_day_closes_at_its_deadline_and_later_records_count_apart(spark, tmp_path):
+    days = delivery.DeliveryDays(spark, str(tmp_path), "source_file string, arrived_at timestamp, record_no int")
+    path = "landing/employees/2025/01/01/a.json"
+
+    def batch(*rows: tuple):
+        return spark.createDataFrame([(f, at, i) for i, (f, at) in enumerate(rows)], "source_file string, arrived_at timestamp, record_no int")
+
+    days.apply(batch((path, day(1)), (path, dt.datetime(2025, 1, 8, 23, 59, 59)), ("other/2025/02/30/b.json", day(2))), 0)
+    held = {r.feed_day: r.closed for r in days.days.read().collect()}
+    assert held == {dt.date(2025, 1, 1): False, None: False}
+    for _ in range(2):
+        days.apply(batch((path, day(9)), ("other/b.json", day(31))), 1)
+    assert {tuple(r) for r in days.report().collect()} == {(dt.date(2025, 1, 1), 2, 1), (None, 2, 0)}
+    assert [r.arrived_at for r in days.late.read().collect()] == [day(9)]
+    assert {r.feed_day for r in days.days.read().where("closed").collect()} == {dt.date(2025, 1, 1)}
+
+
 def test_purchases_meet_clicks_of_the_day_before_whichever_comes_first(spark, tmp_path):
     fields = "event_id long, user_id long, ts timestamp_ntz"
     at = lambda d, h: dt.datetime(2025, 3, d, h)

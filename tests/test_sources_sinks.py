@@ -69,6 +69,18 @@ def test_document_store_modes_and_empty(spark):
     assert "_id" in raw.columns and raw.select("_id").distinct().count() == 4
 
 
+def test_a_store_can_have_another_format(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "location_id long, city string")
+    staged = file_sinks.write_json_arrays(rows, f"{tmp_path}/staged")
+    parquet = documents.StoreFormat("parquet", {"path": f"{tmp_path}/{{collection}}-files"})
+    assert parquet.options_for("places") == {"path": f"{tmp_path}/places-files"}
+    plain = documents.StoreFormat("parquet")
+    documents.collection_load(spark, f"{tmp_path}/store", {"places": staged}, mode="overwrite", fmt=plain)
+    found = documents.collection_scan(spark, f"{tmp_path}/store", "places", "location_id long, city string", fmt=plain)
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, None)]
+    assert documents.collection_scan(spark, f"{tmp_path}/store", "none", "city string", fmt=plain).isEmpty()
+
+
 def test_document_find_arguments_are_independent(spark):
     df = spark.createDataFrame([(1, "a", 5.0), (2, "b", None), (3, "a", 7.0), (None, "a", 7.0)], "id BIGINT, g STRING, v DOUBLE")
     assert documents.document_filter(df, {}).count() == 4
