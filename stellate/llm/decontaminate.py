@@ -21,7 +21,7 @@ from stellate.llm.text import WORD_BYTES, utf8, written
 
 WINDOW = 10  # words of a phrase
 SHARD_WORDS = 1 << 20  # indexed words of one shard, unless a single run is longer
-BLOCK_BYTES = 32 << 20  # benchmark text that one pass over the documents searches
+BLOCK_BYTES = 8 << 20  # benchmark text that one pass searches; its phrases take some 200 MB
 _WORD = re.compile(rb"[^ ]+")
 
 
@@ -30,17 +30,31 @@ class Phrases:
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str]] = {}
+        self.ids: list[str] = []
+        windows = [np.zeros((0, window), np.int32)]
         for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text.translate(WORD_BYTES).split()]
-            for start in range(max(1, len(words) - window + 1) if words else 0):
-                holders.setdefault(tuple(words[start : start + window]), set()).add(item)
-        self.lengths = np.array([len(p) for p in holders], np.int64)
-        self.symbols = np.zeros((len(holders), window), np.int64)
-        for row, phrase in enumerate(holders):
-            self.symbols[row, : len(phrase)] = phrase
-        self.items = [sorted(found) for found in holders.values()]
+            words = text.translate(WORD_BYTES).split()
+            if words:
+                numbers = np.zeros(max(window, len(words)), np.int32)
+                numbers[: len(words)] = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
+                windows.append(np.lib.stride_tricks.sliding_window_view(numbers, window))
+                self.ids.append(item)
+        holders = np.repeat(np.arange(len(self.ids), dtype=np.int32), [len(w) for w in windows[1:]])
+        rows = np.concatenate(windows)
+        order = np.lexsort(rows.T)
+        rows = rows[order]
+        first = np.ones(len(rows), bool)
+        first[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+        self.symbols = rows[first]
+        self.lengths = np.count_nonzero(self.symbols, axis=1)
         self.shortest = int(self.lengths.min(initial=window))
+        # The items of phrase p are holders[bounds[p] : bounds[p + 1]].
+        self.holders = holders[order]
+        self.bounds = np.append(np.flatnonzero(first), len(rows))
+
+    def items(self, phrase: int) -> list[str]:
+        """Ids of the items that hold a phrase; one that holds it twice is listed twice."""
+        return [self.ids[i] for i in self.holders[self.bounds[phrase] : self.bounds[phrase + 1]]]
 
     def occurrences(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(phrase, start) of every occurrence in one shard of word numbers."""
@@ -91,7 +105,7 @@ class Phrases:
                 found[text][1].append((a - int(text_start[text]), b - int(text_start[text])))
             texts_of = np.searchsorted(text_start, first, "right") - 1
             for text, row in np.unique(np.column_stack([texts_of, phrase]), axis=0).tolist():
-                found[text][2].update(self.items[row])
+                found[text][2].update(self.items(row))
         return [(n, sorted(spans), sorted(items)) for n, spans, items in found]
 
 
@@ -123,15 +137,17 @@ def find_passages(
     is one phrase); ``items`` are the sorted ids of the items found. Texts that
     are null, empty or without words have none. Repeated rows repeat.
 
-    A benchmark of more than ``block_bytes`` is searched in several passes, so
-    what is broadcast stays bounded.
+    A benchmark of more than ``block_bytes`` is searched in several passes. Each
+    pass stores its hits and frees its phrases before the next, so what the driver
+    and the tasks hold at once stays bounded.
     """
     selected = docs.select(F.col(id_col).alias("_id"), F.xxhash64("text").alias("_mark"), "text")
     kind = selected.schema["_id"].dataType.simpleString()
     columns = f"_id {kind}, _mark long, n_words long, spans array<struct<first: long, last: long>>, items array<string>"
-    passes = []
+    single, passes = block_count(benchmark, block_bytes) == 1, []
     for phrases in phrase_blocks(benchmark, window, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
+        del phrases
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -148,21 +164,25 @@ def find_passages(
                     ["_id", "_mark", "n_words", "spans", "items"],
                 )
 
-        passes.append(selected.mapInArrow(search, columns))
-    found = passes[0] if len(passes) == 1 else _merged(passes)
+        found = selected.mapInArrow(search, columns)
+        if not single:
+            # The first pass keeps every document, later ones only those with a hit.
+            found = written(found.where(F.size("items") > 0) if passes else found, "benchmark-hits")
+            shared.destroy()
+        passes.append(found)
+    found = passes[0] if single else _merged(passes)
     return found.select(F.col("_id").alias(id_col), "n_words", "spans", "items")
 
 
 def _merged(passes: list[DataFrame]) -> DataFrame:
     """One row per document from the rows of several passes over the same documents.
 
-    Only rows with a hit, and the first pass's row of each document, are brought
-    together. Rows that repeat an id and a text have equal results, so they are
+    Passes after the first hold only rows with a hit. Rows that repeat an id and a text have equal results, so they are
     merged once and then repeated.
     """
     together = passes[0].withColumn("copies", F.lit(1))
     for found in passes[1:]:
-        together = together.unionByName(found.where(F.size("items") > 0).withColumn("copies", F.lit(0)))
+        together = together.unionByName(found.withColumn("copies", F.lit(0)))
     rows = together.groupBy("_id", "_mark", "n_words").agg(
         F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
