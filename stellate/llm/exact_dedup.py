@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stellate.llm.text import written
 
@@ -30,16 +30,22 @@ def blocks_of(text: Column, size: int) -> Column:
 
 
 def name_keys(rows: DataFrame, keys: list[str], level: int) -> DataFrame:
-    """Replace the columns ``keys`` by ``name``, an integer for each distinct combination.
+    """Replace the columns ``keys`` by ``name``, the place of each combination among all in order.
 
-    Distinct keys are combined before the shuffle, sorted and numbered, and
-    stored; the join back then has stored tables on both sides, so a key that
-    very many rows share is split over several tasks.
+    Distinct keys are combined before the shuffle, sorted over all partitions,
+    numbered and stored, so a name depends on the data alone, however many
+    partitions there are. The join back has stored tables on both sides; a key
+    that very many rows share is split over several tasks.
     """
-    distinct = rows.select(keys).distinct().sortWithinPartitions(*keys)
-    names = written(
-        distinct.withColumn("name", F.monotonically_increasing_id() + F.lit(level << 54)), f"block-names-{level}"
-    )
+    distinct = rows.select(keys).distinct().repartitionByRange(*keys).sortWithinPartitions(*keys)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the partition
+    placed = written(distinct.select(*keys, F.spark_partition_id().alias("part"), place.alias("place")), f"block-names-{level}")
+    # One row for each partition: how many names come before its own.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    starts = starts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    name = F.col("start") + F.col("place") + F.lit(level << 54)
+    names = placed.join(F.broadcast(starts), "part").select(*keys, name.alias("name"))
     same = [rows[k].eqNullSafe(names[k]) for k in keys]
     on = same[0]
     for condition in same[1:]:

@@ -35,6 +35,21 @@ def test_equal_texts_share_an_identity_even_if_fingerprints_collide(spark, finge
             assert (names[i] == names[j]) == (a == b)
 
 
+def test_names_do_not_depend_on_the_number_of_partitions(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("ab", k=rng.randint(0, 20))) for _ in range(200)]
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (1, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            docs = documents(spark, list(enumerate(texts))).repartition(partitions)
+            rows = exact_dedup.identify_texts(docs, block_bytes=4).select("doc_id", "identity").collect()
+            found.append({r["doc_id"]: r["identity"] for r in rows})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found[0]) == 200 and found[0] == found[1]
+
+
 def test_duplicate_groups_of_odd_rows(spark):
     rows = grouped(documents(spark, [*ODD_TEXTS, (9, "one  two\tthree")]), block_bytes=1000)
     assert len(rows) == len(ODD_TEXTS) + 1
