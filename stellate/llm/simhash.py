@@ -22,6 +22,7 @@ from stellate.llm.text import LOWER_ASCII, utf8, written
 BITS = 64
 SEED = 42
 PAIRS_AT_ONCE = 1 << 20  # node pairs expanded together
+COMPONENT_PARTS = 16  # tasks that share the fingerprints of one component
 GROUP_PRINTS = 200_000  # fingerprints joined in one task before their group is split
 AGREEING = (2, 4, 8)  # blocks of bits that a group agrees on, for ever denser fingerprints
 _LANES = np.uint64(0x0101010101010101)
@@ -229,10 +230,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     """
     marked = written(docs.select(id_col, fingerprint(shingle_words)("text").alias("fp")), "fingerprints")
     firsts = written(marked.groupBy("fp").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
-    roots = written(component_roots(near_fingerprints(firsts.select("fp"), distance)), "fingerprint-roots")
-    root = F.coalesce("root", "fp").alias("root")
-    least = firsts.join(roots, firsts["fp"] == roots["node"], "left").select("first", root)
-    least = least.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = firsts.select("fp").join(roots, F.col("fp") == F.col("node"), "left").select("fp", root)
-    components = written(of_print.join(least, "root").select("fp", "component_id"), "fingerprint-components")
+    linked = written(component_roots(near_fingerprints(firsts.select("fp"), distance)), "fingerprint-roots")
+    members = linked.unionByName(linked.select(F.col("root").alias("node"), "root").distinct())
+    members = written(members.join(firsts, F.col("node") == F.col("fp")).select("fp", "root", "first"), "linked-fingerprints")
+    # A component can hold very many fingerprints: they meet copies of its one row in several tasks.
+    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    least = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPONENT_PARTS - 1))))
+    part = F.pmod(F.xxhash64("fp"), F.lit(COMPONENT_PARTS)).cast("int").alias("part")
+    named = members.select(F.col("fp").alias("node"), "root", part).join(least, ["root", "part"]).select("node", "component_id")
+    component = F.coalesce("component_id", "first").alias("component_id")
+    components = written(
+        firsts.join(named, F.col("fp") == F.col("node"), "left").select("fp", component), "fingerprint-components"
+    )
     return marked.join(components, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
