@@ -53,8 +53,14 @@ class LiveStaff:
     def apply(self, records: DataFrame, batch: int) -> None:
         """Merge one batch of feed records into the table and the totals, once."""
         done = self.tables.last_batch()
-        if done is not None and batch <= done:
-            return
+        if done is None or batch > done:
+            self.tables.commit(self.merge(records)[0], batch)
+
+    def merge(self, records: DataFrame) -> tuple[dict[str, str], DataFrame, DataFrame]:
+        """Write what feed records make of the table and the totals, to be committed.
+
+        Also returned: the employees' new rows, and the rows these replace.
+        """
         latest = latest_records(records, "employee_id")
         latest = self.spark.read.schema(latest.schema).parquet(write_parquet(latest, self.tables.new_folder("latest")))
         held = self.table.read(latest).join(latest.select("employee_id"), "employee_id", "left_semi")
@@ -67,18 +73,19 @@ class LiveStaff:
         totals = self.totals.read().unionByName(change).groupBy("department_key").agg(
             *(F.sum(c).cast(t).alias(c) for c, t in (("rows", "bigint"), ("n", "bigint"), ("s", "decimal(38,2)")))
         )
-        self.tables.commit(self.table.write(latest, latest) | self.totals.write(totals.where("rows != 0")), batch)
+        return self.table.write(latest, latest) | self.totals.write(totals.where("rows != 0")), latest, held
 
     def employees(self) -> DataFrame:
         return self.table.read().select(*FEED_FIELDS)
 
-    def department_report(self) -> DataFrame:
+    def department_report(self, totals: DataFrame | None = None) -> DataFrame:
         """Mean salary and number of salaries per department name, highest mean first.
 
         Each department row of a key counts its fact rows, as the batch report does.
+        ``totals`` can be newer ones that are not committed yet.
         """
         names = self.dims["dim_departments"].select("department_key", "department_name")
-        out = self.totals.read().join(names, "department_key").groupBy("department_name").agg(
+        out = (totals or self.totals.read()).join(names, "department_key").groupBy("department_name").agg(
             report.mean_from_totals(F.sum("s"), F.sum("n")).alias("average_salary_in_department"),
             F.sum("n").alias("salaries"),
         )
