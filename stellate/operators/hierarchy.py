@@ -61,17 +61,29 @@ def hierarchy_depth(links: DataFrame) -> DataFrame:
     return ids.join(state.where("depth IS NOT NULL"), "id", "left").select("id", F.col("depth").cast("int"))
 
 
-def _chain_sizes(edges: DataFrame) -> DataFrame:
+def _parents(edges: DataFrame) -> DataFrame:
+    """Per child the number of its parents, ``n``, and one of them, ``up``."""
+    return edges.groupBy(F.col("child").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("parent").alias("up"))
+
+
+def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Team sizes where every id has one chain of managers: ``(id, size, done)``.
 
     ``size`` counts the id and all below it.  ``done`` holds for ids whose chain
     ends at the top without passing an id of several managers or a cycle; only
-    their sizes are meant to be used.
+    their sizes are meant to be used.  ``heads`` names ids at the top that stand
+    for several: ``(id, members)``.
     """
-    parents = edges.groupBy(F.col("child").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("parent").alias("up"))
-    tops = edges.select(F.col("parent").alias("id")).distinct().join(parents, "id", "left_anti")
+    parents = _parents(edges)
+    tops = edges.select(F.col("parent").alias("id"))
+    size = F.lit(1).cast("long")
+    if heads is not None:
+        tops = tops.unionByName(heads.select("id"))
+    tops = tops.distinct().join(parents, "id", "left_anti")
     state = parents.where("n = 1").select("id", "up").unionByName(tops.withColumn("up", F.lit(None).cast("long")))
-    state = _stored(state.select("id", "up", F.lit(1).cast("long").alias("size"), F.col("up").isNull().alias("done")), "team-sizes")
+    if heads is not None:
+        state, size = state.join(heads, "id", "left"), F.coalesce("members", size)
+    state = _stored(state.select("id", "up", size.alias("size"), F.col("up").isNull().alias("done")), "team-sizes")
     known = -1
     while True:
         resolved = state.where("done").count()
@@ -93,6 +105,25 @@ def _chain_sizes(edges: DataFrame) -> DataFrame:
         )
 
 
+def cycle_members(edges: DataFrame) -> DataFrame:
+    """Ids on cycles of ids with one parent each, with their cycle's smallest id: ``(id, head)``.
+
+    Every id follows its parents, twice as far each round; those whose path ends
+    drop out. Once a round loses no id, no place that paths lead to and no smaller
+    id on the way, the places left are the cycles.
+    """
+    steps = _parents(edges).where("n = 1").select("id", "up", F.col("id").alias("head"))
+    state, known = _stored(steps, "manager-cycles"), None
+    while True:
+        seen = state.agg(F.count("id"), F.count_distinct("up"), F.sum(F.col("head").cast("decimal(38,0)"))).first()
+        if seen == known or seen[0] == 0:
+            return state.join(state.select(F.col("up").alias("id")).distinct(), "id", "left_semi").select("id", "head")
+        known = seen
+        onward = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("head").alias("next_head"))
+        moved = state.join(onward, "up").select("id", F.col("next").alias("up"), F.least("head", "next_head").alias("head"))
+        state = _stored(moved, "manager-cycles")
+
+
 def reachability(edges: DataFrame) -> DataFrame:
     """All distinct ``(child, parent)`` pairs joined by one or more of the links ``edges``, cycles included."""
     pairs, known = _stored(edges.select("child", "parent").distinct(), "reachable"), -1
@@ -109,14 +140,44 @@ def span_of_control(links: DataFrame) -> DataFrame:
 
     A manager is never its own report, even inside a cycle; ids without
     reports do not appear.  Team sizes add up along single chains of managers.
-    Pairs of report and manager are listed only for ids below a cycle or below
-    an id of several managers, where sums could count someone twice.
+    A cycle of ids with one manager each counts as one id at the top.  Pairs of
+    report and manager are listed only for ids below an id of several managers
+    and for that id, where sums could count someone twice.
     """
     edges = _stored(links.where("parent IS NOT NULL AND child != parent").select("child", "parent"), "manager-links")
-    sizes = _chain_sizes(edges)
-    plain = sizes.where("done").select("id", (F.col("size") - 1).alias("counted"))
-    tangled = _stored(edges.join(plain.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
-    # Their plain managers further up belong to the same paths.
+    sizes = _chain_sizes(edges).where("done").select("id", "size")
+    tangled = _stored(edges.join(sizes.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
+    members = cycle_members(tangled)
+    if not members.isEmpty():
+        members = _stored(members, "cycle-members")
+        merged = _stored(_merge(edges, members), "merged-links")
+        heads = members.groupBy(F.col("head").alias("id")).agg(F.count(F.lit(1)).alias("members"))
+        below = _merge(tangled, members)
+        found = _chain_sizes(below, heads).where("done").select("id", "size").join(sizes, "id", "left_anti")
+        sizes = _stored(sizes.unionByName(found), "team-sizes")
+        tangled = _stored(below.join(sizes.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
+    else:
+        merged = edges
+    direct = edges.groupBy(F.col("parent").alias("manager_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    heads = members.select(F.col("id").alias("manager_id"), "head")
+    direct = direct.join(heads, "manager_id", "left").withColumn("id", F.coalesce("head", "manager_id"))
+    everyone = F.coalesce(F.col("size") - 1, F.lit(0)) + F.coalesce("listed", F.lit(0))
+    return direct.join(sizes, "id", "left").join(_listed(merged, tangled), "id", "left").select(
+        "manager_id", F.col("direct_reports").cast("bigint"), everyone.cast("bigint").alias("all_reports")
+    )
+
+
+def _merge(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct links between ids once every cycle is one id, its head."""
+    for end in ("child", "parent"):
+        heads = members.select(F.col("id").alias(end), "head")
+        edges = edges.join(heads, end, "left").withColumn(end, F.coalesce("head", end)).drop("head")
+    return edges.where("child != parent").select("child", "parent").distinct()
+
+
+def _listed(edges: DataFrame, tangled: DataFrame) -> DataFrame:
+    """Per id the number of children in ``tangled`` that any links lead up to it: ``(id, listed)``."""
+    # Managers further up, whose own chains are plain, belong to the same paths.
     needed = tangled
     frontier = tangled.select(F.col("parent").alias("child")).distinct().join(tangled.select("child"), "child", "left_anti")
     while True:
@@ -126,12 +187,5 @@ def span_of_control(links: DataFrame) -> DataFrame:
         needed = needed.unionByName(step)
         frontier = step.select(F.col("parent").alias("child")).distinct()
     starts = tangled.select("child").distinct()
-    listed = (
-        reachability(needed).where("child != parent").join(starts, "child", "left_semi")
-        .groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("listed"))
-    )
-    direct = edges.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    everyone = F.coalesce("counted", F.lit(0)) + F.coalesce("listed", F.lit(0))
-    return direct.join(plain, "id", "left").join(listed, "id", "left").select(
-        F.col("id").alias("manager_id"), F.col("direct_reports").cast("bigint"), everyone.cast("bigint").alias("all_reports")
-    )
+    pairs = reachability(needed).where("child != parent").join(starts, "child", "left_semi")
+    return pairs.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("listed"))

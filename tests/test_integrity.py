@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 import pandas as pd
@@ -112,6 +113,37 @@ def test_hierarchy_with_cycle_and_self_link(spark):
     assert span == _brute_span(rows)
 
 
+def _spans(spark, rows):
+    links = hierarchy.hierarchy_links(spark.createDataFrame(rows, "id BIGINT, boss BIGINT"), "id", "boss")
+    return {r.manager_id: (r.direct_reports, r.all_reports) for r in hierarchy.span_of_control(links).collect()}
+
+
+def test_spans_around_cycles(spark):
+    rows = [(1, 2), (2, 3), (3, 1), (4, 2), (5, 4), (6, 4), (6, 5)]  # 6 has two managers below a cycle
+    rows += [(10, 11), (11, 10)]  # nobody below
+    rows += [(20, 21), (21, 20), (22, 20), (22, 21), (23, 22)]  # two managers of one cycle
+    rows += [(30, 31), (31, 32), (32, 30), (31, 33), (33, None), (34, 30)]  # one of a cycle has a manager outside
+    rows += [(40, 33), (40, 1), (41, 40)]  # below a cycle and a top manager
+    assert _spans(spark, rows) == _brute_span(rows)
+
+
+def test_spans_of_random_links(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(60)) for i in range(60)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(6)]
+    assert _spans(spark, rows) == _brute_span(rows)
+
+
+def test_a_long_chain_below_a_cycle_takes_few_rounds(spark, monkeypatch):
+    written = []
+    store = hierarchy._stored
+    monkeypatch.setattr(hierarchy, "_stored", lambda df, label: written.append(label) or store(df, label))
+    length = 2000
+    spans = _spans(spark, [(1, 2), (2, 1)] + [(i, i - 1) for i in range(3, length + 1)])
+    assert spans[1] == (1, length - 1) and spans[2] == (2, length - 1)
+    assert all(spans[i] == (1, length - i) for i in range(3, length))
+    assert len(written) < 45  # some three tables for each doubling
+
+
 def test_surrogate_keys_fill_gaplessly_and_ignore_partitioning(spark):
     rows = [(5, "a"), (None, "b"), (9, "c"), (None, "d"), (None, "e"), (9, "f")]
     df = spark.createDataFrame(rows, "employee_id BIGINT, email STRING")
