@@ -67,12 +67,13 @@ def _parents(edges: DataFrame) -> DataFrame:
 
 
 def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
-    """Team sizes where every id has one chain of managers: ``(id, size, done)``.
+    """Team sizes where every id has one chain of managers: ``(id, size, done, up, least)``.
 
     ``size`` counts the id and all below it.  ``done`` holds for ids whose chain
     ends at the top without passing an id of several managers or a cycle; only
     their sizes are meant to be used.  ``heads`` names ids at the top that stand
-    for several: ``(id, members)``.
+    for several: ``(id, members)``.  ``up`` is where the id's chain has been followed
+    to, or NULL past its end, and ``least`` the smallest id before that place.
     """
     parents = _parents(edges)
     tops = edges.select(F.col("parent").alias("id"))
@@ -83,21 +84,25 @@ def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     state = parents.where("n = 1").select("id", "up").unionByName(tops.withColumn("up", F.lit(None).cast("long")))
     if heads is not None:
         state, size = state.join(heads, "id", "left"), F.coalesce("members", size)
-    state = _stored(state.select("id", "up", size.alias("size"), F.col("up").isNull().alias("done")), "team-sizes")
+    state = state.select("id", "up", F.col("id").alias("least"), size.alias("size"), F.col("up").isNull().alias("done"))
+    state = _stored(state, "team-sizes")
     known = -1
     while True:
         resolved = state.where("done").count()
         if resolved == known:
-            return state.select("id", "size", "done")
+            return state
         known = resolved
         # Teams whose head is as many links below as all have been followed so far.
         joining = state.where("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more"))
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("done").alias("up_done"))
+        above = state.select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("least").alias("up_least"), F.col("done").alias("up_done")
+        )
         moved = state.join(above, "up", "left").join(joining, "id", "left")
         state = _stored(
             moved.select(
                 "id",
                 F.col("next").alias("up"),
+                F.least("least", "up_least").alias("least"),
                 (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
                 (F.col("done") | F.coalesce("up_done", F.lit(False))).alias("done"),
             ),
@@ -105,22 +110,23 @@ def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
         )
 
 
-def cycle_members(edges: DataFrame) -> DataFrame:
+def _cycle_members(chains: DataFrame) -> DataFrame:
     """Ids on cycles of ids with one parent each, with their cycle's smallest id: ``(id, head)``.
 
-    Every id follows its parents, twice as far each round; those whose path ends
-    drop out. Once a round loses no id, no place that paths lead to and no smaller
-    id on the way, the places left are the cycles.
+    ``chains`` are those of ``_chain_sizes`` that have not ended. All are followed
+    on, twice as far each round; ids whose path ends drop out. Once a round loses no
+    id, no place that paths lead to and finds no smaller id on the way, the places
+    left are the cycles.
     """
-    steps = _parents(edges).where("n = 1").select("id", "up", F.col("id").alias("head"))
-    state, known = _stored(steps, "manager-cycles"), None
+    state, known = chains.select("id", "up", "least"), None
     while True:
-        seen = state.agg(F.count("id"), F.count_distinct("up"), F.sum(F.col("head").cast("decimal(38,0)"))).first()
+        seen = state.agg(F.count("id"), F.count_distinct("up"), F.sum(F.col("least").cast("decimal(38,0)"))).first()
         if seen == known or seen[0] == 0:
-            return state.join(state.select(F.col("up").alias("id")).distinct(), "id", "left_semi").select("id", "head")
+            places = state.select(F.col("up").alias("id")).distinct()
+            return state.join(places, "id", "left_semi").select("id", F.col("least").alias("head"))
         known = seen
-        onward = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("head").alias("next_head"))
-        moved = state.join(onward, "up").select("id", F.col("next").alias("up"), F.least("head", "next_head").alias("head"))
+        onward = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("least").alias("up_least"))
+        moved = state.join(onward, "up").select("id", F.col("next").alias("up"), F.least("least", "up_least").alias("least"))
         state = _stored(moved, "manager-cycles")
 
 
@@ -145,24 +151,21 @@ def span_of_control(links: DataFrame) -> DataFrame:
     and for that id, where sums could count someone twice.
     """
     edges = _stored(links.where("parent IS NOT NULL AND child != parent").select("child", "parent"), "manager-links")
-    sizes = _chain_sizes(edges).where("done").select("id", "size")
+    chains = _chain_sizes(edges)
+    sizes = chains.where("done").select("id", "size")
     tangled = _stored(edges.join(sizes.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
-    members = cycle_members(tangled)
+    members = _stored(_cycle_members(chains.where("up IS NOT NULL AND NOT done")), "cycle-members")
     if not members.isEmpty():
-        members = _stored(members, "cycle-members")
-        merged = _stored(_merge(edges, members), "merged-links")
         heads = members.groupBy(F.col("head").alias("id")).agg(F.count(F.lit(1)).alias("members"))
         below = _merge(tangled, members)
         found = _chain_sizes(below, heads).where("done").select("id", "size").join(sizes, "id", "left_anti")
-        sizes = _stored(sizes.unionByName(found), "team-sizes")
-        tangled = _stored(below.join(sizes.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
-    else:
-        merged = edges
+        sizes = sizes.unionByName(found)
+        tangled = _stored(below.join(found.select(F.col("id").alias("child")), "child", "left_anti"), "tangled-links")
     direct = edges.groupBy(F.col("parent").alias("manager_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
     heads = members.select(F.col("id").alias("manager_id"), "head")
     direct = direct.join(heads, "manager_id", "left").withColumn("id", F.coalesce("head", "manager_id"))
     everyone = F.coalesce(F.col("size") - 1, F.lit(0)) + F.coalesce("listed", F.lit(0))
-    return direct.join(sizes, "id", "left").join(_listed(merged, tangled), "id", "left").select(
+    return direct.join(sizes, "id", "left").join(_listed(_merge(edges, members), tangled), "id", "left").select(
         "manager_id", F.col("direct_reports").cast("bigint"), everyone.cast("bigint").alias("all_reports")
     )
 
@@ -177,8 +180,10 @@ def _merge(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _listed(edges: DataFrame, tangled: DataFrame) -> DataFrame:
     """Per id the number of children in ``tangled`` that any links lead up to it: ``(id, listed)``."""
+    if tangled.isEmpty():
+        return tangled.select(F.col("parent").alias("id"), F.lit(0).cast("long").alias("listed"))
     # Managers further up, whose own chains are plain, belong to the same paths.
-    needed = tangled
+    edges, needed = _stored(edges, "merged-links"), tangled
     frontier = tangled.select(F.col("parent").alias("child")).distinct().join(tangled.select("child"), "child", "left_anti")
     while True:
         step = _stored(edges.join(frontier, "child", "left_semi").join(needed, ["child", "parent"], "left_anti"), "links-above")
