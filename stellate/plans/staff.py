@@ -5,6 +5,8 @@
   department name carry.
 - Hires per department and year: the star fact rolled up by department name
   and calendar year of hire.
+- Team pay by manager's title: what the direct reports of managers with each
+  job title earn on average.
 """
 
 from __future__ import annotations
@@ -92,6 +94,25 @@ def hires_by_department_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.orderBy("department_name", "hire_year")
 
 
+def team_pay_by_manager_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean salary of direct reports per job title of their manager, highest first.
+
+    Every employee row with a known manager counts; repeated rows of the manager
+    count once, and a manager recorded with two jobs counts for both. Nobody is
+    their own report.
+    """
+    use_adaptive_execution(spark)
+    employees = parquet_table(spark, source_dir, "employees")
+    reports = conform.select_columns(employees, ["employee_id", "manager_id", "salary"])
+    managers = conform.select_columns(employees, ["employee_id", "job_id"]).distinct()
+    led = star.join_on(reports, managers, "report", "manager", [("manager_id", "employee_id")])
+    led = led.where(~F.col("report.employee_id").eqNullSafe(F.col("manager.employee_id")))
+    pay = conform.select_columns(led, [("manager.job_id", "job_id"), ("report.salary", "salary")])
+    titles = conform.select_columns(parquet_table(spark, source_dir, "jobs"), ["job_id", "job_title"])
+    out = report.group_average(star.join_using(pay, titles, "job_id"), "job_title", "salary", "average_team_salary")
+    return report.order_by_measure(out, "average_team_salary", ["job_title"])
+
+
 SALARY_BAND_VIOLATIONS_SQL = """
 SELECT e.employee_id, e.job_id, e.salary, j.min_salary, j.max_salary,
        CASE WHEN e.salary < j.min_salary THEN 'below' ELSE 'above' END AS issue
@@ -116,3 +137,12 @@ JOIN departments d ON e.department_id = d.department_id
 JOIN locations l ON d.location_id = l.location_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+TEAM_PAY_BY_MANAGER_TITLE_SQL = """
+WITH managers AS (SELECT DISTINCT employee_id, job_id FROM employees)
+SELECT j.job_title, CAST(round(avg(e.salary), 6) AS DOUBLE) AS average_team_salary
+FROM employees e
+JOIN managers m ON e.manager_id = m.employee_id AND e.employee_id IS DISTINCT FROM m.employee_id
+JOIN jobs j ON m.job_id = j.job_id
+GROUP BY j.job_title
+ORDER BY average_team_salary DESC NULLS LAST, j.job_title
+"""

@@ -11,6 +11,7 @@ CASES = [
     (staff.salary_band_violations, staff.SALARY_BAND_VIOLATIONS_SQL),
     (staff.dependents_per_department, staff.DEPENDENTS_PER_DEPARTMENT_SQL),
     (staff.hires_by_department_year, staff.HIRES_BY_DEPARTMENT_YEAR_SQL),
+    (staff.team_pay_by_manager_title, staff.TEAM_PAY_BY_MANAGER_TITLE_SQL),
 ]
 
 
