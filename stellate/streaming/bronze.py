@@ -134,9 +134,23 @@ def stream_sql_view(spark: SparkSession, stream: DataFrame, view: str, sql: str)
     return spark.sql(sql)
 
 
-# A flat JSON object whose string values may hold braces or escaped quotes. The
-# possessive quantifiers never step back, so values of any length match.
-JSON_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+# The possessive quantifiers never step back, so values of any length match.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+NESTED_LEVELS = 16  # of objects within a record
+
+
+def json_object_pattern(levels: int = NESTED_LEVELS) -> str:
+    """A pattern of JSON objects that hold up to ``levels`` levels of further objects."""
+    parts = rf'[^{{}}"]++|{JSON_STRING}'
+    pattern = rf"\{{(?:{parts})*+\}}"
+    for _ in range(levels):
+        pattern = rf"\{{(?:{parts}|{pattern})*+\}}"
+    return pattern
+
+
+def without_inner_objects(obj: Column) -> Column:
+    """The text of a JSON object's own fields, with nothing where a value holds objects."""
+    return F.regexp_replace(F.substr(obj, F.lit(2)), f"({JSON_STRING})|{json_object_pattern()}", "$1")
 
 
 def raw_json_value(obj: Column, field: str, parsed: Column) -> Column:
@@ -159,18 +173,19 @@ def quarantine_rows(texts: DataFrame, hints: Mapping[str, str], landing_root: st
     """
     broken = json_records(F.col("value"), T.MapType(T.StringType(), T.StringType())).isNull()
     objects = F.when(F.col("broken"), F.array("value")).otherwise(
-        F.regexp_extract_all("value", F.lit(JSON_OBJECT), 0)
+        F.regexp_extract_all("value", F.lit(json_object_pattern()), 0)
     )
     records = (
         texts.select(landing_path(F.col("source_file"), landing_root).alias("source_file"), "value", broken.alias("broken"))
         .select("source_file", "broken", F.posexplode(objects).alias("record_no", "obj"))
         .withColumn("fields", F.from_json("obj", "map<string,string>"))
+        .withColumn("own_text", without_inner_objects(F.col("obj")))
     )
     checks = []
     for c, t in hints.items():
         if t.upper() == "STRING":
             continue
-        raw = raw_json_value(F.col("obj"), c, F.col("fields"))
+        raw = raw_json_value(F.col("own_text"), c, F.col("fields"))
         checks.append(
             F.when(misfit(raw, t), F.struct(F.lit(c).alias("column_name"), raw.alias("raw_value")))
         )

@@ -65,6 +65,17 @@ def test_a_very_long_value_passes_the_quarantine(feed):
     assert [(r.record_no, r.column_name, r.raw_value) for r in bad] == [(0, "hire_date", "soon")]
 
 
+def test_bad_values_beside_nested_objects_are_quarantined(spark):
+    # Made-up records whose inner objects repeat a field's name and whose texts hold braces.
+    text = """[{"home": {"salary": 5, "more": {"x": "}"}}, "tags": [{"salary": 6}], "salary": -20025560.123},
+               {"note": "a{", "hire_date": "soon", "home": {"hire_date": "never"}}, {"salary": 1e99}]"""
+    texts = spark.createDataFrame([("/in/landing/a.json", text)], "source_file string, value string")
+    bad = bronze.quarantine_rows(texts, {"salary": "DECIMAL(8,2)", "hire_date": "DATE"}, "/in/landing")
+    assert sorted((r.record_no, r.column_name, r.raw_value) for r in bad.collect()) == [
+        (0, "salary", "-20025560.123"), (1, "hire_date", "soon"), (2, "salary", "1e99"),
+    ]
+
+
 def test_late_departments_are_backfilled_once(spark, tmp_path):
     paths = pipeline.FeedPaths(landing=f"{tmp_path}/landing", root=f"{tmp_path}/warehouse")
     os.makedirs(paths.landing)
