@@ -15,6 +15,7 @@ of all employees) are salted over ``SALT_BUCKETS`` tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,19 +27,22 @@ BROADCAST_BYTE_LIMIT = 128 << 20
 FIXED_BYTES = 16  # of a number, date or flag and its share of the row's frame
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: float = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows and ``BROADCAST_BYTE_LIMIT`` bytes.
 
     One aggregate: every task sends a single row.  Meant for stored tables
     and projections of them, which cost no more to read than to count.
+    ``math.inf`` says that the frame is known to fit, so nothing is counted.
     """
+    if max_rows == math.inf:
+        return True
     texts = [c for c, kind in df.dtypes if kind in ("string", "binary")]
     length = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0))
     rows, size = df.agg(F.count(F.lit(1)), F.sum(length.cast("bigint"))).first()
     return rows <= max_rows and rows * FIXED_BYTES * len(df.columns) + (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: float | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably fits; see ``fits_broadcast``.
 
     ``None`` disables the check and leaves the choice to the planner, which
@@ -104,7 +108,7 @@ def join_dimension(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    broadcast_rows: float | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join a large frame to a dimension: broadcast when provably small, else a salted shuffle join."""
     if broadcast_rows is None or big.isStreaming:
@@ -166,7 +170,7 @@ def department_locations(
     dim_locations: DataFrame,
     carry_departments: Sequence[str] = (),
     carry_locations: Sequence[str] = (),
-    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    broadcast_rows: float | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """The department -> location hop of the snowflake, joined once up front.
 
@@ -179,13 +183,20 @@ def department_locations(
     return deps.join(bounded_broadcast(locs, broadcast_rows), "location_key", "inner")
 
 
+def broadcast_limit(dim_jobs: DataFrame, dim_departments: DataFrame, dim_locations: DataFrame) -> float:
+    """The ``broadcast_rows`` for many joins to the same dimensions: ``math.inf`` if all of them fit, measured here once."""
+    places = department_locations(dim_departments, dim_locations)
+    fit = all(fits_broadcast(d) for d in (dim_jobs, dim_departments, dim_locations, places))
+    return math.inf if fit else BROADCAST_ROW_LIMIT
+
+
 def build_fact(
     dim_employees: DataFrame,
     dim_jobs: DataFrame,
     dim_departments: DataFrame,
     dim_locations: DataFrame,
     columns: Sequence[str] = NARROW_COLUMNS,
-    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    broadcast_rows: float | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Assemble the employee fact from conformed dimensions.
 
@@ -228,7 +239,7 @@ def star_partials(
     carry_jobs: Sequence[str] = (),
     carry_departments: Sequence[str] = (),
     carry_locations: Sequence[str] = (),
-    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    broadcast_rows: float | None = BROADCAST_ROW_LIMIT,
     employee_groups: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Fact totals ``rows``, ``n`` (non-NULL salaries) and ``s`` (exact salary sum),

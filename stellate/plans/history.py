@@ -28,11 +28,14 @@ def employee_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fact_rows(employees: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def fact_rows(
+    employees: DataFrame, dims: Mapping[str, DataFrame], broadcast_rows: float | None = star.BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """The narrow fact of source employee rows."""
     keys = [F.col(f"{c}_id").alias(f"{c}_key") for c in ("employee", "job", "department")]
     rows = employees.select(*keys, "hire_date", "salary")
-    return star.build_fact(rows, dims["dim_jobs"], dims["dim_departments"], dims["dim_locations"])
+    static = dims["dim_jobs"], dims["dim_departments"], dims["dim_locations"]
+    return star.build_fact(rows, *static, broadcast_rows=broadcast_rows)
 
 
 def update_fact(fact: KeyedTable, latest: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stellate.functions import dates
 from stellate.operators import conform, report
 from stellate.plans.history import fact_rows
-from stellate.session import new_workdir, use_adaptive_execution
+from stellate.session import new_workdir, together, use_adaptive_execution
 from stellate.sinks.versioned import GrowingTable, KeyedTable, WholeTable
 from stellate.sources.tables import parquet_table
 from stellate.streaming.feed import FEED_FIELDS
@@ -29,13 +29,17 @@ RUN_LOG = (
 
 
 class MonthlyWarehouse:
-    """Employees, fact, calendar, salary report and run log under ``root``, over static dimensions."""
+    """Employees, fact, calendar, salary report and run log under ``root``, over static dimensions.
 
-    def __init__(self, spark: SparkSession, root: str, dims: Mapping[str, DataFrame], buckets: int = 16):
+    A month's records concern employees of every bucket, so more than one would save no reading.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, dims: Mapping[str, DataFrame], buckets: int = 1):
         self.spark, self.dims = spark, dims
         self.staff = LiveStaff(spark, root, dims, buckets)
         self.tables = self.staff.tables
-        self.fact = KeyedTable(self.tables, "fact", "employee_key", fact_rows(self.staff.employees(), dims).schema, buckets)
+        schema = fact_rows(self.staff.employees(), dims, self.staff.broadcast_rows).schema
+        self.fact = KeyedTable(self.tables, "fact", "employee_key", schema, buckets)
         day = dt.date(2000, 1, 1)
         self.calendar = GrowingTable(self.tables, "calendar", dates.date_dimension(spark, day, day).schema)
         self.report = WholeTable(self.tables, "department_report", self.staff.department_report().schema)
@@ -45,7 +49,7 @@ class MonthlyWarehouse:
         """Take the employees known before the first run; a second call changes nothing."""
         self.staff.start(employees)
         if "fact/0" not in self.tables.folders():
-            rows = fact_rows(self.staff.employees(), self.dims)
+            rows = fact_rows(self.staff.employees(), self.dims, self.staff.broadcast_rows)
             self.tables.commit(self.fact.write(rows) | self._new_days(rows))
 
     def _new_days(self, fact: DataFrame) -> dict[str, str]:
@@ -64,14 +68,18 @@ class MonthlyWarehouse:
 
     def run(self, month: dt.date, records: DataFrame) -> None:
         """Carry the feed records that arrived in ``month`` into every table, once. Months come in order."""
-        number, done = month.year * 12 + month.month, self.tables.last_batch()
-        if done is not None and number <= done:
-            return
-        arrived = records.select("source_file", "record_no").distinct().count()
-        folders, new, changed = self._merged(records) if arrived else ({}, 0, 0)
-        written = folders.get(self.staff.totals.name)
-        totals = self.spark.read.schema(TOTALS).parquet(written) if written else self.staff.totals.read()
-        if written or self.report.name not in self.tables.folders():
+        with self.tables.writing():
+            number, done = month.year * 12 + month.month, self.tables.last_batch()
+            if done is None or number > done:
+                self._run(month, number, records)
+
+    def _run(self, month: dt.date, number: int, records: DataFrame) -> None:
+        arrived, changes = together(
+            self.spark,
+            lambda: records.select("source_file", "record_no").distinct().count(), lambda: self.staff.changes(records)
+        )
+        folders, totals, new, changed = self._merged(*changes) if arrived else ({}, self.staff.totals.read(), 0, 0)
+        if self.report.name not in self.tables.folders() | folders:
             folders |= self.report.write(self.staff.department_report(totals))
         counts = {"records": arrived, "new_employees": new, "changed_employees": changed}
         entry = totals.agg(
@@ -82,22 +90,36 @@ class MonthlyWarehouse:
         )
         self.tables.commit(folders | self.log.write(entry), number)
 
-    def _merged(self, records: DataFrame) -> tuple[dict[str, str], int, int]:
-        """Write employees, fact and calendar as the records leave them, to be committed; new and changed employees."""
-        folders, latest, held = self.staff.merge(records)
+    def _merged(self, latest: DataFrame, held: DataFrame) -> tuple[dict[str, str], DataFrame, int, int]:
+        """Write every table but the log with ``latest`` in place of ``held``, to be committed; the totals, new and changed employees."""
+        table, (report_folders, totals), (fact_folders, new, changed) = together(
+            self.spark,
+            lambda: self.staff.table.write(latest, latest),
+            lambda: self._new_report(latest, held),
+            lambda: self._new_facts(latest, held),
+        )
+        return table | report_folders | fact_folders, totals, new, changed
+
+    def _new_report(self, latest: DataFrame, held: DataFrame) -> tuple[dict[str, str], DataFrame]:
+        folders = self.staff.write_totals(latest, held)
+        totals = self.spark.read.schema(TOTALS).parquet(folders[self.staff.totals.name])
+        return folders | self.report.write(self.staff.department_report(totals)), totals
+
+    def _new_facts(self, latest: DataFrame, held: DataFrame) -> tuple[dict[str, str], int, int]:
         content = F.struct(*FEED_FIELDS[1:])
         before = held.groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows"), F.max(content).alias("old"))
         compared = latest.select(*FEED_FIELDS, content.alias("new")).join(before, "employee_id", "left")
         differs = F.col("rows").isNull() | (F.col("rows") > 1) | ~F.col("old").eqNullSafe(F.col("new"))
         path = self.tables.new_folder("differing")
         compared.where(differs).select(*FEED_FIELDS, F.col("rows").isNull().alias("is_new")).write.parquet(path)
-        differing = self.spark.read.parquet(path)
+        differing = self.spark.read.schema(compared.select(*FEED_FIELDS, F.lit(True).alias("is_new")).schema).parquet(path)
         total, new = differing.agg(F.count(F.lit(1)), F.count_if("is_new")).first()
-        if total:
-            fresh = fact_rows(differing, self.dims)
-            folders |= self.fact.write(fresh, differing.select(F.col("employee_id").alias("employee_key")))
-            folders |= self._new_days(fresh)
-        return folders, new, total - new
+        if not total:
+            return {}, 0, 0
+        fresh = fact_rows(differing, self.dims, self.staff.broadcast_rows)
+        replaced = differing.select(F.col("employee_id").alias("employee_key"))
+        fact, days = together(self.spark, lambda: self.fact.write(fresh, replaced), lambda: self._new_days(fresh))
+        return fact | days, new, total - new
 
 
 def run_months(warehouse: MonthlyWarehouse, feed: DataFrame) -> None:

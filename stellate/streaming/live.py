@@ -9,16 +9,19 @@ changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.operators import report, star
+from stellate.session import together
 from stellate.sinks.files import write_parquet
 from stellate.sinks.versioned import KeyedTable, VersionedTables, WholeTable
 from stellate.streaming.feed import ARRIVAL, FEED_FIELDS, FEED_HINTS, latest_records
 
+PAID = ("job_id", "department_id", "salary")
 TOTALS = "department_key BIGINT, rows BIGINT, n BIGINT, s DECIMAL(38,2)"
 
 
@@ -33,6 +36,11 @@ class LiveStaff:
         self.table = KeyedTable(self.tables, "employees", "employee_id", schema, buckets)
         self.totals = WholeTable(self.tables, "department_totals", TOTALS)
 
+    @cached_property
+    def broadcast_rows(self) -> float:
+        """Measured once, since the dimensions never change."""
+        return star.broadcast_limit(*(self.dims[f"dim_{d}"] for d in ("jobs", "departments", "locations")))
+
     def start(self, employees: DataFrame) -> None:
         """Take the employees known before the feed; a second call changes nothing."""
         if self.tables.folders():
@@ -46,34 +54,41 @@ class LiveStaff:
         """Fact rows, salaries and their sum per department, each times the employee row's ``sign``."""
         keyed = employees.select("salary", "sign", *(F.col(f"{c}_id").alias(f"{c}_key") for c in ("job", "department")))
         dims = (self.dims[f"dim_{d}"] for d in ("jobs", "departments", "locations"))
-        partials = star.star_partials(keyed, *dims, employee_groups=["sign"])
+        partials = star.star_partials(keyed, *dims, broadcast_rows=self.broadcast_rows, employee_groups=["sign"])
         signed = [F.sum(F.col(c) * F.col("sign")).cast(t).alias(c) for c, t in (("rows", "bigint"), ("n", "bigint"), ("s", "decimal(38,2)"))]
         return partials.groupBy("department_key").agg(*signed)
 
     def apply(self, records: DataFrame, batch: int) -> None:
         """Merge one batch of feed records into the table and the totals, once."""
-        done = self.tables.last_batch()
-        if done is None or batch > done:
-            self.tables.commit(self.merge(records)[0], batch)
-
-    def merge(self, records: DataFrame) -> tuple[dict[str, str], DataFrame, DataFrame]:
-        """Write what feed records make of the table and the totals, to be committed.
-
-        Also returned: the employees' new rows, and the rows these replace.
-        """
-        latest = latest_records(records, "employee_id")
-        latest = self.spark.read.schema(latest.schema).parquet(write_parquet(latest, self.tables.new_folder("latest")))
-        held = self.table.read(latest).join(latest.select("employee_id"), "employee_id", "left_semi")
+        with self.tables.writing():
+            done = self.tables.last_batch()
+            if done is None or batch > done:
+                latest, held = self.changes(records, PAID)
+                table, totals = together(self.spark, lambda: self.table.write(latest, latest), lambda: self.write_totals(latest, held))
+                self.tables.commit(table | totals, batch)
+
+    def changes(self, records: DataFrame, fields: Sequence[str] = FEED_FIELDS[1:]) -> tuple[DataFrame, DataFrame]:
+        """The rows that feed records give employees, and ``fields`` of the rows these replace."""
+        saved = lambda df, name: self.spark.read.schema(df.schema).parquet(write_parquet(df, self.tables.new_folder(name)))
+        named = records.where(F.col("employee_id").isNotNull()).select(F.col("employee_id").cast("bigint"))
+        replaced = lambda: self.table.read(named).select("employee_id", *fields, *ARRIVAL).join(named, "employee_id", "left_semi")
+        latest, held = together(
+            self.spark,
+            lambda: saved(latest_records(records, "employee_id"), "latest"), lambda: saved(replaced(), "held")
+        )
         # A record may come after a later one of the same employee, if both arrived at one moment.
         newest = held.where("arrived_at IS NOT NULL").select("employee_id", F.struct(*ARRIVAL).alias("held"))
         latest = latest.join(newest, "employee_id", "left").where(F.col("held").isNull() | (F.struct(*ARRIVAL) > F.col("held")))
         latest = latest.select(*self.table.schema.fieldNames())
-        held = held.join(latest.select("employee_id"), "employee_id", "left_semi").select(*latest.columns)
-        change = self._totals(held.withColumn("sign", F.lit(-1)).unionByName(latest.withColumn("sign", F.lit(1))))
-        totals = self.totals.read().unionByName(change).groupBy("department_key").agg(
+        return latest, held.join(latest.select("employee_id"), "employee_id", "left_semi")
+
+    def write_totals(self, latest: DataFrame, held: DataFrame) -> dict[str, str]:
+        """Write the totals once ``latest`` replaces ``held``; the result is to be committed."""
+        change = held.select(*PAID, F.lit(-1).alias("sign")).unionByName(latest.select(*PAID, F.lit(1).alias("sign")))
+        totals = self.totals.read().unionByName(self._totals(change)).groupBy("department_key").agg(
             *(F.sum(c).cast(t).alias(c) for c, t in (("rows", "bigint"), ("n", "bigint"), ("s", "decimal(38,2)")))
         )
-        return self.table.write(latest, latest) | self.totals.write(totals.where("rows != 0")), latest, held
+        return self.totals.write(totals.where("rows != 0"))
 
     def employees(self) -> DataFrame:
         return self.table.read().select(*FEED_FIELDS)
