@@ -76,7 +76,8 @@ class MonthlyWarehouse:
     def _run(self, month: dt.date, number: int, records: DataFrame) -> None:
         arrived, changes = together(
             self.spark,
-            lambda: records.select("source_file", "record_no").distinct().count(), lambda: self.staff.changes(records)
+            lambda: records.select("source_file", "record_no").distinct().count(),
+            lambda: self.staff.changes(records),
         )
         folders, totals, new, changed = self._merged(*changes) if arrived else ({}, self.staff.totals.read(), 0, 0)
         if self.report.name not in self.tables.folders() | folders:

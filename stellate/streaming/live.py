@@ -74,7 +74,8 @@ class LiveStaff:
         replaced = lambda: self.table.read(named).select("employee_id", *fields, *ARRIVAL).join(named, "employee_id", "left_semi")
         latest, held = together(
             self.spark,
-            lambda: saved(latest_records(records, "employee_id"), "latest"), lambda: saved(replaced(), "held")
+            lambda: saved(latest_records(records, "employee_id"), "latest"),
+            lambda: saved(replaced(), "held"),
         )
         # A record may come after a later one of the same employee, if both arrived at one moment.
         newest = held.where("arrived_at IS NOT NULL").select("employee_id", F.struct(*ARRIVAL).alias("held"))
