@@ -66,6 +66,19 @@ def _parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("child").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("parent").alias("up"))
 
 
+def _look_up(state: DataFrame) -> DataFrame:
+    """Chains of ``_chain_sizes`` with ``next``, ``up_least`` and ``up_done`` of the id each has been followed to.
+
+    Chains past their end have none. They stay out of the join, where their NULL
+    keys would all meet in one task.
+    """
+    above = state.select(
+        F.col("id").alias("up"), F.col("up").alias("next"), F.col("least").alias("up_least"), F.col("done").alias("up_done")
+    )
+    followed = state.where("up IS NOT NULL").join(above, "up", "left")
+    return followed.unionByName(state.where("up IS NULL"), allowMissingColumns=True)
+
+
 def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Team sizes where every id has one chain of managers: ``(id, size, done, up, least)``.
 
@@ -94,12 +107,8 @@ def _chain_sizes(edges: DataFrame, heads: DataFrame | None = None) -> DataFrame:
         known = resolved
         # Teams whose head is as many links below as all have been followed so far.
         joining = state.where("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more"))
-        above = state.select(
-            F.col("id").alias("up"), F.col("up").alias("next"), F.col("least").alias("up_least"), F.col("done").alias("up_done")
-        )
-        moved = state.join(above, "up", "left").join(joining, "id", "left")
         state = _stored(
-            moved.select(
+            _look_up(state).join(joining, "id", "left").select(
                 "id",
                 F.col("next").alias("up"),
                 F.least("least", "up_least").alias("least"),

@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from sql_rows import assert_same_rows, duck_rows
 
 from stellate.operators import hierarchy, integrity
@@ -144,6 +145,23 @@ def test_a_long_chain_below_a_cycle_takes_few_rounds(spark, monkeypatch):
     assert len(written) < 45  # some three tables for each doubling
 
 
+def test_chains_past_their_end_stay_spread_over_tasks(spark):
+    ended = spark.range(1000, numPartitions=4).selectExpr(
+        "id", "CAST(NULL AS BIGINT) AS up", "id AS least", "1L AS size", "true AS done"
+    )
+    going_on = spark.sql("SELECT 1000L AS id, 7L AS up, 1000L AS least, 1L AS size, false AS done")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # join as large tables do
+    try:
+        found = hierarchy._look_up(ended.unionByName(going_on))
+        followed = found.where("id = 1000").select("up", "next", "up_least", "up_done").collect()
+        tasks = found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [tuple(row) for row in followed] == [(7, None, 7, True)]
+    assert tasks[0] == 1001 and tasks[1] < 500
+
+
 def test_surrogate_keys_fill_gaplessly_and_ignore_partitioning(spark):
     rows = [(5, "a"), (None, "b"), (9, "c"), (None, "d"), (None, "e"), (9, "f")]
     df = spark.createDataFrame(rows, "employee_id BIGINT, email STRING")
