@@ -77,6 +77,11 @@ class LiveStaff:
             lambda: saved(latest_records(records, "employee_id"), "latest"),
             lambda: saved(replaced(), "held"),
         )
+        # Mostly all of a batch arrived after the rows it replaces; then no row needs comparing with its successor.
+        place = F.struct(*ARRIVAL)
+        last = held.where("arrived_at IS NOT NULL").agg(F.max(place).alias("last"))
+        if last.crossJoin(latest.agg(F.min(place).alias("first"))).where("last >= first").isEmpty():
+            return latest.select(*self.table.schema.fieldNames()), held
         # A record may come after a later one of the same employee, if both arrived at one moment.
         newest = held.where("arrived_at IS NOT NULL").select("employee_id", F.struct(*ARRIVAL).alias("held"))
         latest = latest.join(newest, "employee_id", "left").where(F.col("held").isNull() | (F.struct(*ARRIVAL) > F.col("held")))

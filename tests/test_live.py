@@ -76,6 +76,15 @@ def test_of_records_that_arrived_together_the_later_in_order_stays(feed, staff):
     assert report(staff) == [("Sales", 200.0, 1)]
 
 
+def test_a_batch_later_than_all_it_replaces_is_not_compared_with_it(feed, staff):
+    staff.start(feed((1, 0, 1, 100.0, None, 7)))
+    staff.apply(feed((2, 0, 1, 200.0, None, 7), (2, 1, 2, 50.0, None, 8)), 0)
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    latest, held = staff.changes(feed((3, 0, 1, 300.0, None, 7), (3, 1, 3, 10.0, None, 7)))
+    assert joins(latest) == joins(held) == 0
+    assert sorted(r.employee_id for r in latest.collect()) == [1, 3] and [r.salary for r in held.collect()] == [200]
+
+
 def test_version_in_force_before_each_event(spark):
     events = spark.createDataFrame([("a", 1), ("a", 2), ("a", 5), ("a", 9), ("b", 3), (None, 4), ("a", None)], "k string, at int")
     versions = spark.createDataFrame([("a", 1, "x"), ("a", 5, None), ("a", 7, "z"), (None, 0, "none")], "k string, since int, v string")
