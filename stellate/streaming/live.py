@@ -83,8 +83,8 @@ class LiveStaff:
         if last.crossJoin(latest.agg(F.min(place).alias("first"))).where("last >= first").isEmpty():
             return latest.select(*self.table.schema.fieldNames()), held
         # A record may come after a later one of the same employee, if both arrived at one moment.
-        newest = held.where("arrived_at IS NOT NULL").select("employee_id", F.struct(*ARRIVAL).alias("held"))
-        latest = latest.join(newest, "employee_id", "left").where(F.col("held").isNull() | (F.struct(*ARRIVAL) > F.col("held")))
+        newest = held.where("arrived_at IS NOT NULL").select("employee_id", place.alias("held"))
+        latest = latest.join(newest, "employee_id", "left").where(F.col("held").isNull() | (place > F.col("held")))
         latest = latest.select(*self.table.schema.fieldNames())
         return latest, held.join(latest.select("employee_id"), "employee_id", "left_semi")
 
