Read only a month's own records and employees (warehouse_monthly_run)

Symptom: every monthly run scanned the whole feed three times and, once the employee table had been updated, shuffled all of it to find the few rows that the month replaces.
Evidence: over six months of feed and 140,777 employees, with a broadcast limit of 256 KB, the event log shows 2,447,449 rows read, 98.9 MB shuffled and 638 tasks.
Fix: the feed is written by month once, so a run reads its own folder; reading a keyed table by keys now keeps only those keys' rows before comparing them with later versions; the calendar is searched for two days and not read whole.
Effect: at 1 GB of input CPU 4126 -> 2069 s, shuffle 61.79 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 35.92 -> 33.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 17505 -> 7136 s, shuffle 376.46 -> 41.87 GB, spill 0.00 -> 0.00 GB, read 215.45 -> 199.55 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 4073 -> 2074 s, shuffle 61.40 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 35.88 -> 33.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -50,7 +50,7 @@ def update_fact(fact: KeyedTable, latest: DataFrame, dims: Mapping[str, DataFram
     latest = saved(latest, "latest")
     fresh = saved(fact_rows(latest, dims), "fresh")
     updated = latest.select(F.col("employee_id").alias("employee_key"))
-    stale = saved(fact.read(updated).join(updated, "employee_key", "left_semi").select(*fresh.columns), "stale")
+    stale = saved(fact.read(updated).select(*fresh.columns), "stale")
     added = fresh.exceptAll(stale).select(F.lit("added").alias("change"), "*")
     changes = saved(added.unionByName(stale.exceptAll(fresh).select(F.lit("removed").alias("change"), "*")), "changes")
     changed = changes.select("employee_key").distinct()

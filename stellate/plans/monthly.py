@@ -20,12 +20,13 @@ from stellate.plans.history import fact_rows
 from stellate.session import new_workdir, together, use_adaptive_execution
 from stellate.sinks.versioned import GrowingTable, KeyedTable, WholeTable
 from stellate.sources.tables import parquet_table
-from stellate.streaming.feed import FEED_FIELDS
+from stellate.streaming.feed import ARRIVAL, FEED_FIELDS
 from stellate.streaming.live import TOTALS, LiveStaff
 
 RUN_LOG = (
     "run_month DATE, records BIGINT, new_employees BIGINT, changed_employees BIGINT, fact_rows BIGINT, average_salary DOUBLE"
 )
+MONTH = "__month"
 
 
 class MonthlyWarehouse:
@@ -57,23 +58,27 @@ class MonthlyWarehouse:
         first, last = fact.agg(F.min("hire_date"), F.max("hire_date")).first()
         if first is None:
             return {}
-        known_first, known_last = self.calendar.read().agg(F.min("full_date"), F.max("full_date")).first()
+        # The calendar has no gaps, so only its two ends can grow.
+        calendar, ends = self.calendar.read(), (F.min("full_date"), F.max("full_date"))
+        if calendar.where(F.col("full_date").isin(first, last)).agg(*ends).first() == (first, last):
+            return {}
+        known_first, known_last = calendar.agg(*ends).first()
         if known_first is None:
             return self.calendar.write(dates.date_dimension(self.spark, first, last))
-        if first >= known_first and last <= known_last:
-            return {}
-        # The calendar has no gaps, so only its two ends can grow.
         span = dates.date_dimension(self.spark, min(first, known_first), max(last, known_last))
         return self.calendar.write(span.where(~F.col("full_date").between(F.lit(known_first), F.lit(known_last))))
 
+    def has_run(self, month: dt.date) -> bool:
+        done = self.tables.last_batch()
+        return done is not None and _number(month) <= done
+
     def run(self, month: dt.date, records: DataFrame) -> None:
         """Carry the feed records that arrived in ``month`` into every table, once. Months come in order."""
         with self.tables.writing():
-            number, done = month.year * 12 + month.month, self.tables.last_batch()
-            if done is None or number > done:
-                self._run(month, number, records)
+            if not self.has_run(month):
+                self._run(month, records)
 
-    def _run(self, month: dt.date, number: int, records: DataFrame) -> None:
+    def _run(self, month: dt.date, records: DataFrame) -> None:
         arrived, changes = together(
             self.spark,
             lambda: records.select("source_file", "record_no").distinct().count(),
@@ -89,7 +94,7 @@ class MonthlyWarehouse:
             F.coalesce(F.sum("rows"), F.lit(0)).alias("fact_rows"),
             report.mean_from_totals(F.sum("s"), F.sum("n")).alias("average_salary"),
         )
-        self.tables.commit(folders | self.log.write(entry), number)
+        self.tables.commit(folders | self.log.write(entry), _number(month))
 
     def _merged(self, latest: DataFrame, held: DataFrame) -> tuple[dict[str, str], DataFrame, int, int]:
         """Write every table but the log with ``latest`` in place of ``held``, to be committed; the totals, new and changed employees."""
@@ -123,13 +128,32 @@ class MonthlyWarehouse:
         return fact | days, new, total - new
 
 
+def _number(month: dt.date) -> int:
+    return month.year * 12 + month.month
+
+
 def run_months(warehouse: MonthlyWarehouse, feed: DataFrame) -> None:
-    """One run for every month from the feed's first to its last, those without records included."""
-    month, last = feed.agg(dates.utc_month(F.min("arrived_at")), dates.utc_month(F.max("arrived_at"))).first()
-    while month is not None and month <= last:
-        following, at = dates.next_month(month), F.col("arrived_at")
-        warehouse.run(month, feed.where((at >= dates.utc_start(month)) & (at < dates.utc_start(following))))
-        month = following
+    """One run for every month from the feed's first to its last, those without records included.
+
+    The records of the months still to run are first written by month, so a run
+    reads its own folder and not the whole feed, and its joins are planned by that size.
+    """
+    spark, month_of = warehouse.spark, dates.utc_month("arrived_at").alias(MONTH)
+    arrived = {r[0] for r in feed.where("arrived_at IS NOT NULL").select(month_of).distinct().collect()}
+    with warehouse.tables.writing():
+        if not arrived or warehouse.has_run(max(arrived)):
+            return
+        month = min(arrived)
+        while warehouse.has_run(month):
+            month = dates.next_month(month)
+        due = feed.where(F.col("arrived_at") >= dates.utc_start(month)).select(*FEED_FIELDS, *ARRIVAL)
+        path = warehouse.tables.new_folder("feed")
+        due.withColumn(MONTH, month_of).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+        while month <= max(arrived):
+            folder = f"{path}/{MONTH}={month}"
+            records = spark.read.schema(due.schema).parquet(folder) if month in arrived else spark.createDataFrame([], due.schema)
+            warehouse.run(month, records)
+            month = dates.next_month(month)
 
 
 def warehouse_monthly_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ class LiveStaff:
         """The rows that feed records give employees, and ``fields`` of the rows these replace."""
         saved = lambda df, name: self.spark.read.schema(df.schema).parquet(write_parquet(df, self.tables.new_folder(name)))
         named = records.where(F.col("employee_id").isNotNull()).select(F.col("employee_id").cast("bigint"))
-        replaced = lambda: self.table.read(named).select("employee_id", *fields, *ARRIVAL).join(named, "employee_id", "left_semi")
+        replaced = lambda: self.table.read(named).select("employee_id", *fields, *ARRIVAL)
         latest, held = together(
             self.spark,
             lambda: saved(latest_records(records, "employee_id"), "latest"),

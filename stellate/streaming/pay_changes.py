@@ -39,7 +39,7 @@ class PayReview:
         spark, columns = records.sparkSession, self.latest.schema.fieldNames()
         saved = lambda df, name: spark.read.schema(df.schema).parquet(write_parquet(df, self.tables.new_folder(name)))
         came = saved(latest_records(records, "employee_id", "arrived_at").select(*columns), "arrived")
-        before = self.latest.read(came).join(came.select("employee_id"), "employee_id", "left_semi").select(*columns)
+        before = self.latest.read(came).select(*columns)
         in_order = Window.partitionBy("employee_id").orderBy("arrived_at")
         content = F.struct(*FEED_FIELDS[1:])
         rows = came.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False)))

@@ -86,6 +86,26 @@ def test_monthly_runs_match_merging_the_feed_anew(spark, some_months, tmp_path):
     assert_same_rows(warehouse.fact.read().collect(), fact.collect())
 
 
+def test_each_run_reads_only_its_own_records(spark, sf001, tmp_path, monkeypatch):
+    dims = conform.conform_all(
+        {n: parquet_table(spark, sf001, n) for n in ("jobs", "departments", "locations")},
+        (conform.DIM_JOBS, conform.DIM_DEPARTMENTS, conform.DIM_LOCATIONS_FULL),
+    )
+    warehouse = monthly.MonthlyWarehouse(spark, str(tmp_path), dims)
+    schema = parquet_table(spark, sf001, "employee_feed").schema
+    at = lambda *when: dt.datetime(*when, tzinfo=dt.timezone.utc)
+    # Made up for the test; one record comes twice and one has no moment of arrival.
+    moments = [at(2025, 1, 1), at(2025, 1, 31, 23, 59), at(2025, 1, 31, 23, 59), at(2025, 3, 1), None]
+    rows = [{"source_file": "f", "record_no": n, "arrived_at": m} for n, m in zip((1, 2, 2, 3, 4), moments)]
+    feed = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+    found = {}
+    monkeypatch.setattr(warehouse, "run", lambda month, records: found.update({month.month: records}))
+    monthly.run_months(warehouse, feed)
+    assert {m: sorted(r["record_no"] for r in records.collect()) for m, records in found.items()} == {1: [1, 2, 2], 2: [], 3: [3]}
+    files = {m: set(records.inputFiles()) for m, records in found.items()}
+    assert files[1] and files[3] and not files[2] and not files[1] & files[3]
+
+
 def assert_profiles(rows, exact):
     """Counts are exact; distinct counts may be off by 5 % from 100 on."""
     exact = {r[:2]: r[2:] for r in exact}

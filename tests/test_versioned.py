@@ -44,6 +44,16 @@ def test_readers_see_the_last_rows_of_each_key(spark, tmp_path, monkeypatch, buc
         assert sorted(map(str, (tuple(r) for r in table.read().collect()))) == sorted(map(str, rows))
 
 
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_reading_some_keys_gives_only_their_rows(spark, tmp_path, buckets):
+    log, table = keyed(spark, tmp_path, buckets)
+    log.commit(table.write(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "x")], FIELDS)))
+    log.commit(table.write(spark.createDataFrame([(2, "new")], FIELDS), spark.createDataFrame([(2,), (3,)], "id long")))
+    keys = spark.createDataFrame([(1,), (1,), (2,), (3,), (9,), (None,)], "id long")
+    assert sorted(tuple(r) for r in table.read(keys).collect()) == [(1, "a"), (1, "a"), (2, "new")]
+    assert table.read(keys.where("id IS NULL")).isEmpty()
+
+
 def test_a_month_reads_the_commit_log_once(spark, tmp_path, monkeypatch):
     dims = {
         "dim_jobs": spark.createDataFrame([(1,)], "job_key long"),
