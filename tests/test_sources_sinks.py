@@ -93,6 +93,19 @@ def test_document_find_arguments_are_independent(spark):
     assert [r.id for r in both.collect()][0] == 1
 
 
+def test_sorted_documents_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        read.add(1)
+        return number is None or number % 2 == 0
+
+    df = spark.createDataFrame([(n,) for n in (4, None, 3, 2, 2, 1)], "id BIGINT")
+    found = documents.document_find(df, condition=F.udf(counted, "boolean")("id"), sort=[("id", 1)]).collect()
+    assert [r.id for r in found] == [2, 2, 4, None]
+    assert read.value == 6
+
+
 def test_keyed_replace_keeps_target_on_failure(spark):
     target = f"{_namespace(spark)}.target"
     good = spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING")
